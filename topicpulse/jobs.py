@@ -226,3 +226,104 @@ def monthly_page_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimal trend: monthly median share of raw daily pageviews."""
     t = TableSet(spark, tables_dir)
     return trend.monthly_page_share(t.page_facts, t.post_term_links, checked_scheme(t.topic_scheme))
+
+
+# ---- landed reports ---------------------------------------------------------------------
+
+from topicpulse.operators import ingest  # noqa: E402
+from topicpulse.plans import sync  # noqa: E402
+from topicpulse.session import new_workspace  # noqa: E402
+from topicpulse.sources import reports  # noqa: E402
+
+SYNC_AS_OF = "2024-01-31"
+
+
+def flatten_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed analytics rows as named dimension and metric maps."""
+    return reports.flatten_reports(TableSet(spark, tables_dir).traffic_reports)
+
+
+def key_by_slug(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed page path keyed by its content slug."""
+    return reports.key_by_slug(TableSet(spark, tables_dir).traffic_reports)
+
+
+def filter_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows of the tracked country."""
+    t = TableSet(spark, tables_dir)
+    return reports.filter_country(t.traffic_reports, t.search_reports)
+
+
+def filter_search_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search rows that pass the volume rule."""
+    return reports.filter_search_volume(TableSet(spark, tables_dir).search_reports)
+
+
+def unpivot_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pageview rows as one row per metric."""
+    return reports.unpivot_metrics(TableSet(spark, tables_dir).traffic_reports)
+
+
+def resolve_page_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed page paths mapped to page ids through post slugs."""
+    t = TableSet(spark, tables_dir)
+    keyed = reports.key_by_slug(t.traffic_reports).select("file_id", "row_no", "slug")
+    return ingest.resolve_page_ids(keyed, t.posts).select("file_id", "row_no", "slug", "page_id")
+
+
+def load_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pageview rows with seven traffic metrics."""
+    return reports.load_pageviews(TableSet(spark, tables_dir).traffic_reports)
+
+
+def load_scroll_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-screen scroll counts keyed by page slug."""
+    return reports.load_scroll_events(TableSet(spark, tables_dir).traffic_reports)
+
+
+def load_search_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed search rows with four search metrics."""
+    return reports.load_search_reports(TableSet(spark, tables_dir).search_reports)
+
+
+def append_page_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append all landed page-level values as facts; return the newest facts."""
+    t = TableSet(spark, tables_dir)
+    store = sync.page_store(spark, new_workspace(spark, "append_page_metrics"), t.path("page_facts"))
+    sync.append_page_rows(store, ingest.landed_page_rows(t.traffic_reports, t.search_reports, t.posts))
+    return store.newest()
+
+
+def append_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append landed query-level search values as facts; return the newest query facts."""
+    t = TableSet(spark, tables_dir)
+    store = sync.query_store(spark, new_workspace(spark, "append_search_metrics"), t.path("query_facts"))
+    sync.append_query_rows(store, ingest.landed_query_rows(t.search_reports))
+    return store.newest()
+
+
+def missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed and date pairs a sync must load."""
+    t = TableSet(spark, tables_dir)
+    return sync.missing_dates(t.page_facts, t.query_facts, SYNC_AS_OF, "SYNC")
+
+
+def sync_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill missing days from landed reports, append and compact; return the page facts."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "sync_facts")
+    pages = sync.page_store(spark, root, t.path("page_facts"))
+    queries = sync.query_store(spark, root, t.path("query_facts"))
+    sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "SYNC")
+    return pages.newest()
+
+
+def dedup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compact both fact tables to the newest row per key and report the rows removed."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "dedup_facts")
+    stores = {
+        "page_facts": sync.page_store(spark, root, t.path("page_facts")),
+        "query_facts": sync.query_store(spark, root, t.path("query_facts")),
+    }
+    return sync.dedup_report(spark, stores)

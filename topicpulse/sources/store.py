@@ -1,0 +1,129 @@
+"""Append-only fact tables with a commit log.
+
+A store is a read-only base table plus appended batches. Each batch is written
+to its own folder first and becomes visible only when a row naming it is added
+to the store's commit log, so a job stopped mid-write leaves no partial batch
+behind: the orphan folder is simply never read. Compaction writes the
+newest row of every key to a new folder and commits it the same way; reads
+then start from the latest compaction.
+
+Reads are newest-wins anyway, so compaction only saves space and scan time.
+Stores assume one writer at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from topicpulse.operators.facts import newest_rows
+
+COMMIT_LOG = T.StructType([
+    T.StructField("version", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("max_seq", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+])
+
+
+@dataclass
+class Commit:
+    version: int
+    kind: str
+    path: str
+    max_seq: int | None
+    n_rows: int
+
+
+class FactStore:
+    """A long-form fact table ``(seq, <key columns>, value)`` under ``root``.
+
+    ``base_path`` is read in place and never modified; appended batches and
+    compactions live under ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base_path: str, schema: T.StructType, key: tuple[str, ...]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base_path = base_path
+        self.schema = schema
+        self.key = tuple(key)
+
+    # ---- commit log -------------------------------------------------------------------------
+
+    def commits(self) -> list[Commit]:
+        """Committed batches in version order (one small row each)."""
+        try:
+            rows = self.spark.read.schema(COMMIT_LOG).parquet(f"{self.root}/_commits").collect()
+        except AnalysisException:
+            return []
+        return sorted((Commit(*r) for r in rows), key=lambda c: c.version)
+
+    def _commit(self, kind: str, path: str, max_seq: int | None, n_rows: int) -> None:
+        version = len(self.commits()) + 1
+        entry = self.spark.createDataFrame([(version, kind, path, max_seq, n_rows)], COMMIT_LOG)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+
+    # ---- reads ------------------------------------------------------------------------------
+
+    def paths(self) -> list[str]:
+        """Folders that make up the current table: the latest compaction (or the
+        base) and every batch appended after it."""
+        paths = [self.base_path]
+        for c in self.commits():
+            if c.kind == "compact":
+                paths = [c.path]
+            else:
+                paths.append(c.path)
+        return paths
+
+    def current(self) -> DataFrame:
+        """All stored rows, every version included."""
+        return self.spark.read.schema(self.schema).parquet(*self.paths())
+
+    def newest(self) -> DataFrame:
+        """One row per key with its largest-seq value (NULL included), without ``seq``."""
+        return newest_rows(self.current(), self.key).drop("seq")
+
+    def max_seq(self) -> int:
+        """Largest stored seq, 0 for an empty table."""
+        known = [c.max_seq for c in self.commits() if c.max_seq is not None]
+        compacted = [c for c in self.commits() if c.kind == "compact"]
+        if not compacted:
+            base = self.spark.read.schema(self.schema).parquet(self.base_path).agg(F.max("seq")).first()[0]
+            known.append(base if base is not None else 0)
+        return max(known) if known else 0
+
+    # ---- writes -----------------------------------------------------------------------------
+
+    def append(self, rows: DataFrame) -> int:
+        """Append rows that already carry rising ``seq`` values; returns the count.
+
+        Empty input commits nothing and leaves the table as it was.
+        """
+        path = f"{self.root}/batch-{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        stats = self.spark.read.schema(self.schema).parquet(path).agg(F.count(F.lit(1)), F.max("seq")).first()
+        n_rows, top = int(stats[0]), stats[1]
+        if n_rows:
+            self._commit("append", path, top, n_rows)
+        return n_rows
+
+    def compact(self) -> tuple[int, int]:
+        """Rewrite the table keeping only the newest row per key; returns (rows before, rows after)."""
+        before = self.current()
+        n_before = before.count()
+        path = f"{self.root}/compact-{uuid.uuid4().hex}"
+        kept = newest_rows(before, self.key).sortWithinPartitions("metric", "date")
+        kept.write.mode("errorifexists").parquet(path)
+        stats = self.spark.read.schema(self.schema).parquet(path).agg(F.count(F.lit(1)), F.max("seq")).first()
+        n_after = int(stats[0])
+        top = stats[1] if stats[1] is not None else self.max_seq()
+        self._commit("compact", path, top, n_after)
+        return n_before, n_after
