@@ -327,3 +327,144 @@ def dedup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "query_facts": sync.query_store(spark, root, t.path("query_facts")),
     }
     return sync.dedup_report(spark, stores)
+
+
+# ---- panels, reports and exports ---------------------------------------------------------
+
+from topicpulse.operators import panels  # noqa: E402
+from topicpulse.plans import refresh, seasonal  # noqa: E402
+from topicpulse.sources import cms, export, snapshots  # noqa: E402
+from topicpulse.streaming import report_stream  # noqa: E402
+
+
+def _tracked_panel(spark: SparkSession, tables_dir: str, frames=panels.DEFAULT_FRAMES) -> DataFrame:
+    t = TableSet(spark, tables_dir)
+    scheme = checked_scheme(t.topic_scheme)
+    series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
+    return panels.densify_panel(series, cal.day_calendar(t.page_facts), t.page_facts, frames)
+
+
+def _tracked_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest pageviews ``(page_id, date, value)`` of pages in some group."""
+    t = TableSet(spark, tables_dir)
+    scheme = checked_scheme(t.topic_scheme)
+    pages = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
+    return facts.latest_metrics(t.page_facts, "pageviews").join(pages, "page_id", "left_semi")
+
+
+def densify_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracked pages x calendar with newest pageviews and scroll events."""
+    return _tracked_panel(spark, tables_dir)
+
+
+def slice_panel(spark: SparkSession, tables_dir: str, group: str = "SOURDOUGH",
+                start: str | None = "2022-01-01", end: str | None = "2022-12-31") -> DataFrame:
+    """Pageviews of one group's members within an inclusive date range."""
+    t = TableSet(spark, tables_dir)
+    scheme = checked_scheme(t.topic_scheme)
+    members = taxonomy.group_membership(scheme, t.post_term_links).where(F.col("grp") == group)
+    panel = _tracked_panel(spark, tables_dir)
+    return panels.slice_panel(panel, ["pageviews"], members, start, end)
+
+
+def upsert_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pageviews panel after writing landed pageviews into it."""
+    t = TableSet(spark, tables_dir)
+    panel = _tracked_panel(spark, tables_dir, ("pageviews",))
+    landed = reports.load_pageviews(t.traffic_reports, keep_landing=True)
+    resolved = ingest.resolve_page_ids(landed, t.posts)
+    return panels.upsert_series(panel, "pageviews", panels.latest_points(resolved, "pageviews"))
+
+
+def merge_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Union of an older and a newer pageviews panel; the newer wins on its grid."""
+    t = TableSet(spark, tables_dir)
+    pv = t.page_facts.where(F.col("metric") == "pageviews")
+
+    def panel(before: str | None, since: str | None, start: str, end: str) -> DataFrame:
+        rows = pv
+        if before is not None:
+            rows = rows.where(F.col("date") < F.to_date(F.lit(before)))
+        if since is not None:
+            rows = rows.where(F.col("date") >= F.to_date(F.lit(since)))
+        series = rows.select("page_id").distinct()
+        return panels.densify_panel(series, cal.fixed_calendar(spark, start, end), t.page_facts, ("pageviews",))
+
+    older = panel("2023-01-01", None, "2021-01-01", "2022-12-31")
+    newer = panel(None, "2022-07-01", "2022-07-01", "2023-12-31")
+    return panels.merge_panels(older, newer, "pageviews")
+
+
+def snapshot_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the tracked-page panel under a name and load it back."""
+    panel = _tracked_panel(spark, tables_dir)
+    store = snapshots.SnapshotStore(spark, new_workspace(spark, "snapshot_panel"))
+    store.save("  Daily_PV ", panel)
+    return store.load("DAILY_PV", panel.schema)[0]
+
+
+def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per frame and series, points with data; per frame, the span holding data."""
+    return panels.panel_coverage(_tracked_panel(spark, tables_dir))
+
+
+def panel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shape and missing cells of the tracked-page panel."""
+    return panels.panel_profile(_tracked_panel(spark, tables_dir))
+
+
+def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily score and subscore lines per group for charting."""
+    return panels.chart_series(_trend_inputs(spark, tables_dir).daily)
+
+
+def series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of each tracked page's daily pageviews."""
+    return panels.series_summary(_tracked_pageviews(spark, tables_dir))
+
+
+def median_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running-median smoothing of each tracked page's observed pageviews."""
+    return panels.median_prefilter(_tracked_pageviews(spark, tables_dir))
+
+
+def monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, median and sum of daily pageviews per page and month."""
+    return panels.monthly_rollup(facts.latest_metrics(TableSet(spark, tables_dir).page_facts, "pageviews"))
+
+
+def sum_pages(spark: SparkSession, tables_dir: str, group: str = "BAKING") -> DataFrame:
+    """Unweighted daily pageviews of one group's member pages."""
+    t = TableSet(spark, tables_dir)
+    scheme = checked_scheme(t.topic_scheme)
+    pages = taxonomy.group_membership(scheme, t.post_term_links).where(F.col("grp") == group).select("page_id").distinct()
+    values = facts.latest_metrics(t.page_facts, "pageviews")
+    return panels.sum_pages(values, pages, cal.day_calendar(t.page_facts))
+
+
+def export_chart_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write monthly scores as one JSON array per master; return the exported values."""
+    rows = export.chart_rows(trend.trend_index(_trend_inputs(spark, tables_dir)))
+    export.write_chart_json(rows, new_workspace(spark, "export_chart_json"))
+    return rows
+
+
+def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, weekly seasonal and residual parts of each group's daily score."""
+    return seasonal.decompose(_trend_inputs(spark, tables_dir).daily)
+
+
+def import_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the slug, page-term and term dimensions from the CMS tables."""
+    t = TableSet(spark, tables_dir)
+    out = new_workspace(spark, "import_taxonomy")
+    return cms.import_taxonomy(t.posts, t.post_term_links, t.term_taxonomy, t.term_names, out)
+
+
+def stream_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream landed traffic rows into page facts and return the facts after the stream."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "stream_report_ingest")
+    landing = f"{tables_dir.rstrip('/')}/traffic_reports*.parquet"
+    report_stream.run_report_stream(spark, landing, t.posts, f"{root}/facts", f"{root}/checkpoint")
+    return report_stream.stream_facts(spark, f"{root}/facts")
