@@ -30,6 +30,7 @@ from topicpulse.operators.scoring import blend_scores, group_totals, monthly, wi
 from topicpulse.operators.search import search_attribution
 from topicpulse.operators.taxonomy import group_membership, scheme_groups, tracked_pages
 from topicpulse.operators.weights import cosine_affinity, cosine_weights, inverse_weights
+from topicpulse.session import checkpointed
 
 
 @dataclass
@@ -43,16 +44,20 @@ class TrendInputs:
     settings: TrendSettings = TrendSettings()
 
     def __post_init__(self):
-        self.groups = scheme_groups(self.scheme)
-        self.membership = group_membership(self.scheme, self.links)
-        self.calendar = day_calendar(self.page_facts)
+        # The scheme, calendar and membership are small and reused by most
+        # stages; they are materialised once so later plans read saved rows.
+        self.groups = checkpointed(scheme_groups(self.scheme))
+        self.membership = checkpointed(group_membership(self.scheme, self.links))
+        self.calendar = checkpointed(day_calendar(self.page_facts))
 
     @cached_property
     def member_values(self) -> DataFrame:
         """Non-NULL net values ``(page_id, date, net)`` of pages in some group."""
         minus = "scroll_events" if self.settings.subtract_scroll else None
         net = net_metric(self.page_facts, self.settings.metric, minus)
-        return net.where(F.col("net").isNotNull()).join(tracked_pages(self.membership), "page_id", "left_semi")
+        values = net.where(F.col("net").isNotNull()).join(tracked_pages(self.membership), "page_id", "left_semi")
+        # Read four times (page statistics, candidates, day totals, replacement).
+        return checkpointed(values)
 
     @cached_property
     def flags(self) -> DataFrame:

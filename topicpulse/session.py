@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,6 +33,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small or heavily reused intermediates (the parsed scheme, the
+    calendar, group membership): later plans read the saved rows instead of
+    re-deriving them, and a lost executor does not force a recomputation
+    from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/topicpulse/{job}-{uuid.uuid4().hex[:12]}"

@@ -30,17 +30,51 @@ MIN_CLICKS = 1
 MIN_IMPRESSIONS = 50
 
 
-def _positional_map(names: Column, values: Column) -> Column:
-    """Map names[i] -> values[i] for positions present in both arrays; a name
-    repeated later wins; NULL or empty arrays give an empty map."""
-    n = F.least(F.coalesce(F.size(names), F.lit(0)), F.coalesce(F.size(values), F.lit(0)))
-    pairs = F.arrays_zip(F.slice(F.coalesce(names, F.array()), 1, F.greatest(n, F.lit(1))),
-                         F.slice(F.coalesce(values, F.array()), 1, F.greatest(n, F.lit(1))))
-    pairs = F.filter(pairs, lambda e, i: (i < n) & e.getField("0").isNotNull())
-    # Keep the last entry of a repeated name, as a dict built from the pairs would.
-    later = F.transform(pairs, lambda e: e.getField("0"))
-    kept = F.filter(pairs, lambda e, i: ~F.array_contains(F.slice(later, i + 2, F.greatest(F.size(later), F.lit(1))), e.getField("0")))
-    return F.map_from_entries(kept)
+def _paired_length(names: Column, values: Column) -> Column:
+    """Number of positions present in both arrays (0 when either is NULL)."""
+    return F.least(F.coalesce(F.size(names), F.lit(0)), F.coalesce(F.size(values), F.lit(0)))
+
+
+def value_by_name(names: Column, values: Column, name: str) -> Column:
+    """The value paired with ``name`` by position, as a dict built from the pairs
+    would give it: the last occurrence among the paired positions wins, and a
+    name without a paired value gives NULL.
+
+    Written with plain array functions (no lambdas), so it compiles to code.
+    For several lookups on the same arrays, stage ``reversed_header`` once and
+    use ``value_at_name``.
+    """
+    return value_at_name(reversed_header(names, values), values, name)
+
+
+def reversed_header(names: Column, values: Column) -> Column:
+    """Header names over the paired positions, last first."""
+    n = _paired_length(names, values)
+    return F.when(n > 0, F.reverse(F.slice(names, 1, F.greatest(n, F.lit(1))))).otherwise(F.array().cast("array<string>"))
+
+
+def value_at_name(reversed_names: Column, values: Column, name: str) -> Column:
+    """Lookup of ``name`` through a staged ``reversed_header`` column."""
+    from_end = F.array_position(reversed_names, F.lit(name))
+    return F.when(from_end > 0, F.try_element_at(values, (F.size(reversed_names) - from_end + 1).cast("int")))
+
+
+def _positional_map(names: Column, values: Column, n: Column) -> Column:
+    """Map names[i] -> values[i] over the first ``n`` positions; a repeated name
+    keeps its last value. Headers without repeats or NULLs (the usual case) take
+    a direct ``map_from_arrays``; others are de-duplicated element-wise."""
+    k = F.slice(names, 1, F.greatest(n, F.lit(1)))
+    v = F.slice(values, 1, F.greatest(n, F.lit(1)))
+    clean = (F.size(F.array_distinct(k)) == n) & (F.size(F.array_compact(k)) == n)
+    pairs = F.filter(F.arrays_zip(k.alias("k"), v.alias("v")), lambda e: e.getField("k").isNotNull())
+    last = F.filter(
+        pairs,
+        lambda e, i: ~F.array_contains(F.slice(F.transform(pairs, lambda x: x.getField("k")), i + 2, F.lit(1 << 30)),
+                                       e.getField("k")),
+    )
+    return F.when(n <= 0, F.lit(None)).when(clean, F.map_from_arrays(k, v)).otherwise(
+        F.map_from_arrays(F.transform(last, lambda e: e.getField("k")), F.transform(last, lambda e: e.getField("v")))
+    )
 
 
 def _last_range(metric_values: Column) -> Column:
@@ -52,13 +86,25 @@ def flatten_reports(traffic: DataFrame) -> DataFrame:
     """``(file_id, row_no, feed, report_date, dims, metrics)``: one row per landed row.
 
     ``dims`` pairs dimension names with values by position; ``metrics`` pairs
-    metric names with the last date range's values read as numbers.
+    metric names with the last date range's values read as numbers. Empty or
+    NULL arrays give empty maps.
     """
-    dims = F.coalesce(_positional_map(F.col("dimension_names"), F.col("dimensions")),
-                      F.create_map().cast("map<string,string>"))
-    numbers = F.transform(F.coalesce(_last_range(F.col("metric_values")), F.array().cast("array<string>")), parse_number)
-    metrics = F.coalesce(_positional_map(F.col("metric_names"), numbers), F.create_map().cast("map<string,double>"))
-    return traffic.select("file_id", "row_no", "feed", "report_date", dims.alias("dims"), metrics.alias("metrics"))
+    staged = traffic.select(
+        "file_id", "row_no", "feed", "report_date", "dimension_names", "dimensions", "metric_names",
+        _last_range(F.col("metric_values")).alias("last"),
+    ).select(
+        "*",
+        _paired_length(F.col("dimension_names"), F.col("dimensions")).alias("n_dims"),
+        _paired_length(F.col("metric_names"), F.col("last")).alias("n_metrics"),
+    )
+    numbers = F.transform(F.slice("last", 1, F.greatest(F.col("n_metrics"), F.lit(1))), parse_number)
+    dims = _positional_map(F.col("dimension_names"), F.col("dimensions"), F.col("n_dims"))
+    metrics = _positional_map(F.col("metric_names"), numbers, F.col("n_metrics"))
+    return staged.select(
+        "file_id", "row_no", "feed", "report_date",
+        F.coalesce(dims, F.create_map().cast("map<string,string>")).alias("dims"),
+        F.coalesce(metrics, F.create_map().cast("map<string,double>")).alias("metrics"),
+    )
 
 
 def key_by_slug(traffic: DataFrame) -> DataFrame:
@@ -106,25 +152,23 @@ def unpivot_metrics(traffic: DataFrame) -> DataFrame:
     )
 
 
-def _metric_value(name: str) -> Column:
-    return F.try_element_at(F.col("metrics"), F.lit(name))
-
-
 def load_pageviews(traffic: DataFrame, country: str | None = TRAFFIC_COUNTRY, keep_landing: bool = False) -> DataFrame:
     """One row per pageview row of the chosen country: ``date``, ``slug`` and the
     seven traffic metrics by name (NULL if missing or unreadable); copies kept."""
     rows = traffic.where(F.col("feed") == "pv")
     if country is not None:
         rows = rows.where(F.col("country") == country)
-    numbers = F.transform(F.coalesce(_last_range(F.col("metric_values")), F.array().cast("array<string>")), parse_number)
-    metrics = _positional_map(F.col("metric_names"), numbers)
-    base = rows.select(
+    staged = rows.select(
         "file_id", "row_no", "landed_at", F.col("report_date").alias("date"),
-        slug_of(F.try_element_at("dimensions", F.lit(1))).alias("slug"), metrics.alias("metrics"),
-    )
-    out = base.select(
+        slug_of(F.try_element_at("dimensions", F.lit(1))).alias("slug"),
+        "metric_names", _last_range(F.col("metric_values")).alias("last"),
+    ).select("*", reversed_header(F.col("metric_names"), F.col("last")).alias("header"))
+    texts = staged.select(
         "file_id", "row_no", "landed_at", "date", "slug",
-        *[_metric_value(m).alias(m[3:]) for m in PAGEVIEW_METRICS],
+        *[value_at_name(F.col("header"), F.col("last"), m).alias(m[3:]) for m in PAGEVIEW_METRICS],
+    )
+    out = texts.select(
+        "file_id", "row_no", "landed_at", "date", "slug", *[parse_number(m[3:]).alias(m[3:]) for m in PAGEVIEW_METRICS]
     )
     return out if keep_landing else out.drop("landed_at")
 
@@ -138,16 +182,14 @@ def load_scroll_events(traffic: DataFrame, country: str | None = TRAFFIC_COUNTRY
     rows = traffic.where(F.col("feed") == "ev")
     if country is not None:
         rows = rows.where(F.col("country") == country)
-    dims = _positional_map(F.col("dimension_names"), F.col("dimensions"))
-    numbers = F.transform(F.coalesce(_last_range(F.col("metric_values")), F.array().cast("array<string>")), parse_number)
-    metrics = _positional_map(F.col("metric_names"), numbers)
-    base = rows.select(
+    labelled = rows.select(
         "file_id", "row_no", "landed_at", F.col("report_date").alias("date"),
-        F.try_element_at(dims, F.lit(EVENT_LABEL)).alias("label"), metrics.alias("metrics"),
+        value_by_name(F.col("dimension_names"), F.col("dimensions"), EVENT_LABEL).alias("label"),
+        "metric_names", _last_range(F.col("metric_values")).alias("last"),
     ).where(F.col("label").startswith(SCROLL_PREFIX))
-    out = base.select(
+    out = labelled.select(
         "file_id", "row_no", "landed_at", "date", slug_of("label").alias("slug"),
-        _metric_value(EVENT_COUNT).alias("scroll_events"),
+        parse_number(value_by_name(F.col("metric_names"), F.col("last"), EVENT_COUNT)).alias("scroll_events"),
     )
     return out if keep_landing else out.drop("landed_at")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import parse_integer, strip_space
+from topicpulse.session import checkpointed
 
 # Master value that marks a top-level group.
 TOP_LEVEL = "MASTER"
@@ -62,8 +63,9 @@ def load_scheme(scheme_lines: DataFrame) -> DataFrame:
 
 
 def checked_scheme(scheme_lines: DataFrame, max_rows: int = MAX_SCHEME_ROWS) -> DataFrame:
-    """``load_scheme``, after checking that the parsed scheme is small enough to broadcast."""
-    scheme = load_scheme(scheme_lines)
+    """``load_scheme``, materialised once, after checking that it is small enough
+    to broadcast; every operator then reads the saved rows."""
+    scheme = checkpointed(load_scheme(scheme_lines))
     if scheme.limit(max_rows + 1).count() > max_rows:
         raise ValueError(f"topic scheme has more than {max_rows} group-term rows")
     return scheme
