@@ -206,3 +206,20 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf_small):
     want = batch.select(*report_stream.FACT_KEY, "value")
     assert diff_rows(_rows(want), _rows(got), tol=0) == []
     assert got.count() == got.select(*report_stream.FACT_KEY).distinct().count()
+
+
+def test_pull_sync_lets_landed_values_win(spark, sf_small):
+    t = TableSet(spark, sf_small)
+    root = new_workspace(spark, "t-pull")
+    pages = sync.page_store(spark, root, t.path("page_facts"))
+    queries = sync.query_store(spark, root, t.path("query_facts"))
+    sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, "2024-01-31", "PULL")
+    got = _rows(pages.newest())
+    # Brute force: the winning landed row per key, else the stored newest value.
+    landed = ingest.landed_page_rows(t.traffic_reports, t.search_reports, t.posts)
+    in_range = landed.where(F.col("date") <= F.lit("2024-01-31").cast("date"))
+    winners = ingest.winning_rows(in_range.select("page_id", "metric", "date", "landed_at", "file_id", "row_no", "value"),
+                                  ["page_id", "metric", "date"]).select("page_id", "metric", "date", "value")
+    stored = jobs.facts.newest_rows(t.page_facts, ["page_id", "metric", "date"]).select("page_id", "metric", "date", "value")
+    want = winners.unionByName(stored.join(winners, ["page_id", "metric", "date"], "left_anti"))
+    assert diff_rows(_rows(want), got, tol=0) == []

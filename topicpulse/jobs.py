@@ -232,7 +232,7 @@ def monthly_page_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 from topicpulse.operators import ingest  # noqa: E402
 from topicpulse.plans import sync  # noqa: E402
-from topicpulse.session import new_workspace  # noqa: E402
+from topicpulse.session import checkpointed, new_workspace  # noqa: E402
 from topicpulse.sources import reports  # noqa: E402
 
 SYNC_AS_OF = "2024-01-31"
@@ -444,7 +444,8 @@ def sum_pages(spark: SparkSession, tables_dir: str, group: str = "BAKING") -> Da
 
 def export_chart_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write monthly scores as one JSON array per master; return the exported values."""
-    rows = export.chart_rows(trend.trend_index(_trend_inputs(spark, tables_dir)))
+    # Materialised once: the JSON files and the returned rows share one computation.
+    rows = checkpointed(export.chart_rows(trend.trend_index(_trend_inputs(spark, tables_dir))))
     export.write_chart_json(rows, new_workspace(spark, "export_chart_json"))
     return rows
 
@@ -468,3 +469,31 @@ def stream_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = f"{tables_dir.rstrip('/')}/traffic_reports*.parquet"
     report_stream.run_report_stream(spark, landing, t.posts, f"{root}/facts", f"{root}/checkpoint")
     return report_stream.stream_facts(spark, f"{root}/facts")
+
+
+# ---- further trend views -------------------------------------------------------------------
+
+def trend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 28) -> DataFrame:
+    """Next ``horizon`` days of each group's blended score: the last weekly-trend
+    level plus the weekday's seasonal term."""
+    return seasonal.forecast(seasonal.decompose(_trend_inputs(spark, tables_dir).daily), horizon)
+
+
+def search_trend_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly median share of search interest alone per group: ``(grp, master,
+    month, score, subscore)`` from search totals, on days with search data."""
+    inputs = _trend_inputs(spark, tables_dir)
+    totals = inputs.search_totals.join(F.broadcast(inputs.groups.select("grp", "master", "leaf")), "grp")
+    shares = scoring.with_shares(totals).select("grp", "master", "date", "score", "subscore")
+    return scoring.monthly(shares, ["grp", "master"], ["score", "subscore"], "median")
+
+
+def sync_facts_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sync in PULL mode: reload every landed day whatever is stored, so
+    restated reports replace stored values; return the compacted page facts."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "sync_facts_pull")
+    pages = sync.page_store(spark, root, t.path("page_facts"))
+    queries = sync.query_store(spark, root, t.path("query_facts"))
+    sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "PULL")
+    return pages.newest()

@@ -286,6 +286,10 @@ MONTHLY_TREND_INDEX = _with(*_CHAIN) + """
 SELECT grp, master, CAST(date_trunc('month', date) AS DATE) AS month, median(score) AS score, median(subscore) AS subscore
 FROM blended GROUP BY grp, master, CAST(date_trunc('month', date) AS DATE)"""
 
+MONTHLY_SEARCH_SHARE = _with(SCHEME, CALENDAR, SEARCH) + """
+SELECT grp, master, CAST(date_trunc('month', date) AS DATE) AS month, median(score) AS score, median(subscore) AS subscore
+FROM search_shares GROUP BY grp, master, CAST(date_trunc('month', date) AS DATE)"""
+
 DAILY_SCORE_LINES = _with(*_CHAIN) + """
 SELECT 'score' AS panel, 'score ' || grp AS line, date, score AS value FROM blended
 UNION ALL
@@ -458,6 +462,7 @@ def all_sql() -> dict[str, str]:
         "blend_scores": BLENDED_DAILY,
         "trend_index": MONTHLY_TREND_INDEX,
         "chart_series": DAILY_SCORE_LINES,
+        "search_trend_index": MONTHLY_SEARCH_SHARE,
         "monthly_page_share": MONTHLY_PAGE_SHARE,
         "sum_pages": BAKING_DAILY_PAGEVIEWS,
         "monthly_rollup": MONTHLY_PAGEVIEW_ROLLUP,
