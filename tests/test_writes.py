@@ -223,3 +223,25 @@ def test_pull_sync_lets_landed_values_win(spark, sf_small):
     stored = jobs.facts.newest_rows(t.page_facts, ["page_id", "metric", "date"]).select("page_id", "metric", "date", "value")
     want = winners.unionByName(stored.join(winners, ["page_id", "metric", "date"], "left_anti"))
     assert diff_rows(_rows(want), got, tol=0) == []
+
+
+def test_compaction_rewrites_only_touched_months(spark, sf_small):
+    t = TableSet(spark, sf_small)
+    store = sync.page_store(spark, new_workspace(spark, "t-compact"), t.path("page_facts"))
+    store.compact()
+    top = store.max_seq()
+    # Made-up restatements: two existing keys of one month get new values, plus one new key.
+    some = t.page_facts.where(F.col("date").between("2022-03-01", "2022-03-31")).orderBy("seq").limit(2).collect()
+    restated = [(top + 1 + i, r.page_id, r.metric, r.date, -1.0 - i) for i, r in enumerate(some)]
+    restated.append((top + 10, 424242, "pageviews", dt.date(2022, 3, 15), 7.0))
+    assert store.append(spark.createDataFrame(restated, PAGE_FACTS)) == 3
+    before, after = store.compact()
+    last = store.commits()[-1]
+    assert last.kind == "compact_months" and last.months == [dt.date(2022, 3, 1)]
+    everything = t.page_facts.unionByName(spark.createDataFrame(restated, PAGE_FACTS))
+    want = jobs.facts.newest_rows(everything, ["page_id", "metric", "date"]).drop("seq")
+    assert diff_rows(_rows(want), _rows(store.newest()), tol=0) == []
+    assert after == store.current().count() == want.count()
+    # Nothing appended since: compaction rewrites nothing.
+    n = len(store.commits())
+    assert store.compact() == (after, after) and len(store.commits()) == n

@@ -1,11 +1,14 @@
-"""Append-only fact tables with a commit log.
+"""Append-only fact tables with a commit log and month-wise compaction.
 
 A store is a read-only base table plus appended batches. Each batch is written
 to its own folder first and becomes visible only when a row naming it is added
 to the store's commit log, so a job stopped mid-write leaves no partial batch
-behind: the orphan folder is simply never read. Compaction writes the
-newest row of every key to a new folder and commits it the same way; reads
-then start from the latest compaction.
+behind: the orphan folder is simply never read.
+
+Compaction keeps the newest row of every key. The first compaction rewrites the
+whole table; later ones rewrite only the calendar months touched by batches
+appended since, and those months are then read from the new folder instead of
+the older sources. A daily sync therefore rewrites a few months, not the table.
 
 Reads are newest-wins anyway, so compaction only saves space and scan time.
 Stores assume one writer at a time.
@@ -13,8 +16,9 @@ Stores assume one writer at a time.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +33,9 @@ COMMIT_LOG = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("max_seq", T.LongType()),
     T.StructField("n_rows", T.LongType()),
+    T.StructField("months", T.ArrayType(T.DateType())),
 ])
+BASE, APPEND, COMPACT, COMPACT_MONTHS = "base", "append", "compact", "compact_months"
 
 
 @dataclass
@@ -39,6 +45,19 @@ class Commit:
     path: str
     max_seq: int | None
     n_rows: int
+    months: list[dt.date] | None
+
+
+@dataclass
+class Source:
+    """One folder of the current table, minus the months a later compaction rewrote."""
+
+    path: str
+    superseded: set[dt.date] = field(default_factory=set)
+
+
+def _month(c):
+    return F.trunc(c, "month")
 
 
 class FactStore:
@@ -58,50 +77,75 @@ class FactStore:
     # ---- commit log -------------------------------------------------------------------------
 
     def commits(self) -> list[Commit]:
-        """Committed batches in version order (one small row each)."""
+        """Committed entries in version order (one small row each)."""
         try:
             rows = self.spark.read.schema(COMMIT_LOG).parquet(f"{self.root}/_commits").collect()
         except AnalysisException:
             return []
         return sorted((Commit(*r) for r in rows), key=lambda c: c.version)
 
-    def _commit(self, kind: str, path: str, max_seq: int | None, n_rows: int) -> None:
+    def _commit(self, kind: str, path: str, max_seq: int | None, n_rows: int, months: list | None = None) -> None:
         version = len(self.commits()) + 1
-        entry = self.spark.createDataFrame([(version, kind, path, max_seq, n_rows)], COMMIT_LOG)
+        entry = self.spark.createDataFrame([(version, kind, path, max_seq, n_rows, months)], COMMIT_LOG)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
     # ---- reads ------------------------------------------------------------------------------
 
+    def sources(self, commits: list[Commit] | None = None) -> list[Source]:
+        """Folders that make up the current table, each with the months it no
+        longer supplies."""
+        commits = self.commits() if commits is None else commits
+        sources = [Source(self.base_path)]
+        for c in commits:
+            if c.kind == COMPACT:
+                sources = [Source(c.path)]
+            elif c.kind == COMPACT_MONTHS:
+                months = set(c.months or [])
+                for s in sources:
+                    s.superseded |= months
+                sources.append(Source(c.path))
+            elif c.kind == APPEND:
+                sources.append(Source(c.path))
+        return sources
+
     def paths(self) -> list[str]:
-        """Folders that make up the current table: the latest compaction (or the
-        base) and every batch appended after it."""
-        paths = [self.base_path]
-        for c in self.commits():
-            if c.kind == "compact":
-                paths = [c.path]
-            else:
-                paths.append(c.path)
-        return paths
+        return [s.path for s in self.sources()]
 
     def current(self) -> DataFrame:
         """All stored rows, every version included."""
-        return self.spark.read.schema(self.schema).parquet(*self.paths())
+        parts = []
+        for s in self.sources():
+            df = self.spark.read.schema(self.schema).parquet(s.path)
+            if s.superseded:
+                df = df.where(~_month(F.col("date")).isin(sorted(s.superseded)))
+            parts.append(df)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def newest(self) -> DataFrame:
         """One row per key with its largest-seq value (NULL included), without ``seq``."""
         return newest_rows(self.current(), self.key).drop("seq")
 
     def max_seq(self) -> int:
-        """Largest stored seq, 0 for an empty table."""
-        known = [c.max_seq for c in self.commits() if c.max_seq is not None]
-        compacted = [c for c in self.commits() if c.kind == "compact"]
-        if not compacted:
-            base = self.spark.read.schema(self.schema).parquet(self.base_path).agg(F.max("seq")).first()[0]
-            known.append(base if base is not None else 0)
+        """Largest stored seq, 0 for an empty table; the base is scanned once and logged."""
+        commits = self.commits()
+        if not any(c.kind in (BASE, COMPACT) for c in commits):
+            top = self.spark.read.schema(self.schema).parquet(self.base_path).agg(F.max("seq")).first()[0]
+            self._commit(BASE, self.base_path, int(top or 0), 0)
+            commits = self.commits()
+        known = [c.max_seq for c in commits if c.max_seq is not None]
         return max(known) if known else 0
 
     # ---- writes -----------------------------------------------------------------------------
 
+    def _written(self, path: str) -> tuple[int, int | None, list[dt.date]]:
+        stats = self.spark.read.schema(self.schema).parquet(path).agg(
+            F.count(F.lit(1)), F.max("seq"), F.array_sort(F.collect_set(_month(F.col("date"))))
+        ).first()
+        return int(stats[0]), stats[1], list(stats[2] or [])
+
     def append(self, rows: DataFrame) -> int:
         """Append rows that already carry rising ``seq`` values; returns the count.
 
@@ -109,21 +153,31 @@ class FactStore:
         """
         path = f"{self.root}/batch-{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
-        stats = self.spark.read.schema(self.schema).parquet(path).agg(F.count(F.lit(1)), F.max("seq")).first()
-        n_rows, top = int(stats[0]), stats[1]
+        n_rows, top, months = self._written(path)
         if n_rows:
-            self._commit("append", path, top, n_rows)
+            self._commit(APPEND, path, top, n_rows, months)
         return n_rows
 
     def compact(self) -> tuple[int, int]:
-        """Rewrite the table keeping only the newest row per key; returns (rows before, rows after)."""
+        """Keep only the newest row per key; returns (rows before, rows after).
+
+        Without an earlier compaction the whole table is rewritten; otherwise
+        only the months touched by batches appended since the last compaction.
+        """
+        commits = self.commits()
+        last = max((i for i, c in enumerate(commits) if c.kind in (COMPACT, COMPACT_MONTHS)), default=None)
         before = self.current()
         n_before = before.count()
+        if last is None:
+            kind, months, rows = COMPACT, None, before
+        else:
+            touched = sorted({m for c in commits[last + 1:] if c.kind == APPEND for m in (c.months or [])})
+            if not touched:
+                return n_before, n_before
+            kind, months = COMPACT_MONTHS, touched
+            rows = before.where(_month(F.col("date")).isin(touched))
         path = f"{self.root}/compact-{uuid.uuid4().hex}"
-        kept = newest_rows(before, self.key).sortWithinPartitions("metric", "date")
-        kept.write.mode("errorifexists").parquet(path)
-        stats = self.spark.read.schema(self.schema).parquet(path).agg(F.count(F.lit(1)), F.max("seq")).first()
-        n_after = int(stats[0])
-        top = stats[1] if stats[1] is not None else self.max_seq()
-        self._commit("compact", path, top, n_after)
-        return n_before, n_after
+        newest_rows(rows, self.key).sortWithinPartitions("metric", "date").write.mode("errorifexists").parquet(path)
+        n_kept, top, _ = self._written(path)
+        self._commit(kind, path, top if top is not None else self.max_seq(), n_kept, months)
+        return n_before, self.current().count()
