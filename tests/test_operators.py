@@ -109,3 +109,17 @@ def test_merge_second_wins_even_with_null(spark):
     b = spark.createDataFrame([(1, D(2020, 1, 2), None), (2, D(2020, 1, 2), 1.0)], "page_id long, date date, pageviews double")
     got = {(r.page_id, r.date.day): r.pageviews for r in panels.merge_panels(a, b, "pageviews").collect()}
     assert got == {(1, 1): 5.0, (1, 2): None, (2, 1): None, (2, 2): 1.0}
+
+
+def test_sparse_coverage_and_profile_equal_dense(spark, sf_small):
+    from topicpulse.functions.calendar import day_calendar
+    from topicpulse.sources.tables import TableSet
+    t = TableSet(spark, sf_small)
+    scheme = load_scheme(t.topic_scheme)
+    series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
+    calendar = day_calendar(t.page_facts)
+    dense = panels.densify_panel(series, calendar, t.page_facts)
+    assert sorted(map(tuple, panels.panel_coverage(dense).collect())) == sorted(
+        map(tuple, panels.coverage_of_facts(series, calendar, t.page_facts).collect()))
+    assert sorted(map(tuple, panels.panel_profile(dense).collect())) == sorted(
+        map(tuple, panels.profile_of_facts(series, calendar, t.page_facts).collect()))

@@ -403,14 +403,22 @@ def snapshot_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.load("DAILY_PV", panel.schema)[0]
 
 
+def _tracked_series(spark: SparkSession, tables_dir: str):
+    t = TableSet(spark, tables_dir)
+    scheme = checked_scheme(t.topic_scheme)
+    series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
+    return series, cal.day_calendar(t.page_facts), t.page_facts
+
+
 def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per frame and series, points with data; per frame, the span holding data."""
-    return panels.panel_coverage(_tracked_panel(spark, tables_dir))
+    """Per frame and series, points with data; per frame, the span holding data
+    (computed from the sparse facts, without densifying the panel)."""
+    return panels.coverage_of_facts(*_tracked_series(spark, tables_dir))
 
 
 def panel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shape and missing cells of the tracked-page panel."""
-    return panels.panel_profile(_tracked_panel(spark, tables_dir))
+    """Shape and missing cells of the tracked-page panel (computed from the sparse facts)."""
+    return panels.profile_of_facts(*_tracked_series(spark, tables_dir))
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:

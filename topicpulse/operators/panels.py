@@ -180,3 +180,49 @@ def sum_pages(values: DataFrame, pages: DataFrame, calendar: DataFrame) -> DataF
     return calendar.select("date").join(sums, "date", "left").select(
         "date", F.coalesce("total", F.lit(0.0)).alias("total")
     )
+
+
+def _observed(series: DataFrame, calendar: DataFrame, page_facts: DataFrame, frames: tuple[str, ...]) -> DataFrame:
+    """Non-NULL newest cells ``(frame, page_id, date)`` of the dense panel, without building it."""
+    pages = series.select("page_id").distinct()
+    values = newest_frames(page_facts.join(pages, "page_id", "left_semi"), frames).join(
+        F.broadcast(calendar.select("date")), "date", "left_semi"
+    )
+    return _long(values, frames).where(F.col("value").isNotNull()).select("frame", "page_id", "date")
+
+
+def coverage_of_facts(series: DataFrame, calendar: DataFrame, page_facts: DataFrame,
+                      frames: tuple[str, ...] = DEFAULT_FRAMES) -> DataFrame:
+    """``panel_coverage`` of the dense panel of ``series`` x ``calendar``, computed
+    from the sparse facts: only observed cells are touched."""
+    observed = _observed(series, calendar, page_facts, frames)
+    points = observed.groupBy("frame", "page_id").agg(F.count("date").alias("n_points"))
+    span = observed.groupBy("frame").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    names = series.sparkSession.createDataFrame([(f,) for f in frames], "frame string")
+    grid = F.broadcast(names).crossJoin(series.select("page_id").distinct())
+    return (
+        grid.join(points, ["frame", "page_id"], "left")
+        .join(F.broadcast(span), "frame", "left")
+        .select("frame", "page_id", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"),
+                "first_date", "last_date")
+    )
+
+
+def profile_of_facts(series: DataFrame, calendar: DataFrame, page_facts: DataFrame,
+                     frames: tuple[str, ...] = DEFAULT_FRAMES) -> DataFrame:
+    """``panel_profile`` of the dense panel of ``series`` x ``calendar``, computed
+    from the sparse facts: missing cells are the grid size minus observed cells."""
+    n_series = series.select("page_id").distinct().agg(F.count(F.lit(1)).alias("n_series"))
+    days = calendar.agg(F.count(F.lit(1)).alias("n_dates"), F.min("date").alias("first_date"),
+                        F.max("date").alias("last_date"))
+    shape = n_series.crossJoin(days)
+    observed = _observed(series, calendar, page_facts, frames).groupBy("frame").agg(F.count(F.lit(1)).alias("n_obs"))
+    names = series.sparkSession.createDataFrame([(f,) for f in frames], "frame string")
+    return (
+        names.crossJoin(F.broadcast(shape))
+        .join(F.broadcast(observed), "frame", "left")
+        .select("frame", "n_series", "n_dates",
+                F.when(F.col("n_dates") > 0, F.col("first_date")).alias("first_date"),
+                F.when(F.col("n_dates") > 0, F.col("last_date")).alias("last_date"),
+                (F.col("n_series") * F.col("n_dates") - F.coalesce("n_obs", F.lit(0))).alias("n_missing"))
+    )
