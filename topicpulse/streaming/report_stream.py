@@ -6,12 +6,19 @@ landed row per fact key within the batch (latest landed_at, then file_id, then
 row_no) and writes them to a folder named by the batch id. Rewriting a batch
 folder is idempotent, so a batch replayed after a restart replaces itself
 instead of doubling rows; the stream's checkpoint records which files are
-done, so nothing is lost either. Reading the fact table picks the winning row
-per key over all batches, so late rows for old dates are accepted at any age.
+done, so nothing is lost either.
+
+The fact table is the latest compaction plus the batch folders written after
+it; reading picks the winning row per key, so late rows for old dates are
+accepted at any age. Every few batches, and when an ``availableNow`` run ends,
+the winners are compacted into one folder (one row per key) and logged with
+the last batch id they cover, which upserts the new facts into the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +36,13 @@ STREAM_FACTS = T.StructType([
     T.StructField("row_no", T.IntegerType()),
 ])
 FACT_KEY = ["page_id", "metric", "date"]
+BATCH_FACTS = T.StructType(STREAM_FACTS.fields + [T.StructField("batch_id", T.LongType())])
+COMPACTIONS = T.StructType([
+    T.StructField("version", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("upto_batch", T.LongType()),
+])
+# Compact the batch folders after this many micro-batches.
+COMPACT_EVERY = 20
 
 
 def traffic_facts(rows: DataFrame, posts: DataFrame) -> DataFrame:
@@ -46,14 +60,58 @@ def traffic_facts(rows: DataFrame, posts: DataFrame) -> DataFrame:
     return resolve_page_ids(pv_long.unionByName(ev), posts).select(*STREAM_FACTS.fieldNames())
 
 
+def _latest_compaction(spark: SparkSession, facts_dir: str):
+    try:
+        rows = spark.read.schema(COMPACTIONS).parquet(f"{facts_dir}/_compactions").collect()
+    except AnalysisException:
+        return None
+    return max(rows, key=lambda r: r.version) if rows else None
+
+
+def _fact_rows(spark: SparkSession, facts_dir: str) -> tuple[DataFrame, int]:
+    """Rows of the latest compaction and of the batches after it, and the last batch id seen."""
+    latest = _latest_compaction(spark, facts_dir)
+    upto = latest.upto_batch if latest else -1
+    parts = []
+    if latest:
+        parts.append(spark.read.schema(STREAM_FACTS).parquet(latest.path))
+    try:
+        batches = spark.read.schema(BATCH_FACTS).option("basePath", f"{facts_dir}/batches").parquet(
+            f"{facts_dir}/batches").where(F.col("batch_id") > upto)
+        last = batches.agg(F.max("batch_id")).first()[0]
+        parts.append(batches.drop("batch_id"))
+    except AnalysisException:
+        last = None
+    if not parts:
+        return spark.createDataFrame([], STREAM_FACTS), upto
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out, (last if last is not None else upto)
+
+
+def compact_stream_facts(spark: SparkSession, facts_dir: str) -> None:
+    """Write the winning row per key of everything so far to one new folder and log it."""
+    rows, upto = _fact_rows(spark, facts_dir)
+    latest = _latest_compaction(spark, facts_dir)
+    if latest is not None and upto == latest.upto_batch:
+        return
+    path = f"{facts_dir}/compacted-{uuid.uuid4().hex}"
+    winning_rows(rows, FACT_KEY, LANDING_ORDER).write.mode("errorifexists").parquet(path)
+    version = (latest.version if latest else 0) + 1
+    entry = spark.createDataFrame([(version, path, upto)], COMPACTIONS)
+    entry.coalesce(1).write.mode("append").parquet(f"{facts_dir}/_compactions")
+
+
 def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts_dir: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      compact_every: int = COMPACT_EVERY):
     """Start (or resume) the ingest stream from ``landing`` into ``facts_dir``.
 
     ``landing`` is a folder or a glob of landed Parquet files (a single file
-    must be given as a glob). With ``available_now`` the query
-    processes every file present and stops; otherwise it keeps running and the
-    handle is returned for the caller to manage.
+    must be given as a glob). With ``available_now`` the query processes every
+    file present, compacts and stops; otherwise it keeps running and the handle
+    is returned for the caller to manage.
     """
     reader = spark.readStream.schema(TRAFFIC_REPORTS)
     if max_files_per_trigger:
@@ -62,20 +120,20 @@ def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = winning_rows(traffic_facts(batch, posts), FACT_KEY, LANDING_ORDER)
-        winners.write.mode("overwrite").parquet(f"{facts_dir}/batch_id={batch_id}")
+        winners.write.mode("overwrite").parquet(f"{facts_dir}/batches/batch_id={batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_stream_facts(batch.sparkSession, facts_dir)
 
     writer = landed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        compact_stream_facts(spark, facts_dir)
     return query
 
 
 def stream_facts(spark: SparkSession, facts_dir: str) -> DataFrame:
     """``(page_id, metric, date, value)``: the winning landed value of every key so far."""
-    try:
-        rows = spark.read.schema(STREAM_FACTS).parquet(f"{facts_dir}/batch_id=*")
-    except AnalysisException:
-        return spark.createDataFrame([], STREAM_FACTS).select(*FACT_KEY, "value")
+    rows, _ = _fact_rows(spark, facts_dir)
     return winning_rows(rows, FACT_KEY, LANDING_ORDER).select(*FACT_KEY, "value")
