@@ -17,6 +17,21 @@ def day_calendar(page_facts: DataFrame) -> DataFrame:
     return calendar_between(bounds, "first", "last")
 
 
+# A calendar longer than this is rejected: calendars are broadcast into joins.
+MAX_CALENDAR_DAYS = 200_000
+
+
+def checked_calendar(page_facts: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
+    """``day_calendar``, materialised once, after checking its length is small
+    enough to broadcast."""
+    from topicpulse.session import checkpointed
+
+    days = checkpointed(day_calendar(page_facts))
+    if days.limit(max_days + 1).count() > max_days:
+        raise ValueError(f"fact dates span more than {max_days} days")
+    return days
+
+
 def calendar_between(bounds: DataFrame, first: str, last: str) -> DataFrame:
     """Explode a one-row frame of two date columns into an inclusive day calendar.
 

@@ -341,7 +341,7 @@ def _tracked_panel(spark: SparkSession, tables_dir: str, frames=panels.DEFAULT_F
     t = TableSet(spark, tables_dir)
     scheme = checked_scheme(t.topic_scheme)
     series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
-    return panels.densify_panel(series, cal.day_calendar(t.page_facts), t.page_facts, frames)
+    return panels.densify_panel(series, cal.checked_calendar(t.page_facts), t.page_facts, frames)
 
 
 def _tracked_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,7 +407,7 @@ def _tracked_series(spark: SparkSession, tables_dir: str):
     t = TableSet(spark, tables_dir)
     scheme = checked_scheme(t.topic_scheme)
     series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
-    return series, cal.day_calendar(t.page_facts), t.page_facts
+    return series, cal.checked_calendar(t.page_facts), t.page_facts
 
 
 def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

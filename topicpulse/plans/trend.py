@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
-from topicpulse.functions.calendar import day_calendar
+from topicpulse.functions.calendar import checked_calendar, day_calendar
 from topicpulse.operators.facts import latest_metrics, net_metric
 from topicpulse.operators.outliers import flag_outliers, replace_outliers
 from topicpulse.operators.scoring import blend_scores, group_totals, monthly, with_shares
@@ -48,7 +48,7 @@ class TrendInputs:
         # stages; they are materialised once so later plans read saved rows.
         self.groups = checkpointed(scheme_groups(self.scheme))
         self.membership = checkpointed(group_membership(self.scheme, self.links))
-        self.calendar = checkpointed(day_calendar(self.page_facts))
+        self.calendar = checked_calendar(self.page_facts)
 
     @cached_property
     def member_values(self) -> DataFrame:

@@ -27,6 +27,19 @@ def _number(expr: str) -> str:
     return f"(CASE WHEN regexp_full_match({expr}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST({expr} AS DOUBLE) END)"
 
 
+
+def _by_name(names: str, values: str, key: str) -> str:
+    """The value paired with ``key`` by position; the last paired occurrence wins."""
+    n = f"least(len({names}), len({values}))"
+    pos = f"list_position(list_reverse({names}[1:{n}]), '{key}')"
+    return f"(CASE WHEN {pos} > 0 THEN {values}[{n} - {pos} + 1] END)"
+
+
+def _title(expr: str) -> str:
+    words = f"list_filter(regexp_split_to_array(lower({expr}), '\\s+'), lambda w: w <> '')"
+    return (f"array_to_string(list_transform({words}, lambda w: CASE WHEN w = 'ipa' THEN 'IPA' "
+            f"ELSE upper(w[1]) || w[2:] END), ' ')")
+
 # ---- shared fragments -----------------------------------------------------------------------
 
 SCHEME = rf"""
@@ -390,13 +403,6 @@ JOIN (SELECT slug, max(post_id) AS page_id FROM (SELECT {_slug('permalink')} AS
       WHERE slug IS NOT NULL GROUP BY slug) s USING (slug)
 WHERE s.page_id > 0"""
 
-SCROLL_EVENT_ROWS = f"""
-SELECT file_id, row_no, report_date AS date, {_slug('label')} AS slug,
-       {_number('metric_values[-1][list_position(metric_names, \'ga:totalEvents\')]')} AS scroll_events
-FROM (SELECT *, dimensions[list_position(dimension_names, 'ga:eventLabel')] AS label
-      FROM traffic_reports WHERE feed = 'ev' AND country = 'United States')
-WHERE starts_with(label, 'scrolled-to #2')"""
-
 FACT_DEDUP_COUNTS = """
 SELECT 'page_facts' AS table_name, count(*) AS rows_before,
        (SELECT count(*) FROM (SELECT DISTINCT page_id, metric, date FROM page_facts)) AS rows_after,
@@ -429,6 +435,194 @@ WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.tbl = f.tbl AND p.metric = f.m
        OR (f.feed IN ('sp', 'st') AND DATE '2024-01-31' - d.date < 540))"""
 
 
+# ---- landed rows as facts ---------------------------------------------------------------
+
+PV_COLUMNS = ", ".join(
+    f"{_number(_by_name('metric_names', 'metric_values[-1]', 'ga:' + m))} AS {m}" for m in (
+        "sessions", "pageviews", "uniquePageviews", "avgSessionDuration", "entrances", "bounceRate", "exitRate"))
+
+LANDED = f"""
+pv_rows AS (
+  SELECT file_id, row_no, landed_at, report_date AS date, {_slug('dimensions[1]')} AS slug, {PV_COLUMNS}
+  FROM traffic_reports WHERE feed = 'pv' AND country = 'United States'),
+ev_rows AS (
+  SELECT file_id, row_no, landed_at, date, {_slug('label')} AS slug,
+         {_number(_by_name('metric_names', 'metric_values[-1]', 'ga:totalEvents'))} AS scroll_events
+  FROM (SELECT *, report_date AS date, {_by_name('dimension_names', 'dimensions', 'ga:eventLabel')} AS label
+        FROM traffic_reports WHERE feed = 'ev' AND country = 'United States')
+  WHERE starts_with(label, 'scrolled-to #2')),
+sp_rows AS (
+  SELECT file_id, row_no, landed_at, report_date AS date, {_slug('keys[1]')} AS slug, clicks, ctr, impressions, position
+  FROM search_reports WHERE feed = 'sp' AND country = 'usa'),
+landed_long AS (
+  SELECT 'pv' AS feed, file_id, row_no, landed_at, date, slug, m.metric, m.value FROM (
+    SELECT *, unnest([{{'metric': 'sessions', 'value': sessions}}, {{'metric': 'pageviews', 'value': pageviews}},
+                      {{'metric': 'uniquePageviews', 'value': uniquePageviews}},
+                      {{'metric': 'avgSessionDuration', 'value': avgSessionDuration}},
+                      {{'metric': 'entrances', 'value': entrances}}, {{'metric': 'bounceRate', 'value': bounceRate}},
+                      {{'metric': 'exitRate', 'value': exitRate}}]) AS m FROM pv_rows)
+  UNION ALL
+  SELECT 'ev', file_id, row_no, landed_at, date, slug, 'scroll_events', scroll_events FROM ev_rows
+  UNION ALL
+  SELECT 'sp', file_id, row_no, landed_at, date, slug, m.metric, m.value FROM (
+    SELECT *, unnest([{{'metric': 'clicks', 'value': clicks}}, {{'metric': 'ctr', 'value': ctr}},
+                      {{'metric': 'impressions', 'value': impressions}}, {{'metric': 'position', 'value': position}}]) AS m
+    FROM sp_rows)),
+slug_pages AS (
+  SELECT slug, max(post_id) AS page_id FROM (SELECT {_slug('permalink')} AS slug, post_id FROM posts)
+  WHERE slug IS NOT NULL GROUP BY slug),
+landed_pages AS (
+  SELECT l.feed, l.file_id, l.row_no, l.landed_at, s.page_id, l.metric, l.date, l.value
+  FROM landed_long l JOIN slug_pages s USING (slug) WHERE s.page_id > 0),
+landed_queries AS (
+  SELECT 'st' AS feed, file_id, row_no, landed_at, query, m.metric, date, m.value FROM (
+    SELECT file_id, row_no, landed_at, report_date AS date,
+           nullif(substring({_slug('keys[1]')}, 1, 250), '') AS query,
+           unnest([{{'metric': 'clicks', 'value': clicks}}, {{'metric': 'ctr', 'value': ctr}},
+                   {{'metric': 'impressions', 'value': impressions}}, {{'metric': 'position', 'value': position}}]) AS m
+    FROM search_reports WHERE feed = 'st' AND country = 'usa' AND clicks >= 1 AND impressions >= 50))"""
+
+LANDED_PAGEVIEWS = _with(LANDED) + "SELECT file_id, row_no, date, slug, " + ", ".join(
+    ["sessions", "pageviews", "uniquePageviews", "avgSessionDuration", "entrances", "bounceRate", "exitRate"]) + " FROM pv_rows"
+
+SCROLL_EVENT_ROWS = _with(LANDED) + "SELECT file_id, row_no, date, slug, scroll_events FROM ev_rows"
+
+PAGE_FACTS_AFTER_APPEND = _with(LANDED) + """
+SELECT page_id, metric, date, arg_max_null(value, seq) AS value FROM (
+  SELECT seq, page_id, metric, date, value FROM page_facts
+  UNION ALL
+  SELECT (SELECT coalesce(max(seq), 0) FROM page_facts)
+         + row_number() OVER (ORDER BY landed_at, file_id, row_no, metric), page_id, metric, date, value
+  FROM landed_pages)
+GROUP BY page_id, metric, date"""
+
+QUERY_FACTS_AFTER_APPEND = _with(LANDED) + """
+SELECT query, metric, date, arg_max_null(value, seq) AS value FROM (
+  SELECT seq, query, metric, date, value FROM query_facts
+  UNION ALL
+  SELECT (SELECT coalesce(max(seq), 0) FROM query_facts)
+         + row_number() OVER (ORDER BY landed_at, file_id, row_no, query, metric), query, metric, date, value
+  FROM landed_queries)
+GROUP BY query, metric, date"""
+
+
+def _synced_page_facts(pairs: str) -> str:
+    return _with(LANDED) + f""",
+pairs AS ({pairs}),
+once AS (
+  SELECT DISTINCT feed, file_id, row_no, landed_at, page_id, metric, date, value FROM landed_pages
+  WHERE (feed, date) IN (SELECT feed, date FROM pairs))
+SELECT page_id, metric, date, arg_max_null(value, seq) AS value FROM (
+  SELECT seq, page_id, metric, date, value FROM page_facts
+  UNION ALL
+  SELECT (SELECT coalesce(max(seq), 0) FROM page_facts)
+         + row_number() OVER (ORDER BY landed_at, file_id, row_no, metric), page_id, metric, date, value
+  FROM once)
+GROUP BY page_id, metric, date"""
+
+
+SYNCED_PAGE_FACTS = _synced_page_facts(MISSING_FEED_DATES)
+
+PULLED_PAGE_FACTS = _synced_page_facts("""
+SELECT f.feed, CAST(d AS DATE) AS date
+FROM (VALUES ('pv'), ('ev'), ('sp'), ('st')) AS f(feed)
+CROSS JOIN (SELECT unnest(generate_series(CAST(lo AS TIMESTAMP), TIMESTAMP '2024-01-31', INTERVAL 1 DAY)) AS d
+            FROM (SELECT min(date) AS lo FROM page_facts) WHERE lo IS NOT NULL)""")
+
+STREAMED_PAGE_FACTS = _with(LANDED) + """
+SELECT page_id, metric, date, arg_max_null(value, (landed_at, file_id, row_no)) AS value
+FROM landed_pages WHERE feed IN ('pv', 'ev') GROUP BY page_id, metric, date"""
+
+PANEL_AFTER_UPSERT = _with(SCHEME, MEMBERS, CALENDAR, LANDED) + """,
+frames AS (SELECT page_id, date, arg_max_null(value, seq) AS pageviews FROM page_facts
+           WHERE metric = 'pageviews' GROUP BY page_id, date),
+panel AS (
+  SELECT p.page_id, c.date, f.pageviews
+  FROM (SELECT DISTINCT page_id FROM members) p CROSS JOIN calendar c
+  LEFT JOIN frames f ON f.page_id = p.page_id AND f.date = c.date),
+points AS (
+  SELECT page_id, date, arg_max_null(pageviews, (landed_at, file_id, row_no)) AS pageviews
+  FROM pv_rows JOIN slug_pages USING (slug) WHERE page_id > 0 GROUP BY page_id, date)
+SELECT p.page_id, p.date, CASE WHEN q.page_id IS NOT NULL THEN q.pageviews ELSE p.pageviews END AS pageviews
+FROM panel p LEFT JOIN points q ON q.page_id = p.page_id AND q.date = p.date"""
+
+MERGED_PANELS = """
+WITH pv AS (SELECT page_id, date, arg_max_null(value, seq) AS pageviews FROM page_facts
+            WHERE metric = 'pageviews' GROUP BY page_id, date),
+a_series AS (SELECT DISTINCT page_id FROM page_facts WHERE metric = 'pageviews' AND date < DATE '2023-01-01'),
+b_series AS (SELECT DISTINCT page_id FROM page_facts WHERE metric = 'pageviews' AND date >= DATE '2022-07-01'),
+days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2021-01-01', TIMESTAMP '2023-12-31', INTERVAL 1 DAY)) AS DATE) AS date),
+grid AS (SELECT s.page_id, d.date FROM (SELECT page_id FROM a_series UNION SELECT page_id FROM b_series) s
+         CROSS JOIN days d)
+SELECT g.page_id, g.date,
+       CASE WHEN g.page_id IN (SELECT page_id FROM b_series) AND g.date >= DATE '2022-07-01' THEN v.pageviews
+            WHEN g.page_id IN (SELECT page_id FROM a_series) AND g.date <= DATE '2022-12-31' THEN v.pageviews
+       END AS pageviews
+FROM grid g LEFT JOIN pv v ON v.page_id = g.page_id AND v.date = g.date"""
+
+COSINE = """
+site_counts AS (
+  SELECT term_id, CAST(count(*) AS DOUBLE) AS cnt FROM edges GROUP BY term_id),
+site_profile AS (
+  SELECT term_id, cnt / sqrt(sum(cnt * cnt) OVER ()) AS a FROM site_counts),
+group_counts AS (
+  SELECT m.grp, e.term_id, CAST(count(*) AS DOUBLE) AS cnt FROM members m JOIN edges e USING (page_id)
+  GROUP BY m.grp, e.term_id),
+group_profiles AS (
+  SELECT grp, term_id, cnt / sqrt(sum(cnt * cnt) OVER (PARTITION BY grp)) AS c FROM group_counts),
+site_dots AS (
+  SELECT g.grp, sum(g.c * s.a) AS ca FROM group_profiles g JOIN site_profile s USING (term_id) GROUP BY g.grp),
+page_terms_n AS (
+  SELECT page_id, count(*) AS n FROM edges GROUP BY page_id),
+affinity AS (
+  SELECT m.grp, m.page_id,
+         least(greatest(sum(g.c) / sqrt(any_value(n.n)) - coalesce(any_value(d.ca), 0), 0.05), 1.0) AS affinity
+  FROM members m JOIN edges e USING (page_id) JOIN group_profiles g ON g.grp = m.grp AND g.term_id = e.term_id
+  JOIN page_terms_n n ON n.page_id = m.page_id LEFT JOIN site_dots d ON d.grp = m.grp
+  GROUP BY m.grp, m.page_id),
+cos_weights AS (
+  SELECT m.grp, m.page_id,
+         CASE WHEN m.pinned THEN 1.0
+              ELSE a.affinity / sum(CASE WHEN m.pinned THEN NULL ELSE a.affinity END) OVER (PARTITION BY m.page_id) END
+           AS weight
+  FROM members m JOIN affinity a USING (grp, page_id))"""
+
+TERM_PROFILES = _with(SCHEME, MEMBERS, COSINE) + """
+SELECT '*' AS profile, term_id, a AS weight FROM site_profile
+UNION ALL
+SELECT grp, term_id, c FROM group_profiles"""
+
+COSINE_AFFINITY = _with(SCHEME, MEMBERS, COSINE) + "SELECT grp, page_id, affinity FROM affinity"
+
+COSINE_WEIGHTS = _with(SCHEME, MEMBERS, COSINE) + "SELECT grp, page_id, weight FROM cos_weights"
+
+MONTHLY_TREND_INDEX_COSINE = _with(SCHEME, MEMBERS, CALENDAR, NET, OUTLIERS, COSINE,
+                                  TOTALS.replace("FROM inv_weights w", "FROM cos_weights w"), SEARCH) + """
+SELECT grp, master, CAST(date_trunc('month', date) AS DATE) AS month, median(score) AS score, median(subscore) AS subscore
+FROM blended GROUP BY grp, master, CAST(date_trunc('month', date) AS DATE)"""
+
+OUTLIER_REPORT = _with(*_CHAIN[:5]) + f""",
+report_pages AS (SELECT DISTINCT page_id FROM flags WHERE substitute > 0.1),
+labels AS (SELECT post_id AS page_id, {_slug('permalink')} AS slug FROM posts)
+SELECT f.page_id, coalesce(l.slug, 'Unknown') AS label, f.date, f.net AS value, g.substitute
+FROM filtered f JOIN report_pages USING (page_id) LEFT JOIN labels l ON l.page_id = f.page_id
+LEFT JOIN flags g ON g.page_id = f.page_id AND g.date = f.date"""
+
+PANEL_COVERAGE = f"""
+WITH panel AS ({TRACKED_PANEL}),
+cells AS (SELECT page_id, date, 'pageviews' AS frame, pageviews AS value FROM panel
+          UNION ALL SELECT page_id, date, 'scroll_events', scroll_events FROM panel),
+spans AS (SELECT frame, min(date) FILTER (WHERE value IS NOT NULL) AS first_date,
+                 max(date) FILTER (WHERE value IS NOT NULL) AS last_date FROM cells GROUP BY frame)
+SELECT c.frame, c.page_id, count(c.value) AS n_points, any_value(s.first_date) AS first_date,
+       any_value(s.last_date) AS last_date
+FROM cells c JOIN spans s USING (frame) GROUP BY c.frame, c.page_id"""
+
+CHART_EXPORT_ROWS = f"""
+SELECT master, month, strftime(month, '%b-%Y') AS month_label, {_title('grp')} AS label, coalesce(score, 0.0) AS value
+FROM ({MONTHLY_TREND_INDEX}) WHERE master <> 'MASTER'"""
+
+
 def all_sql() -> dict[str, str]:
     """Restated SQL per query name."""
     return {
@@ -480,4 +674,22 @@ def all_sql() -> dict[str, str]:
         "load_scroll_events": SCROLL_EVENT_ROWS,
         "dedup_facts": FACT_DEDUP_COUNTS,
         "missing_dates": MISSING_FEED_DATES,
+        "load_pageviews": LANDED_PAGEVIEWS,
+        "append_page_metrics": PAGE_FACTS_AFTER_APPEND,
+        "append_search_metrics": QUERY_FACTS_AFTER_APPEND,
+        "sync_facts": SYNCED_PAGE_FACTS,
+        "sync_facts_pull": PULLED_PAGE_FACTS,
+        "stream_report_ingest": STREAMED_PAGE_FACTS,
+        "upsert_series": PANEL_AFTER_UPSERT,
+        "merge_panels": MERGED_PANELS,
+        "term_profiles": TERM_PROFILES,
+        "cosine_affinity": COSINE_AFFINITY,
+        "cosine_weights": COSINE_WEIGHTS,
+        "trend_index_cosine": MONTHLY_TREND_INDEX_COSINE,
+        "outlier_report": OUTLIER_REPORT,
+        "panel_coverage": PANEL_COVERAGE,
+        "snapshot_panel": TRACKED_PANEL,
+        "refresh_panel": TRACKED_PANEL.replace("f.pageviews, f.scroll_events", "f.pageviews"),
+        "refresh_search_panel": SEARCH_TOTALS,
+        "export_chart_json": CHART_EXPORT_ROWS,
     }
