@@ -123,3 +123,27 @@ def test_sparse_coverage_and_profile_equal_dense(spark, sf_small):
         map(tuple, panels.coverage_of_facts(series, calendar, t.page_facts).collect()))
     assert sorted(map(tuple, panels.panel_profile(dense).collect())) == sorted(
         map(tuple, panels.profile_of_facts(series, calendar, t.page_facts).collect()))
+
+
+def test_chart_series_by_series(spark):
+    daily = spark.createDataFrame([("A", D(2020, 1, 1), 1.0, None)], "grp string, date date, score double, subscore double")
+    rows = sorted(tuple(r) for r in panels.chart_series(daily, grouping="byseries").collect())
+    assert rows == [("A", "score A", D(2020, 1, 1), 1.0), ("A", "subscore A", D(2020, 1, 1), None)]
+
+
+def test_month_calendar_extra(spark):
+    from topicpulse.functions.calendar import fixed_calendar, month_calendar
+    days = fixed_calendar(spark, "2020-11-20", "2020-12-03")
+    assert sorted(r.month for r in month_calendar(days, extra=True).collect()) == [
+        D(2020, 11, 1), D(2020, 12, 1), D(2021, 1, 1)]
+
+
+def test_sum_pages_counts_repeats_and_prefilters(spark):
+    cal = spark.createDataFrame([(D(2020, 1, d),) for d in (1, 2, 3)], "date date")
+    vals = spark.createDataFrame([(1, D(2020, 1, 1), 1.0), (1, D(2020, 1, 2), 100.0), (1, D(2020, 1, 3), 3.0)],
+                                 "page_id long, date date, value double")
+    twice = spark.createDataFrame([(1,), (1,)], "page_id long")
+    assert sorted(tuple(r) for r in panels.sum_pages(vals, twice, cal).collect()) == [
+        (D(2020, 1, 1), 2.0), (D(2020, 1, 2), 200.0), (D(2020, 1, 3), 6.0)]
+    smoothed = {r.date.day: r.total for r in panels.sum_pages(vals, twice.distinct(), cal, prefilter=True).collect()}
+    assert smoothed == {1: 3.0, 2: 3.0, 3: 3.0}

@@ -51,9 +51,21 @@ def fixed_calendar(spark, start: str, end: str) -> DataFrame:
     return calendar_between(bounds, "first", "last")
 
 
-def month_calendar(days: DataFrame) -> DataFrame:
-    """Distinct first days of the months a day calendar touches."""
-    return days.select(F.trunc("date", "month").alias("month")).distinct()
+def month_calendar(days: DataFrame, extra: bool = False) -> DataFrame:
+    """Distinct first days of the months a day calendar touches; with ``extra``
+    the month after the last one is added too."""
+    months = days.select(F.trunc("date", "month").alias("month")).distinct()
+    if extra:
+        following = months.agg(F.add_months(F.max("month"), 1).alias("month")).where(F.col("month").isNotNull())
+        months = months.union(following)
+    return months
+
+
+def trailing_calendar(spark, days_back: int, end: str | None = None) -> DataFrame:
+    """The ``days_back + 1`` days ending at ``end`` (default: today), inclusive."""
+    last = F.current_date() if end is None else F.to_date(F.lit(end))
+    bounds = spark.range(1).select(F.date_sub(last, int(days_back)).alias("first"), last.alias("last"))
+    return calendar_between(bounds, "first", "last")
 
 
 def with_month(df: DataFrame, date_col: str = "date") -> DataFrame:

@@ -28,9 +28,13 @@ def newest(facts: DataFrame, key: tuple[str, ...] | list[str]) -> DataFrame:
     return facts.groupBy(*key).agg(F.max_by("value", "seq").alias("value"))
 
 
-def latest_metrics(page_facts: DataFrame, metric: str = "pageviews") -> DataFrame:
-    """``(page_id, date, value)``: newest value of one metric per page and day."""
+def latest_metrics(page_facts: DataFrame, metric: str = "pageviews", pages: DataFrame | None = None) -> DataFrame:
+    """``(page_id, date, value)``: newest value of one metric per page and day,
+    over all pages or over the ``page_id`` values of ``pages`` (a semi-join
+    applied before the aggregation)."""
     rows = page_facts.where(F.col("metric") == metric).select("page_id", "date", "seq", "value")
+    if pages is not None:
+        rows = rows.join(pages.select("page_id").distinct(), "page_id", "left_semi")
     return newest(rows, ("page_id", "date"))
 
 

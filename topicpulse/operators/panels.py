@@ -125,11 +125,16 @@ def panel_profile(panel: DataFrame, frames: tuple[str, ...] = DEFAULT_FRAMES) ->
     )
 
 
-def chart_series(daily: DataFrame, frames: tuple[str, ...] = ("score", "subscore"), series_col: str = "grp") -> DataFrame:
-    """Chart lines, one panel per frame: ``(panel, line, date, value)`` with
-    ``line = '<frame> <series>'``; NULL values kept."""
-    long = daily.unpivot([series_col, "date"], list(frames), "panel", "value")
-    return long.select("panel", F.concat_ws(" ", "panel", series_col).alias("line"), "date", "value")
+def chart_series(daily: DataFrame, frames: tuple[str, ...] = ("score", "subscore"), series_col: str = "grp",
+                 grouping: str = "byframe") -> DataFrame:
+    """Chart lines ``(panel, line, date, value)`` with ``line = '<frame> <series>'``;
+    NULL values kept. ``byframe`` makes one panel per frame, ``byseries`` one
+    panel per series."""
+    if grouping not in ("byframe", "byseries"):
+        raise ValueError("grouping must be 'byframe' or 'byseries'")
+    long = daily.unpivot([series_col, "date"], list(frames), "frame", "value")
+    panel = F.col("frame") if grouping == "byframe" else F.col(series_col)
+    return long.select(panel.alias("panel"), F.concat_ws(" ", "frame", series_col).alias("line"), "date", "value")
 
 
 def series_summary(values: DataFrame) -> DataFrame:
@@ -172,9 +177,12 @@ def monthly_rollup(values: DataFrame) -> DataFrame:
     )
 
 
-def sum_pages(values: DataFrame, pages: DataFrame, calendar: DataFrame) -> DataFrame:
+def sum_pages(values: DataFrame, pages: DataFrame, calendar: DataFrame, prefilter: bool = False) -> DataFrame:
     """``(date, total)``: unweighted daily sum over a page list, NULL values skipped,
-    0 on calendar days without data."""
+    0 on calendar days without data. A page listed twice counts twice. With
+    ``prefilter`` each page's series is replaced by its running median first."""
+    if prefilter:
+        values = median_prefilter(values).select("page_id", "date", F.col("smoothed").alias("value"))
     listed = values.where(F.col("value").isNotNull()).join(pages.select("page_id"), "page_id")
     sums = listed.groupBy("date").agg(F.sum("value").alias("total"))
     return calendar.select("date").join(sums, "date", "left").select(

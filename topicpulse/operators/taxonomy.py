@@ -127,17 +127,28 @@ def self_membership(scheme: DataFrame) -> DataFrame:
     )
 
 
-def scheme_summary(scheme: DataFrame, membership: DataFrame) -> DataFrame:
-    """Per group: master, ordinal, member count and the number of groups sharing its master."""
+def scheme_summary(scheme: DataFrame, membership: DataFrame, page_labels: DataFrame | None = None) -> DataFrame:
+    """Per group: master, ordinal, member count and the number of groups sharing
+    its master. With ``page_labels (id, label)`` each group also lists its
+    members' labels, sorted (a list per group, as long as the group)."""
     groups = scheme_groups(scheme)
     sizes = membership.groupBy("grp").agg(F.count("page_id").alias("n_pages"))
     siblings = groups.groupBy("master").agg(F.count("grp").alias("n_groups"))
-    return (
+    out = (
         groups.join(sizes, "grp", "left")
         .join(F.broadcast(siblings), "master")
         .select("grp", "master", "ordinal", F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
                 F.col("n_groups").cast("bigint"))
     )
+    if page_labels is None:
+        return out
+    labelled = (
+        membership.select("grp", "page_id")
+        .join(page_labels.select(F.col("id").alias("page_id"), "label"), "page_id", "left")
+        .groupBy("grp")
+        .agg(F.array_sort(F.collect_list(F.coalesce("label", F.lit("Unknown")))).alias("pages"))
+    )
+    return out.join(labelled, "grp", "left")
 
 
 def term_labels(term_taxonomy: DataFrame, term_names: DataFrame) -> DataFrame:
