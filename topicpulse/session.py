@@ -48,3 +48,29 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/topicpulse/{job}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per shuffle partition and per file split.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int | None = None, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings for large inputs: adaptive execution with partition
+    coalescing and skew-join splitting, file splits and shuffle partitions
+    sized so a partition holds about ``partition_bytes``."""
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+    if input_bytes:
+        settings["spark.sql.shuffle.partitions"] = str(max(200, -(-int(input_bytes) // partition_bytes)))
+    return settings
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Apply ``scale_settings`` to a running session."""
+    for key, value in scale_settings(input_bytes).items():
+        spark.conf.set(key, value)
