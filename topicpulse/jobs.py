@@ -349,7 +349,7 @@ def _tracked_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = TableSet(spark, tables_dir)
     scheme = checked_scheme(t.topic_scheme)
     pages = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
-    return facts.latest_metrics(t.page_facts, "pageviews").join(pages, "page_id", "left_semi")
+    return facts.latest_metrics(t.page_facts, "pageviews", pages)
 
 
 def densify_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,7 +446,7 @@ def sum_pages(spark: SparkSession, tables_dir: str, group: str = "BAKING") -> Da
     t = TableSet(spark, tables_dir)
     scheme = checked_scheme(t.topic_scheme)
     pages = taxonomy.group_membership(scheme, t.post_term_links).where(F.col("grp") == group).select("page_id").distinct()
-    values = facts.latest_metrics(t.page_facts, "pageviews")
+    values = facts.latest_metrics(t.page_facts, "pageviews", pages)
     return panels.sum_pages(values, pages, cal.day_calendar(t.page_facts))
 
 

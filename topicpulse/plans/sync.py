@@ -91,7 +91,7 @@ def sync_facts(pages: FactStore, queries: FactStore, traffic: DataFrame, search:
     Landed rows for days already present are ignored; exact copies of landed
     files count once. Reruns, and runs restarted after a stop at any point,
     append nothing more: the gap scan reads the committed state of the stores.
-    Returns the numbers of rows appended and kept.
+    Returns the numbers of rows appended.
     """
     checkpoint_root(pages.spark)
     # The gap list is bounded by days x feeds; checkpointing it fixes the pairs
@@ -104,10 +104,9 @@ def sync_facts(pages: FactStore, queries: FactStore, traffic: DataFrame, search:
     query_rows = landed_query_rows(search_once).join(wanted, ["feed", "date"], "left_semi")
     added_pages = append_page_rows(pages, page_rows)
     added_queries = append_query_rows(queries, query_rows)
-    _, kept_pages = pages.compact()
-    _, kept_queries = queries.compact()
-    return {"pages_added": added_pages, "queries_added": added_queries,
-            "pages_kept": kept_pages, "queries_kept": kept_queries}
+    pages.compact(counts=False)
+    queries.compact(counts=False)
+    return {"pages_added": added_pages, "queries_added": added_queries}
 
 
 def dedup_report(spark: SparkSession, stores: dict[str, FactStore]) -> DataFrame:

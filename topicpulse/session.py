@@ -21,15 +21,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     error, because a machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        context = spark.sparkContext
+    except Exception as exc:  # a remote session exposes no SparkContext
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write") from exc
+    root = context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
         root = tempfile.mkdtemp(prefix="topicpulse-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(root)
+    spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

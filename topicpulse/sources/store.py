@@ -73,21 +73,29 @@ class FactStore:
         self.base_path = base_path
         self.schema = schema
         self.key = tuple(key)
+        self._log: list[Commit] | None = None
 
     # ---- commit log -------------------------------------------------------------------------
 
     def commits(self) -> list[Commit]:
-        """Committed entries in version order (one small row each)."""
-        try:
-            rows = self.spark.read.schema(COMMIT_LOG).parquet(f"{self.root}/_commits").collect()
-        except AnalysisException:
-            return []
-        return sorted((Commit(*r) for r in rows), key=lambda c: c.version)
+        """Committed entries in version order (one small row each).
+
+        The log is read once per store object and then kept in step with this
+        object's own commits (stores have one writer at a time).
+        """
+        if self._log is None:
+            try:
+                rows = self.spark.read.schema(COMMIT_LOG).parquet(f"{self.root}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted((Commit(*r) for r in rows), key=lambda c: c.version)
+        return list(self._log)
 
     def _commit(self, kind: str, path: str, max_seq: int | None, n_rows: int, months: list | None = None) -> None:
         version = len(self.commits()) + 1
         entry = self.spark.createDataFrame([(version, kind, path, max_seq, n_rows, months)], COMMIT_LOG)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._log.append(Commit(version, kind, path, max_seq, n_rows, months))
 
     # ---- reads ------------------------------------------------------------------------------
 
@@ -158,8 +166,9 @@ class FactStore:
             self._commit(APPEND, path, top, n_rows, months)
         return n_rows
 
-    def compact(self) -> tuple[int, int]:
-        """Keep only the newest row per key; returns (rows before, rows after).
+    def compact(self, counts: bool = True) -> tuple[int, int] | None:
+        """Keep only the newest row per key; returns (rows before, rows after)
+        when ``counts`` is set.
 
         Without an earlier compaction the whole table is rewritten; otherwise
         only the months touched by batches appended since the last compaction.
@@ -167,17 +176,19 @@ class FactStore:
         commits = self.commits()
         last = max((i for i, c in enumerate(commits) if c.kind in (COMPACT, COMPACT_MONTHS)), default=None)
         before = self.current()
-        n_before = before.count()
+        n_before = before.count() if counts else None
         if last is None:
             kind, months, rows = COMPACT, None, before
         else:
             touched = sorted({m for c in commits[last + 1:] if c.kind == APPEND for m in (c.months or [])})
             if not touched:
-                return n_before, n_before
+                return (n_before, n_before) if counts else None
             kind, months = COMPACT_MONTHS, touched
             rows = before.where(_month(F.col("date")).isin(touched))
         path = f"{self.root}/compact-{uuid.uuid4().hex}"
         newest_rows(rows, self.key).sortWithinPartitions("metric", "date").write.mode("errorifexists").parquet(path)
         n_kept, top, _ = self._written(path)
         self._commit(kind, path, top if top is not None else self.max_seq(), n_kept, months)
-        return n_before, self.current().count()
+        if not counts:
+            return None
+        return n_before, (n_kept if kind == COMPACT else self.current().count())
