@@ -27,15 +27,15 @@ def read_cms_jdbc(spark: SparkSession, url: str, properties: dict, name: str, nu
     """Read one CMS table over JDBC as parallel range scans on its numeric key,
     cast to the declared schema."""
     table, key, schema = CMS_TABLES[name]
-    bounds = spark.read.jdbc(url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) b",
-                             properties=properties).first()
-    lo, hi = bounds[0], bounds[1]
+    whole = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
+    cols = {c.lower(): c for c in whole.columns}
+    # The key's bounds, computed by the database when it supports the pushdown.
+    lo, hi = whole.agg(F.min(cols[key]), F.max(cols[key])).first()
     if lo is None:
-        df = spark.read.jdbc(url, table, properties=properties)
+        df = whole
     else:
-        df = spark.read.jdbc(url, table, column=key, lowerBound=int(lo), upperBound=int(hi) + 1,
+        df = spark.read.jdbc(url, table, column=cols[key], lowerBound=int(lo), upperBound=int(hi) + 1,
                              numPartitions=num_partitions, properties=properties)
-    cols = {c.lower(): c for c in df.columns}
     return df.select(*[F.col(cols[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -71,3 +71,11 @@ def import_taxonomy(posts: DataFrame, links: DataFrame, term_taxonomy: DataFrame
         .join(broadcast_if_small(dims["terms"]), "term_id", "left")
         .select("page_id", "term_id", "slug", "term", "taxonomy")
     )
+
+
+def import_taxonomy_from_jdbc(spark: SparkSession, url: str, properties: dict, out_dir: str,
+                              num_partitions: int = 8) -> DataFrame:
+    """Read the four CMS tables over JDBC and rebuild the dimensions under ``out_dir``."""
+    tables = {name: read_cms_jdbc(spark, url, properties, name, num_partitions) for name in CMS_TABLES}
+    return import_taxonomy(tables["posts"], tables["post_term_links"], tables["term_taxonomy"],
+                           tables["term_names"], out_dir)
