@@ -250,3 +250,16 @@ def test_compaction_rewrites_only_touched_months(spark, sf_small):
     # Nothing appended since: compaction rewrites nothing.
     n = len(store.commits())
     assert store.compact() == (after, after) and len(store.commits()) == n
+
+
+def test_taxonomy_import_replaces_current_dimensions(spark, sf_small):
+    from topicpulse.sources import cms
+    t = TableSet(spark, sf_small)
+    out = new_workspace(spark, "t-taxonomy")
+    assert cms.load_dimension(spark, out, "terms").count() == 0
+    cms.import_taxonomy(t.posts, t.post_term_links, t.term_taxonomy, t.term_names, out)
+    fewer = t.post_term_links.where(F.col("term_order") == 0)
+    cms.import_taxonomy(t.posts, fewer, t.term_taxonomy, t.term_names, out)
+    current = cms.load_dimension(spark, out, "page_terms")
+    assert current.count() == fewer.select("object_id", "term_taxonomy_id").distinct().count()
+    assert cms.load_dimension(spark, out, "page_slugs").where(F.col("slug").isNull()).count() == 0

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from topicpulse.functions.joins import broadcast_if_small
 from topicpulse.operators.taxonomy import page_term_edges, post_slugs, term_labels
+from topicpulse.sources.snapshots import SnapshotStore
 from topicpulse.sources.tables import POST_TERM_LINKS, POSTS, TERM_NAMES, TERM_TAXONOMY
 
+DIMENSION_SCHEMAS = {
+    "page_slugs": "slug string, page_id bigint",
+    "page_terms": "page_id bigint, term_id bigint",
+    "terms": "term_id bigint, term string, taxonomy string",
+}
+
 # CMS table per input, with the numeric column used to split parallel reads.
 CMS_TABLES = {
     "posts": ("wp_po_plugins", "post_id", POSTS),
@@ -51,19 +58,30 @@ def taxonomy_dimensions(posts: DataFrame, links: DataFrame, term_taxonomy: DataF
     }
 
 
+def load_dimension(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The current version of one imported dimension (empty if never imported)."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    return SnapshotStore(spark, out_dir).load(name, _parse_datatype_string(DIMENSION_SCHEMAS[name]))[0]
+
+
 def import_taxonomy(posts: DataFrame, links: DataFrame, term_taxonomy: DataFrame, term_names: DataFrame,
                     out_dir: str | None = None) -> DataFrame:
-    """Rebuild the dimensions (overwriting them under ``out_dir`` when given) and
-    return ``(page_id, term_id, slug, term, taxonomy)`` per distinct page-term edge.
+    """Rebuild the dimensions (replacing the current ones under ``out_dir`` when
+    given) and return ``(page_id, term_id, slug, term, taxonomy)`` per distinct
+    page-term edge.
 
-    Text is kept exactly as stored; ``term_id`` is the term-taxonomy id.
+    Each rebuilt dimension is saved as a new version that becomes the current
+    one (see ``load_dimension``); earlier versions are left in place, never
+    deleted. Text is kept exactly as stored; ``term_id`` is the term-taxonomy id.
     """
     dims = taxonomy_dimensions(posts, links, term_taxonomy, term_names)
     spark = posts.sparkSession
     if out_dir is not None:
+        store = SnapshotStore(spark, out_dir)
         for name, df in dims.items():
-            df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-        dims = {name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in dims}
+            store.save(name, df)
+        dims = {name: store.load(name, df.schema)[0] for name, df in dims.items()}
     edges = dims["page_terms"]
     slugs = post_slugs(posts).select(F.col("post_id").alias("page_id"), "slug")
     return (

@@ -54,5 +54,8 @@ def chart_documents(rows: DataFrame) -> DataFrame:
 
 
 def write_chart_json(rows: DataFrame, out_dir: str) -> None:
-    """Write one ``master=<name>`` folder per master, holding its JSON array as text."""
-    chart_documents(rows).repartition("master").write.mode("overwrite").partitionBy("master").text(out_dir)
+    """Write one ``master=<name>`` folder per master, holding its JSON array as text.
+
+    ``out_dir`` must not exist yet; nothing already there is replaced.
+    """
+    chart_documents(rows).repartition("master").write.mode("errorifexists").partitionBy("master").text(out_dir)

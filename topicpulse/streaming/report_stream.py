@@ -3,10 +3,12 @@
 The landing folder is read as a file stream with a declared schema. Each
 micro-batch turns pageview and scroll rows into page facts, keeps the winning
 landed row per fact key within the batch (latest landed_at, then file_id, then
-row_no) and writes them to a folder named by the batch id. Rewriting a batch
-folder is idempotent, so a batch replayed after a restart replaces itself
-instead of doubling rows; the stream's checkpoint records which files are
-done, so nothing is lost either.
+row_no) and writes them to a new folder, then logs that folder under the
+batch id. A batch replayed after a restart writes and logs a new folder for
+the same id, and reads take only the last folder logged per id, so the replay
+replaces the earlier attempt instead of doubling rows (nothing is deleted);
+the stream's checkpoint records which files are done, so nothing is lost
+either.
 
 The fact table is the latest compaction plus the batch folders written after
 it; reading picks the winning row per key, so late rows for old dates are
@@ -17,6 +19,7 @@ the last batch id they cover, which upserts the new facts into the table.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -36,7 +39,7 @@ STREAM_FACTS = T.StructType([
     T.StructField("row_no", T.IntegerType()),
 ])
 FACT_KEY = ["page_id", "metric", "date"]
-BATCH_FACTS = T.StructType(STREAM_FACTS.fields + [T.StructField("batch_id", T.LongType())])
+BATCH_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
 COMPACTIONS = T.StructType([
     T.StructField("version", T.LongType()), T.StructField("path", T.StringType()),
     T.StructField("upto_batch", T.LongType()),
@@ -72,22 +75,21 @@ def _fact_rows(spark: SparkSession, facts_dir: str) -> tuple[DataFrame, int]:
     """Rows of the latest compaction and of the batches after it, and the last batch id seen."""
     latest = _latest_compaction(spark, facts_dir)
     upto = latest.upto_batch if latest else -1
-    parts = []
-    if latest:
-        parts.append(spark.read.schema(STREAM_FACTS).parquet(latest.path))
+    paths = [latest.path] if latest else []
     try:
-        batches = spark.read.schema(BATCH_FACTS).option("basePath", f"{facts_dir}/batches").parquet(
-            f"{facts_dir}/batches").where(F.col("batch_id") > upto)
-        last = batches.agg(F.max("batch_id")).first()[0]
-        parts.append(batches.drop("batch_id"))
+        # One small log row per batch attempt; the last attempt of a batch id wins.
+        logged = spark.read.schema(BATCH_LOG).parquet(f"{facts_dir}/_batches").collect()
     except AnalysisException:
-        last = None
-    if not parts:
+        logged = []
+    newest_attempt: dict[int, str] = {}
+    for row in logged:
+        if row.batch_id > upto:
+            newest_attempt[row.batch_id] = max(newest_attempt.get(row.batch_id, ""), row.path)
+    paths += [newest_attempt[b] for b in sorted(newest_attempt)]
+    if not paths:
         return spark.createDataFrame([], STREAM_FACTS), upto
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, (last if last is not None else upto)
+    last = max(newest_attempt) if newest_attempt else upto
+    return spark.read.schema(STREAM_FACTS).parquet(*paths), last
 
 
 def compact_stream_facts(spark: SparkSession, facts_dir: str) -> None:
@@ -120,7 +122,11 @@ def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         winners = winning_rows(traffic_facts(batch, posts), FACT_KEY, LANDING_ORDER)
-        winners.write.mode("overwrite").parquet(f"{facts_dir}/batches/batch_id={batch_id}")
+        # Attempt folders sort by time of writing, so the newest attempt of an id sorts last.
+        path = f"{facts_dir}/batches/b{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        winners.write.mode("errorifexists").parquet(path)
+        entry = batch.sparkSession.createDataFrame([(batch_id, path)], BATCH_LOG)
+        entry.coalesce(1).write.mode("append").parquet(f"{facts_dir}/_batches")
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_stream_facts(batch.sparkSession, facts_dir)
 
