@@ -12,7 +12,7 @@ from compare import diff_rows
 from topicpulse.sources import cms
 from topicpulse.sources.tables import TableSet
 
-DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+JDBC_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
 def test_import_over_jdbc_equals_import_from_tables(spark, sf_small):
@@ -22,8 +22,8 @@ def test_import_over_jdbc_equals_import_from_tables(spark, sf_small):
                "term_names": t.term_names}
     for name, df in sources.items():
         table = cms.CMS_TABLES[name][0]
-        df.write.jdbc(url, table, mode="overwrite", properties=DRIVER)
-    read = {name: cms.read_cms_jdbc(spark, url, DRIVER, name, num_partitions=3) for name in sources}
+        df.write.jdbc(url, table, mode="overwrite", properties=JDBC_DRIVER)
+    read = {name: cms.read_cms_jdbc(spark, url, JDBC_DRIVER, name, num_partitions=3) for name in sources}
     for name, df in read.items():
         assert df.schema == sources[name].schema
         assert diff_rows([tuple(r) for r in sources[name].collect()], [tuple(r) for r in df.collect()], tol=0) == []

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
 from topicpulse.functions import calendar as cal
-from topicpulse.operators import facts, outliers, scoring, search, taxonomy, weights
-from topicpulse.plans import trend
+from topicpulse.operators import facts, ingest, outliers, panels, scoring, search, taxonomy, weights
+from topicpulse.plans import refresh, seasonal, sync, trend
+from topicpulse.session import checkpointed, new_workspace
+from topicpulse.sources import cms, export, reports, snapshots
 from topicpulse.sources.scheme import checked_scheme, load_scheme as parse_scheme
 from topicpulse.sources.tables import TableSet
+from topicpulse.streaming import report_stream
 
 
 def _trend_inputs(spark: SparkSession, tables_dir: str, settings: TrendSettings = TrendSettings()) -> trend.TrendInputs:
@@ -230,10 +233,6 @@ def monthly_page_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- landed reports ---------------------------------------------------------------------
 
-from topicpulse.operators import ingest  # noqa: E402
-from topicpulse.plans import sync  # noqa: E402
-from topicpulse.session import checkpointed, new_workspace  # noqa: E402
-from topicpulse.sources import reports  # noqa: E402
 
 SYNC_AS_OF = "2024-01-31"
 
@@ -331,11 +330,6 @@ def dedup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- panels, reports and exports ---------------------------------------------------------
 
-from topicpulse.operators import panels  # noqa: E402
-from topicpulse.plans import refresh, seasonal  # noqa: E402
-from topicpulse.sources import cms, export, snapshots  # noqa: E402
-from topicpulse.streaming import report_stream  # noqa: E402
-
 
 def _tracked_panel(spark: SparkSession, tables_dir: str, frames=panels.DEFAULT_FRAMES) -> DataFrame:
     t = TableSet(spark, tables_dir)
