@@ -63,3 +63,19 @@ def test_scheme_last_line_wins_and_order(spark):
 def test_scheme_without_master_header(spark):
     rows = _scheme(spark, ["NAME,TERMS", "wine,1,2", "beer,-3"])
     assert rows == sorted([("WINE", "NONE", 1, 1), ("WINE", "NONE", 1, 2), ("BEER", "NONE", 2, -3)])
+
+
+def test_scheme_from_csv_file_keeps_line_order(spark, tmp_path):
+    from topicpulse.sources.scheme import scheme_lines_from_csv
+    text = "NAME,MASTER,TERMS\r\nwine,master,1\nmerlot,wine,11,-99\n\nmerlot,wine,12\n"
+    path = tmp_path / "scheme.csv"
+    path.write_text(text)
+    rows = sorted(tuple(r) for r in load_scheme(scheme_lines_from_csv(spark, str(path))).collect())
+    assert rows == sorted([("WINE", "MASTER", 1, 1), ("MERLOT", "WINE", 2, 12)])
+
+
+def test_trailing_calendar(spark):
+    import datetime as dt
+    from topicpulse.functions.calendar import trailing_calendar
+    days = [r.date for r in trailing_calendar(spark, 3, "2024-03-01").orderBy("date").collect()]
+    assert days == [dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]

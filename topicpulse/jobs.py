@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicpulse.config import TrendSettings
 from topicpulse.functions import calendar as cal
 from topicpulse.operators import facts, ingest, outliers, panels, scoring, search, taxonomy, weights
-from topicpulse.plans import refresh, seasonal, sync, trend
+from topicpulse.plans import seasonal, sync, trend
 from topicpulse.session import checkpointed, new_workspace
 from topicpulse.sources import cms, export, reports, snapshots
 from topicpulse.sources.scheme import checked_scheme, load_scheme as parse_scheme
