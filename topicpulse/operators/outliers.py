@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicpulse.functions.joins import broadcast_if_small
+
 
 def flag_outliers(
     values: DataFrame,
@@ -70,8 +72,12 @@ def flag_outliers(
 
 
 def replace_outliers(values: DataFrame, flags: DataFrame, floor: float = 0.01) -> DataFrame:
-    """``(page_id, date, net, filtered)``: the flag's substitute where it exceeds ``floor``, else the net value."""
-    subs = flags.select("page_id", "date", "substitute")
+    """``(page_id, date, net, filtered)``: the flag's substitute where it exceeds ``floor``, else the net value.
+
+    Flags are broadcast when there are few of them (the usual case), so the
+    page values are not shuffled for this join.
+    """
+    subs = broadcast_if_small(flags.select("page_id", "date", "substitute"))
     return values.join(subs, ["page_id", "date"], "left").select(
         "page_id", "date", "net",
         F.when(F.col("substitute") > floor, F.col("substitute")).otherwise(F.col("net")).alias("filtered"),

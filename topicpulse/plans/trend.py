@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
 from topicpulse.functions.calendar import checked_calendar, day_calendar
+from topicpulse.functions.joins import broadcast_if_small
 from topicpulse.operators.facts import latest_metrics, net_metric
 from topicpulse.operators.outliers import flag_outliers, replace_outliers
 from topicpulse.operators.scoring import blend_scores, group_totals, monthly, with_shares
@@ -54,16 +55,25 @@ class TrendInputs:
     def member_values(self) -> DataFrame:
         """Non-NULL net values ``(page_id, date, net)`` of pages in some group."""
         minus = "scroll_events" if self.settings.subtract_scroll else None
-        net = net_metric(self.page_facts, self.settings.metric, minus)
-        values = net.where(F.col("net").isNotNull()).join(tracked_pages(self.membership), "page_id", "left_semi")
+        metrics = [self.settings.metric] + ([minus] if minus else [])
+        # One shuffle by page: the newest-wins grouping on (page, date) is
+        # already satisfied by it, and the saved values stay page-partitioned,
+        # so per-page statistics and joins on the page do not shuffle them again.
+        rows = (
+            self.page_facts.where(F.col("metric").isin(metrics))
+            .repartition("page_id")
+            .join(broadcast_if_small(tracked_pages(self.membership)), "page_id", "left_semi")
+        )
+        net = net_metric(rows, self.settings.metric, minus)
         # Read four times (page statistics, candidates, day totals, replacement).
-        return checkpointed(values)
+        return checkpointed(net.where(F.col("net").isNotNull()))
 
     @cached_property
     def flags(self) -> DataFrame:
         s = self.settings
-        return flag_outliers(self.member_values, self.membership, self.groups, self.calendar,
-                             s.cutoff, s.sigcut, s.hardcut)
+        # Flagged points are few; saved once, they are read by the replacement and reports.
+        return checkpointed(flag_outliers(self.member_values, self.membership, self.groups, self.calendar,
+                                          s.cutoff, s.sigcut, s.hardcut))
 
     @cached_property
     def filtered(self) -> DataFrame:
