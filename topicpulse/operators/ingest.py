@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from topicpulse.functions.joins import broadcast_if_small
 from topicpulse.operators.facts import FEED_METRICS
 from topicpulse.operators.taxonomy import post_slugs
+from topicpulse.session import checkpointed
 from topicpulse.sources import reports
 
 # Longest stored query text, in characters.
@@ -90,9 +91,12 @@ def assign_seq(rows: DataFrame, base: Column | int, order: tuple[str, ...] = LAN
     A global sort range-partitions the rows, so partition i holds smaller keys
     than partition i + 1; ``monotonically_increasing_id`` then rises with the
     sort order across partitions. Values are unique and rising, not dense.
+    The input is checkpointed first: the sort samples its input to find the
+    range bounds, and that pass then reads saved rows instead of recomputing
+    the landed-row pipeline.
     """
     base_col = base if isinstance(base, Column) else F.lit(int(base))
-    ordered = rows.orderBy(*order, *tie)
+    ordered = checkpointed(rows).orderBy(*order, *tie)
     return ordered.withColumn("seq", base_col + F.lit(1) + F.monotonically_increasing_id())
 
 
