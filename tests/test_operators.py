@@ -147,3 +147,14 @@ def test_sum_pages_counts_repeats_and_prefilters(spark):
         (D(2020, 1, 1), 2.0), (D(2020, 1, 2), 200.0), (D(2020, 1, 3), 6.0)]
     smoothed = {r.date.day: r.total for r in panels.sum_pages(vals, twice.distinct(), cal, prefilter=True).collect()}
     assert smoothed == {1: 3.0, 2: 3.0, 3: 3.0}
+
+
+def test_repeated_and_null_header_names(spark):
+    row = (1, "pv", D(2020, 1, 1), 0, ["ga:pagePathLevel2", None, "ga:x"], ["/a/", "skip", "y"],
+           ["ga:pageviews", "ga:pageviews", "ga:sessions"], [["1", "2", "3"]], "United States", dt.datetime(2020, 1, 2))
+    df = spark.createDataFrame([row], TRAFFIC_REPORTS)
+    flat = reports.flatten_reports(df).first()
+    assert flat.metrics == {"ga:pageviews": 2.0, "ga:sessions": 3.0}
+    assert flat.dims == {"ga:pagePathLevel2": "/a/", "ga:x": "y"}
+    loaded = reports.load_pageviews(df).first()
+    assert (loaded.pageviews, loaded.sessions, loaded.exitRate) == (2.0, 3.0, None)
