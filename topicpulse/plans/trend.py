@@ -44,12 +44,20 @@ class TrendInputs:
     scheme: DataFrame
     settings: TrendSettings = TrendSettings()
 
-    def __post_init__(self):
-        # The scheme, calendar and membership are small and reused by most
-        # stages; they are materialised once so later plans read saved rows.
-        self.groups = scheme_groups(self.scheme)
-        self.membership = checkpointed(group_membership(self.scheme, self.links))
-        self.calendar = checked_calendar(self.page_facts)
+    # The calendar and membership are small and reused by most stages; each is
+    # materialised on first use, so later plans read saved rows.
+
+    @cached_property
+    def groups(self) -> DataFrame:
+        return scheme_groups(self.scheme)
+
+    @cached_property
+    def membership(self) -> DataFrame:
+        return checkpointed(group_membership(self.scheme, self.links))
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return checked_calendar(self.page_facts)
 
     @cached_property
     def member_values(self) -> DataFrame:
