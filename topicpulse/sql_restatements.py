@@ -30,7 +30,7 @@ def _number(expr: str) -> str:
 
 def _by_name(names: str, values: str, key: str) -> str:
     """The value paired with ``key`` by position; the last paired occurrence wins."""
-    n = f"least(len({names}), len({values}))"
+    n = f"least(coalesce(len({names}), 0), coalesce(len({values}), 0))"
     pos = f"list_position(list_reverse({names}[1:{n}]), '{key}')"
     return f"(CASE WHEN {pos} > 0 THEN {values}[{n} - {pos} + 1] END)"
 
@@ -403,6 +403,18 @@ JOIN (SELECT slug, max(post_id) AS page_id FROM (SELECT {_slug('permalink')} AS
       WHERE slug IS NOT NULL GROUP BY slug) s USING (slug)
 WHERE s.page_id > 0"""
 
+FLATTENED_REPORTS = f"""
+SELECT file_id, row_no, feed, report_date,
+       coalesce(map_from_entries(list_transform(
+         list_filter(generate_series(1, least(coalesce(len(dimension_names), 0), coalesce(len(dimensions), 0))),
+                     lambda i: dimension_names[i] IS NOT NULL),
+         lambda i: {{'k': dimension_names[i], 'v': dimensions[i]}})), MAP {{}}) AS dims,
+       coalesce(map_from_entries(list_transform(
+         list_filter(generate_series(1, least(coalesce(len(metric_names), 0), coalesce(len(metric_values[-1]), 0))),
+                     lambda i: metric_names[i] IS NOT NULL),
+         lambda i: {{'k': metric_names[i], 'v': {_number('metric_values[-1][i]')}}})), MAP {{}}) AS metrics
+FROM traffic_reports"""
+
 FACT_DEDUP_COUNTS = """
 SELECT 'page_facts' AS table_name, count(*) AS rows_before,
        (SELECT count(*) FROM (SELECT DISTINCT page_id, metric, date FROM page_facts)) AS rows_after,
@@ -675,6 +687,7 @@ def all_sql() -> dict[str, str]:
         "dedup_facts": FACT_DEDUP_COUNTS,
         "missing_dates": MISSING_FEED_DATES,
         "load_pageviews": LANDED_PAGEVIEWS,
+        "flatten_reports": FLATTENED_REPORTS,
         "append_page_metrics": PAGE_FACTS_AFTER_APPEND,
         "append_search_metrics": QUERY_FACTS_AFTER_APPEND,
         "sync_facts": SYNCED_PAGE_FACTS,
