@@ -158,3 +158,27 @@ def test_repeated_and_null_header_names(spark):
     assert flat.dims == {"ga:pagePathLevel2": "/a/", "ga:x": "y"}
     loaded = reports.load_pageviews(df).first()
     assert (loaded.pageviews, loaded.sessions, loaded.exitRate) == (2.0, 3.0, None)
+
+
+def test_top_queries_with_a_dominant_group(spark):
+    # Made-up queries: most of them match the one group 'COLD BREW'.
+    rows, seq = [], 0
+    for i in range(300):
+        for day in (1, 2):
+            seq += 1
+            rows.append((seq, f"cold brew {i % 97} q{i}", "impressions", D(2020, 1, day), float((i * 37) % 101)))
+    for i in range(5):
+        seq += 1
+        rows.append((seq, f"latte art {i}", "impressions", D(2020, 1, 1), float(i)))
+    qf = spark.createDataFrame(rows, "seq long, query string, metric string, date date, value double")
+    groups = spark.createDataFrame([("COLD BREW",), ("LATTE ART",)], "grp string")
+    cal = spark.createDataFrame([(D(2020, 1, d),) for d in (1, 2)], "date date")
+    got = [tuple(r) for r in search.top_queries(qf, groups, cal, k=7, salt_buckets=8).orderBy("grp", "rank").collect()]
+    totals = {}
+    for _, q, _, _, v in rows:
+        totals[q] = totals.get(q, 0.0) + v
+    want = []
+    for grp, prefix in (("COLD BREW", "cold brew"), ("LATTE ART", "latte art")):
+        best = sorted(((-v, q) for q, v in totals.items() if q.startswith(prefix)))[:7]
+        want += [(grp, D(2020, 1, 1), q, -v, r + 1) for r, (v, q) in enumerate(best)]
+    assert got == want

@@ -499,3 +499,10 @@ def sync_facts_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = sync.query_store(spark, root, t.path("query_facts"))
     sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "PULL")
     return pages.newest()
+
+
+def top_search_queries(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` matching queries per group and month by impressions: a report of
+    which searches carry each topic's search interest."""
+    inputs = _trend_inputs(spark, tables_dir)
+    return search.top_queries(inputs.query_facts, inputs.groups, inputs.calendar, k)

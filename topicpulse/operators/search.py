@@ -69,3 +69,29 @@ def search_attribution(query_facts: DataFrame, groups: DataFrame, calendar: Data
     return grid.join(shares, ["grp", "date"], "left").select(
         "grp", "date", F.coalesce("total", F.lit(0.0)).alias("total")
     )
+
+
+def top_queries(query_facts: DataFrame, groups: DataFrame, calendar: DataFrame, k: int = 10,
+                metric: str = "impressions", salt_buckets: int = 32) -> DataFrame:
+    """``(grp, month, query, value, rank)``: each group's ``k`` matching queries
+    with the largest monthly total of ``metric`` (ties broken by query text).
+
+    The ranking runs in two stages so a group holding a large share of all
+    queries never lands in one task: first within (group, month, salt bucket)
+    partitions, keeping ``k`` per bucket, then over the at most
+    ``k * salt_buckets`` survivors of each (group, month).
+    """
+    matches = match_queries(query_facts.select("query"), groups)
+    monthly = (
+        query_values(query_facts, metric)
+        .join(F.broadcast(calendar.select("date")), "date", "left_semi")
+        .withColumn("month", F.trunc("date", "month"))
+        .groupBy("query", "month")
+        .agg(F.sum("value").alias("value"))
+    )
+    scored = monthly.join(matches, "query").withColumn("bucket", F.pmod(F.xxhash64("query"), F.lit(salt_buckets)))
+    order = [F.col("value").desc(), F.col("query")]
+    first = scored.withColumn("r", F.row_number().over(Window.partitionBy("grp", "month", "bucket").orderBy(*order)))
+    kept = first.where(F.col("r") <= k).drop("r", "bucket")
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("grp", "month").orderBy(*order)))
+    return ranked.where(F.col("rank") <= k).select("grp", "month", "query", "value", F.col("rank").cast("int"))

@@ -303,6 +303,17 @@ MONTHLY_SEARCH_SHARE = _with(SCHEME, CALENDAR, SEARCH) + """
 SELECT grp, master, CAST(date_trunc('month', date) AS DATE) AS month, median(score) AS score, median(subscore) AS subscore
 FROM search_shares GROUP BY grp, master, CAST(date_trunc('month', date) AS DATE)"""
 
+TOP_SEARCH_QUERIES = _with(SCHEME, CALENDAR, SEARCH) + """,
+monthly AS (
+  SELECT query, CAST(date_trunc('month', date) AS DATE) AS month, sum(value) AS value
+  FROM query_impressions WHERE value IS NOT NULL AND date IN (SELECT date FROM calendar)
+  GROUP BY query, CAST(date_trunc('month', date) AS DATE)),
+ranked AS (
+  SELECT m.grp, q.month, q.query, q.value,
+         row_number() OVER (PARTITION BY m.grp, q.month ORDER BY q.value DESC, q.query) AS rank
+  FROM monthly q JOIN matches m USING (query))
+SELECT grp, month, query, value, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10"""
+
 DAILY_SCORE_LINES = _with(*_CHAIN) + """
 SELECT 'score' AS panel, 'score ' || grp AS line, date, score AS value FROM blended
 UNION ALL
@@ -669,6 +680,7 @@ def all_sql() -> dict[str, str]:
         "trend_index": MONTHLY_TREND_INDEX,
         "chart_series": DAILY_SCORE_LINES,
         "search_trend_index": MONTHLY_SEARCH_SHARE,
+        "top_search_queries": TOP_SEARCH_QUERIES,
         "monthly_page_share": MONTHLY_PAGE_SHARE,
         "sum_pages": BAKING_DAILY_PAGEVIEWS,
         "monthly_rollup": MONTHLY_PAGEVIEW_ROLLUP,
