@@ -262,3 +262,18 @@ def test_taxonomy_import_replaces_current_dimensions(spark, sf_small):
     current = cms.load_dimension(spark, out, "page_terms")
     assert current.count() == fewer.select("object_id", "term_taxonomy_id").distinct().count()
     assert cms.load_dimension(spark, out, "page_slugs").where(F.col("slug").isNull()).count() == 0
+
+
+def test_compacted_batches_are_no_longer_read(spark, sf_small):
+    t = TableSet(spark, sf_small)
+    store = sync.page_store(spark, new_workspace(spark, "t-sources"), t.path("page_facts"))
+    store.compact()
+    for round_no in range(3):
+        top = store.max_seq()
+        batch = [(top + 1, 7, "pageviews", dt.date(2022, 5, 1 + round_no), float(round_no))]
+        store.append(spark.createDataFrame(batch, PAGE_FACTS))
+        store.compact()
+    # The full compaction plus the latest month-wise rewrite of May 2022.
+    assert len(store.sources()) == 2
+    got = {r.date.day: r.value for r in store.newest().where("page_id = 7 AND date >= '2022-05-01'").collect()}
+    assert got == {1: 0.0, 2: 1.0, 3: 2.0}

@@ -50,10 +50,19 @@ class Commit:
 
 @dataclass
 class Source:
-    """One folder of the current table, minus the months a later compaction rewrote."""
+    """One folder of the current table, minus the months a later compaction rewrote.
+
+    ``months`` lists the months the folder holds, when known (appends and
+    month-wise compactions); a folder whose months are all superseded is no
+    longer read at all.
+    """
 
     path: str
     superseded: set[dt.date] = field(default_factory=set)
+    months: set[dt.date] | None = None
+
+    def obsolete(self) -> bool:
+        return self.months is not None and self.months <= self.superseded
 
 
 def _month(c):
@@ -111,9 +120,10 @@ class FactStore:
                 months = set(c.months or [])
                 for s in sources:
                     s.superseded |= months
-                sources.append(Source(c.path))
+                sources = [s for s in sources if not s.obsolete()]
+                sources.append(Source(c.path, months=months))
             elif c.kind == APPEND:
-                sources.append(Source(c.path))
+                sources.append(Source(c.path, months=set(c.months or [])))
         return sources
 
     def paths(self) -> list[str]:
