@@ -201,10 +201,10 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf_small):
     report_stream.run_report_stream(spark, glob_path, t.posts, f"{root}/facts", f"{root}/ckpt", max_files_per_trigger=2,
                                     compact_every=2)
     got = report_stream.stream_facts(spark, f"{root}/facts")
-    # The final compaction holds one row per key and covers every batch.
-    compacted = report_stream._latest_compaction(spark, f"{root}/facts")
-    assert compacted is not None
-    assert spark.read.parquet(compacted.path).count() == got.count()
+    # After the final compaction the store holds one row per key.
+    store = report_stream.fact_store(spark, f"{root}/facts")
+    assert any(c.kind.startswith("compact") for c in store.commits())
+    assert store.current().count() == got.count()
     in_scope = t.traffic_reports.where(F.to_date("landed_at").isin(days[:8]))
     batch = ingest.winning_rows(report_stream.traffic_facts(in_scope, t.posts), report_stream.FACT_KEY)
     want = batch.select(*report_stream.FACT_KEY, "value")

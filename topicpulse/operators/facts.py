@@ -82,12 +82,14 @@ def net_metric(page_facts: DataFrame, base: str = "pageviews", minus: str | None
     return both.select("page_id", "date", (F.col("b") - F.coalesce(F.col("m"), F.lit(0.0))).alias("net"))
 
 
-def newest_rows(facts: DataFrame, key: tuple[str, ...] | list[str]) -> DataFrame:
-    """The complete largest-seq row of every key, all columns kept.
+def newest_rows(facts: DataFrame, key: tuple[str, ...] | list[str], order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """The complete newest row of every key, all columns kept; newest means the
+    largest ``order`` value (``seq`` by default, compared field by field).
 
     Written as an aggregate rather than a ranking window, so a key with many
     restatements is reduced map-side before the shuffle.
     """
     rest = [c for c in facts.columns if c not in key]
-    latest = facts.groupBy(*key).agg(F.max_by(F.struct(*rest), "seq").alias("_row"))
+    rank = F.col(order[0]) if len(order) == 1 else F.struct(*[F.col(c) for c in order])
+    latest = facts.groupBy(*key).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
     return latest.select(*key, "_row.*").select(*facts.columns)

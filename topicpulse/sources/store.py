@@ -70,18 +70,21 @@ def _month(c):
 
 
 class FactStore:
-    """A long-form fact table ``(seq, <key columns>, value)`` under ``root``.
+    """A long-form fact table ``(<order columns>, <key columns>, value)`` under ``root``.
 
-    ``base_path`` is read in place and never modified; appended batches and
-    compactions live under ``root``.
+    ``base_path`` (optional) is read in place and never modified; appended
+    batches and compactions live under ``root``. The newest row of a key is the
+    one with the largest ``order`` value (``seq`` by default).
     """
 
-    def __init__(self, spark: SparkSession, root: str, base_path: str, schema: T.StructType, key: tuple[str, ...]):
+    def __init__(self, spark: SparkSession, root: str, base_path: str | None, schema: T.StructType,
+                 key: tuple[str, ...], order: tuple[str, ...] = ("seq",)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base_path = base_path
         self.schema = schema
         self.key = tuple(key)
+        self.order = tuple(order)
         self._log: list[Commit] | None = None
 
     # ---- commit log -------------------------------------------------------------------------
@@ -112,7 +115,7 @@ class FactStore:
         """Folders that make up the current table, each with the months it no
         longer supplies."""
         commits = self.commits() if commits is None else commits
-        sources = [Source(self.base_path)]
+        sources = [Source(self.base_path)] if self.base_path else []
         for c in commits:
             if c.kind == COMPACT:
                 sources = [Source(c.path)]
@@ -137,19 +140,21 @@ class FactStore:
             if s.superseded:
                 df = df.where(~_month(F.col("date")).isin(sorted(s.superseded)))
             parts.append(df)
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
     def newest(self) -> DataFrame:
-        """One row per key with its largest-seq value (NULL included), without ``seq``."""
-        return newest_rows(self.current(), self.key).drop("seq")
+        """One row per key with its newest value (NULL included), without the order columns."""
+        return newest_rows(self.current(), self.key, self.order).drop(*self.order)
 
     def max_seq(self) -> int:
         """Largest stored seq, 0 for an empty table; the base is scanned once and logged."""
         commits = self.commits()
-        if not any(c.kind in (BASE, COMPACT) for c in commits):
+        if self.base_path and not any(c.kind in (BASE, COMPACT) for c in commits):
             top = self.spark.read.schema(self.schema).parquet(self.base_path).agg(F.max("seq")).first()[0]
             self._commit(BASE, self.base_path, int(top or 0), 0)
             commits = self.commits()
@@ -159,8 +164,9 @@ class FactStore:
     # ---- writes -----------------------------------------------------------------------------
 
     def _written(self, path: str) -> tuple[int, int | None, list[dt.date]]:
+        top = F.max("seq") if "seq" in self.schema.fieldNames() else F.lit(None).cast("bigint")
         stats = self.spark.read.schema(self.schema).parquet(path).agg(
-            F.count(F.lit(1)), F.max("seq"), F.array_sort(F.collect_set(_month(F.col("date"))))
+            F.count(F.lit(1)), top, F.array_sort(F.collect_set(_month(F.col("date"))))
         ).first()
         return int(stats[0]), stats[1], list(stats[2] or [])
 
@@ -196,9 +202,12 @@ class FactStore:
             kind, months = COMPACT_MONTHS, touched
             rows = before.where(_month(F.col("date")).isin(touched))
         path = f"{self.root}/compact-{uuid.uuid4().hex}"
-        newest_rows(rows, self.key).sortWithinPartitions("metric", "date").write.mode("errorifexists").parquet(path)
+        newest = newest_rows(rows, self.key, self.order)
+        newest.sortWithinPartitions("metric", "date").write.mode("errorifexists").parquet(path)
         n_kept, top, _ = self._written(path)
-        self._commit(kind, path, top if top is not None else self.max_seq(), n_kept, months)
+        if top is None and "seq" in self.schema.fieldNames():
+            top = self.max_seq()
+        self._commit(kind, path, top, n_kept, months)
         if not counts:
             return None
         return n_before, (n_kept if kind == COMPACT else self.current().count())

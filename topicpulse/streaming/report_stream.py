@@ -3,26 +3,20 @@
 The landing folder is read as a file stream with a declared schema. Each
 micro-batch turns pageview and scroll rows into page facts, keeps the winning
 landed row per fact key within the batch (latest landed_at, then file_id, then
-row_no) and writes them to a new folder, then logs that folder under the
-batch id. A batch replayed after a restart writes and logs a new folder for
-the same id, and reads take only the last folder logged per id, so the replay
-replaces the earlier attempt instead of doubling rows (nothing is deleted);
-the stream's checkpoint records which files are done, so nothing is lost
-either.
-
-The fact table is the latest compaction plus the batch folders written after
-it; reading picks the winning row per key, so late rows for old dates are
-accepted at any age. Every few batches, and when an ``availableNow`` run ends,
-the winners are compacted into one folder (one row per key) and logged with
-the last batch id they cover, which upserts the new facts into the table.
+row_no) and appends them to a fact store whose newest row per key is decided
+by that same landing order. The stream's checkpoint records which files are
+done, so nothing is lost; a batch replayed after a restart appends identical
+rows again, which the newest-wins read and the next compaction absorb, so
+nothing is doubled either.
+
+Every few batches, and when an ``availableNow`` run ends, the store is
+compacted: the first time in full, later only the months touched since, so
+the fact table holds one row per key without being rewritten each time. Late
+rows for old dates are accepted at any age.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +24,7 @@ from pyspark.sql import types as T
 from topicpulse.operators.facts import FEED_METRICS
 from topicpulse.operators.ingest import LANDING_ORDER, resolve_page_ids, winning_rows
 from topicpulse.sources import reports
+from topicpulse.sources.store import FactStore
 from topicpulse.sources.tables import TRAFFIC_REPORTS
 
 STREAM_FACTS = T.StructType([
@@ -39,15 +34,15 @@ STREAM_FACTS = T.StructType([
     T.StructField("row_no", T.IntegerType()),
 ])
 FACT_KEY = ["page_id", "metric", "date"]
-BATCH_LOG = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("path", T.StringType())])
-COMPACTIONS = T.StructType([
-    T.StructField("version", T.LongType()), T.StructField("path", T.StringType()),
-    T.StructField("upto_batch", T.LongType()),
-])
-# Compact the batch folders after this many micro-batches.
+# Compact the fact store after this many micro-batches.
 COMPACT_EVERY = 20
 
 
+def fact_store(spark: SparkSession, facts_dir: str) -> FactStore:
+    """The streamed page facts: newest per key by landing order, no base table."""
+    return FactStore(spark, facts_dir, None, STREAM_FACTS, tuple(FACT_KEY), LANDING_ORDER)
+
+
 def traffic_facts(rows: DataFrame, posts: DataFrame) -> DataFrame:
     """Page facts of landed traffic rows with their landing order columns:
     pageview rows give seven metrics, second-screen scroll rows ``scroll_events``."""
@@ -63,48 +58,6 @@ def traffic_facts(rows: DataFrame, posts: DataFrame) -> DataFrame:
     return resolve_page_ids(pv_long.unionByName(ev), posts).select(*STREAM_FACTS.fieldNames())
 
 
-def _latest_compaction(spark: SparkSession, facts_dir: str):
-    try:
-        rows = spark.read.schema(COMPACTIONS).parquet(f"{facts_dir}/_compactions").collect()
-    except AnalysisException:
-        return None
-    return max(rows, key=lambda r: r.version) if rows else None
-
-
-def _fact_rows(spark: SparkSession, facts_dir: str) -> tuple[DataFrame, int]:
-    """Rows of the latest compaction and of the batches after it, and the last batch id seen."""
-    latest = _latest_compaction(spark, facts_dir)
-    upto = latest.upto_batch if latest else -1
-    paths = [latest.path] if latest else []
-    try:
-        # One small log row per batch attempt; the last attempt of a batch id wins.
-        logged = spark.read.schema(BATCH_LOG).parquet(f"{facts_dir}/_batches").collect()
-    except AnalysisException:
-        logged = []
-    newest_attempt: dict[int, str] = {}
-    for row in logged:
-        if row.batch_id > upto:
-            newest_attempt[row.batch_id] = max(newest_attempt.get(row.batch_id, ""), row.path)
-    paths += [newest_attempt[b] for b in sorted(newest_attempt)]
-    if not paths:
-        return spark.createDataFrame([], STREAM_FACTS), upto
-    last = max(newest_attempt) if newest_attempt else upto
-    return spark.read.schema(STREAM_FACTS).parquet(*paths), last
-
-
-def compact_stream_facts(spark: SparkSession, facts_dir: str) -> None:
-    """Write the winning row per key of everything so far to one new folder and log it."""
-    rows, upto = _fact_rows(spark, facts_dir)
-    latest = _latest_compaction(spark, facts_dir)
-    if latest is not None and upto == latest.upto_batch:
-        return
-    path = f"{facts_dir}/compacted-{uuid.uuid4().hex}"
-    winning_rows(rows, FACT_KEY, LANDING_ORDER).write.mode("errorifexists").parquet(path)
-    version = (latest.version if latest else 0) + 1
-    entry = spark.createDataFrame([(version, path, upto)], COMPACTIONS)
-    entry.coalesce(1).write.mode("append").parquet(f"{facts_dir}/_compactions")
-
-
 def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       compact_every: int = COMPACT_EVERY):
@@ -119,27 +72,22 @@ def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     landed = reader.parquet(landing)
+    store = fact_store(spark, facts_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        winners = winning_rows(traffic_facts(batch, posts), FACT_KEY, LANDING_ORDER)
-        # Attempt folders sort by time of writing, so the newest attempt of an id sorts last.
-        path = f"{facts_dir}/batches/b{batch_id:012d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        winners.write.mode("errorifexists").parquet(path)
-        entry = batch.sparkSession.createDataFrame([(batch_id, path)], BATCH_LOG)
-        entry.coalesce(1).write.mode("append").parquet(f"{facts_dir}/_batches")
+        store.append(winning_rows(traffic_facts(batch, posts), FACT_KEY, LANDING_ORDER))
         if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_stream_facts(batch.sparkSession, facts_dir)
+            store.compact(counts=False)
 
     writer = landed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
-        compact_stream_facts(spark, facts_dir)
+        store.compact(counts=False)
     return query
 
 
 def stream_facts(spark: SparkSession, facts_dir: str) -> DataFrame:
     """``(page_id, metric, date, value)``: the winning landed value of every key so far."""
-    rows, _ = _fact_rows(spark, facts_dir)
-    return winning_rows(rows, FACT_KEY, LANDING_ORDER).select(*FACT_KEY, "value")
+    return fact_store(spark, facts_dir).newest().select(*FACT_KEY, "value")
