@@ -182,3 +182,31 @@ def test_top_queries_with_a_dominant_group(spark):
         best = sorted(((-v, q) for q, v in totals.items() if q.startswith(prefix)))[:7]
         want += [(grp, D(2020, 1, 1), q, -v, r + 1) for r, (v, q) in enumerate(best)]
     assert got == want
+
+
+def test_upsert_creates_missing_frame_and_drops_off_grid_points(spark):
+    panel = spark.createDataFrame([(1, D(2020, 1, 1), 5.0), (1, D(2020, 1, 2), 6.0)],
+                                  "page_id long, date date, pageviews double")
+    points = spark.createDataFrame([(1, D(2020, 1, 2), None), (1, D(2020, 1, 9), 3.0), (2, D(2020, 1, 1), 4.0)],
+                                   "page_id long, date date, value double")
+    got = sorted(tuple(r) for r in panels.upsert_series(panel, "pageviews", points).collect())
+    assert got == [(1, D(2020, 1, 1), 5.0), (1, D(2020, 1, 2), None)]
+    created = panels.upsert_series(panel, "sessions", points.where("page_id = 1 AND day(date) = 1"))
+    assert created.columns == ["page_id", "date", "pageviews", "sessions"]
+
+
+def test_prefilter_moves(spark):
+    vals = spark.createDataFrame([(1, D(2020, 1, d), v) for d, v in zip(range(1, 6), [1.0, 1.0, 50.0, 1.0, 1.0])],
+                                 "page_id long, date date, value double")
+    got = panels.prefilter_moves(panels.median_prefilter(vals)).first()
+    assert (got.n_points, got.n_moved) == (5, 1)
+
+
+def test_chart_table_is_wide_and_ordered(spark):
+    from topicpulse.sources import export
+    rows = spark.createDataFrame(
+        [("M", D(2020, 2, 1), "Feb-2020", "Ipa Two", 1.0), ("M", D(2020, 1, 1), "Jan-2020", "Ipa Two", 2.0),
+         ("M", D(2020, 1, 1), "Jan-2020", "Stout", 3.0)],
+        "master string, month date, month_label string, label string, value double")
+    got = [tuple(r) for r in export.chart_table(rows, "M").collect()]
+    assert got == [("Jan-2020", 2.0, 3.0), ("Feb-2020", 1.0, None)]

@@ -57,8 +57,11 @@ def upsert_series(panel: DataFrame, frame: str, points: DataFrame) -> DataFrame:
     """Write ``points (page_id, date, value)`` into one frame of a panel.
 
     Each point overwrites its cell, even with NULL; points for unknown series or
-    dates off the calendar are dropped. Other frames are unchanged.
+    dates off the calendar are dropped. A frame the panel lacks is created
+    (empty) first. Other frames are unchanged.
     """
+    if frame not in panel.columns:
+        panel = panel.withColumn(frame, F.lit(None).cast("double"))
     hits = points.select("page_id", "date", F.col("value").alias("_new"), F.lit(True).alias("_hit"))
     merged = panel.join(hits, ["page_id", "date"], "left")
     return merged.withColumn(frame, F.when(F.col("_hit"), F.col("_new")).otherwise(F.col(frame))).drop("_new", "_hit")
@@ -166,6 +169,16 @@ def median_prefilter(values: DataFrame, half_width: int = MEDIAN_HALF_WIDTH) ->
     return obs.select("page_id", "date", "value", F.percentile("value", 0.5).over(w).alias("smoothed"))
 
 
+def prefilter_moves(smoothed: DataFrame) -> DataFrame:
+    """``(page_id, n_points, n_moved)``: per series, the points the running median
+    moved by more than the series' mean smoothed value (input: the output of
+    ``median_prefilter``)."""
+    w = Window.partitionBy("page_id")
+    moved = F.abs(F.col("value") - F.col("smoothed")) > F.avg("smoothed").over(w)
+    return smoothed.withColumn("moved", moved).groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("n_points"), F.count_if("moved").alias("n_moved"))
+
+
 def monthly_rollup(values: DataFrame) -> DataFrame:
     """Per page and month with a row: mean and median of non-NULL values (NULL if
     none) and their sum (0 if none)."""

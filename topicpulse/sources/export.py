@@ -29,6 +29,13 @@ def chart_rows(monthly: DataFrame, measure: str = "score", capitals: tuple[str,
     )
 
 
+def chart_table(rows: DataFrame, master: str) -> DataFrame:
+    """One master's chart rows as a wide table: a row per month (in order) with
+    ``MONTH`` and one column per group label."""
+    wide = rows.where(F.col("master") == master).groupBy("month", "month_label").pivot("label").agg(F.first("value"))
+    return wide.orderBy("month").drop("month").withColumnRenamed("month_label", "MONTH")
+
+
 def _json_text(c: Column) -> Column:
     """JSON literal of a scalar column (string quoted and escaped, numbers as is)."""
     return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
