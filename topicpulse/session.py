@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    If the setting is missing on a local session (as in tests), a private
-    folder is created and registered; on a cluster a missing setting is an
-    error, because a machine-local folder is not visible to executors.
+    ``spark.checkpoint.dir`` is read first, then the SparkContext's checkpoint
+    folder. If neither is set on a local session (as in tests), a private
+    folder is created and registered with the SparkContext; on a cluster a
+    missing setting is an error, because a machine-local folder is not visible
+    to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -31,9 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-        root = tempfile.mkdtemp(prefix="topicpulse-")
-        context.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="topicpulse-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
