@@ -79,3 +79,14 @@ def test_trailing_calendar(spark):
     from topicpulse.functions.calendar import trailing_calendar
     days = [r.date for r in trailing_calendar(spark, 3, "2024-03-01").orderBy("date").collect()]
     assert days == [dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+
+
+def test_checked_calendar_equals_day_calendar(spark, sf_small):
+    from topicpulse.functions.calendar import checked_calendar, day_calendar
+    from topicpulse.sources.tables import TableSet
+    facts = TableSet(spark, sf_small).page_facts
+    assert sorted(map(tuple, checked_calendar(facts).collect())) == sorted(map(tuple, day_calendar(facts).collect()))
+    empty = facts.where("false")
+    assert checked_calendar(empty).count() == 0
+    with pytest.raises(ValueError):
+        checked_calendar(facts, max_days=10)

@@ -22,14 +22,22 @@ MAX_CALENDAR_DAYS = 200_000
 
 
 def checked_calendar(page_facts: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
-    """``day_calendar``, materialised once, after checking its length is small
-    enough to broadcast."""
-    from topicpulse.session import checkpointed
+    """``day_calendar``, built from its two bounding dates after checking its
+    length is small enough to broadcast.
 
-    days = checkpointed(day_calendar(page_facts))
-    if days.limit(max_days + 1).count() > max_days:
+    Only the first and last date come back from the cluster (one aggregate);
+    the days are then generated by ``spark.range``, so later plans need no scan
+    of the facts to rebuild the calendar.
+    """
+    first, last = page_facts.agg(F.min("date"), F.max("date")).first()
+    spark = page_facts.sparkSession
+    n_days = 0 if first is None else (last - first).days + 1
+    if n_days > max_days:
         raise ValueError(f"fact dates span more than {max_days} days")
-    return days
+    return spark.range(n_days).select(
+        F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")).alias("date"),
+        F.col("id").cast("int").alias("day_index"),
+    )
 
 
 def calendar_between(bounds: DataFrame, first: str, last: str) -> DataFrame:
