@@ -52,3 +52,17 @@ def test_even_period(spark):
     assert len(parts) == 70
     with pytest.raises(ValueError):
         seasonal.decompose(series, period=1)
+
+
+def test_backtest_scores_a_perfect_forecast(spark):
+    # A flat level plus the weekly pattern is exactly what the forecast continues.
+    start = dt.date(2021, 1, 4)
+    rows = []
+    for i in range(84):
+        d = start + dt.timedelta(days=i)
+        rows.append(("G", d, 10.0 + PATTERN[(d - dt.date(1970, 1, 1)).days % 7]))
+    series = spark.createDataFrame(rows, "grp string, date date, score double")
+    got = seasonal.backtest(series, horizon=14).first()
+    assert got.n_days == 14
+    assert got.mae_forecast == pytest.approx(0.0, abs=1e-9)
+    assert got.mae_naive > 1.0

@@ -506,3 +506,9 @@ def top_search_queries(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     which searches carry each topic's search interest."""
     inputs = _trend_inputs(spark, tables_dir)
     return search.top_queries(inputs.query_facts, inputs.groups, inputs.calendar, k)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 28) -> DataFrame:
+    """Held-out accuracy of the score forecast per group: the last ``horizon``
+    days forecast from the earlier ones, against a naive last-value forecast."""
+    return seasonal.backtest(_trend_inputs(spark, tables_dir).daily, horizon)

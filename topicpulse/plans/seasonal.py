@@ -69,3 +69,28 @@ def forecast(parts: DataFrame, horizon: int = 28, series_col: str = "grp", perio
         .join(season, [series_col, "phase"], "left")
         .select(series_col, "date", (F.col("level") + F.coalesce("seasonal", F.lit(0.0))).alias("forecast"))
     )
+
+
+def backtest(daily: DataFrame, horizon: int = 28, value_col: str = "score", series_col: str = "grp",
+             period: int = PERIOD) -> DataFrame:
+    """Held-out accuracy of ``forecast``: ``(grp, n_days, mae_forecast, mae_naive)``.
+
+    The last ``horizon`` days of the calendar are held out; the decomposition is
+    fitted on the earlier days, its forecast is compared with the held-out
+    values (NULL days skipped), and so is a naive forecast repeating each
+    series' last observed training value.
+    """
+    cutoff = daily.agg(F.date_sub(F.max("date"), horizon).alias("cutoff"))
+    marked = daily.crossJoin(F.broadcast(cutoff))
+    train = marked.where(F.col("date") <= F.col("cutoff")).drop("cutoff")
+    held = marked.where((F.col("date") > F.col("cutoff")) & F.col(value_col).isNotNull()).select(
+        series_col, "date", F.col(value_col).alias("actual"))
+    predicted = forecast(decompose(train, value_col, series_col, period), horizon, series_col, period)
+    naive = train.where(F.col(value_col).isNotNull()).groupBy(series_col).agg(
+        F.max_by(value_col, "date").alias("naive"))
+    errors = held.join(predicted, [series_col, "date"], "left").join(naive, series_col, "left")
+    return errors.groupBy(series_col).agg(
+        F.count("actual").alias("n_days"),
+        F.avg(F.abs(F.col("actual") - F.col("forecast"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("actual") - F.col("naive"))).alias("mae_naive"),
+    )
