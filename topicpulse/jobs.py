@@ -454,7 +454,7 @@ def export_chart_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend, weekly seasonal and residual parts of each group's daily score."""
-    return seasonal.decompose(_trend_inputs(spark, tables_dir).daily)
+    return seasonal.decompose(checkpointed(_trend_inputs(spark, tables_dir).daily))
 
 
 def import_taxonomy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,7 +478,7 @@ def stream_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_forecast(spark: SparkSession, tables_dir: str, horizon: int = 28) -> DataFrame:
     """Next ``horizon`` days of each group's blended score: the last weekly-trend
     level plus the weekday's seasonal term."""
-    return seasonal.forecast(seasonal.decompose(_trend_inputs(spark, tables_dir).daily), horizon)
+    return seasonal.forecast(seasonal.decompose(checkpointed(_trend_inputs(spark, tables_dir).daily)), horizon)
 
 
 def search_trend_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,4 +511,5 @@ def top_search_queries(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 28) -> DataFrame:
     """Held-out accuracy of the score forecast per group: the last ``horizon``
     days forecast from the earlier ones, against a naive last-value forecast."""
-    return seasonal.backtest(_trend_inputs(spark, tables_dir).daily, horizon)
+    # The daily scores (groups x days) are read three times; they are saved once.
+    return seasonal.backtest(checkpointed(_trend_inputs(spark, tables_dir).daily), horizon)
