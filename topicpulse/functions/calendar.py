@@ -30,12 +30,18 @@ def checked_calendar(page_facts: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -
     of the facts to rebuild the calendar.
     """
     first, last = page_facts.agg(F.min("date"), F.max("date")).first()
-    spark = page_facts.sparkSession
-    n_days = 0 if first is None else (last - first).days + 1
+    return bounded_calendar(page_facts.sparkSession, first, last, max_days)
+
+
+def bounded_calendar(spark, first, last, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
+    """Inclusive days from ``first`` to ``last`` (dates; none if either is None or
+    ``first`` is later), generated with ``spark.range`` after checking the length."""
+    n_days = 0 if first is None or last is None else max((last - first).days + 1, 0)
     if n_days > max_days:
-        raise ValueError(f"fact dates span more than {max_days} days")
+        raise ValueError(f"calendar would span more than {max_days} days")
+    start = first if n_days else None
     return spark.range(n_days).select(
-        F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")).alias("date"),
+        F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("date"),
         F.col("id").cast("int").alias("day_index"),
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicpulse.functions.calendar import calendar_between
+from topicpulse.functions.calendar import bounded_calendar
 from topicpulse.operators.facts import FEED_METRICS, PAGE_KEY, QUERY_KEY
 from topicpulse.operators.ingest import assign_seq, drop_landed_copies, landed_page_rows, landed_query_rows
 from topicpulse.session import checkpoint_root
@@ -45,8 +45,9 @@ def missing_dates(page_facts: DataFrame, query_facts: DataFrame, as_of: dt.date
         raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
     spark = page_facts.sparkSession
     as_of_col = F.to_date(F.lit(str(as_of)))
-    bounds = page_facts.agg(F.min("date").alias("first")).select("first", as_of_col.alias("last"))
-    days = calendar_between(bounds, "first", "last").select("date")
+    first = page_facts.agg(F.min("date")).first()[0]
+    # Candidate days are generated after a length check, so broadcasting them is safe.
+    days = bounded_calendar(spark, first, dt.date.fromisoformat(str(as_of))).select("date")
     wanted = F.broadcast(feed_metrics(spark)).crossJoin(F.broadcast(days))
     if mode == "PULL":
         pairs = wanted.select("feed", "date").distinct()

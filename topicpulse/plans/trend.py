@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
-from topicpulse.functions.calendar import checked_calendar, day_calendar
+from topicpulse.functions.calendar import checked_calendar
 from topicpulse.functions.joins import broadcast_if_small
 from topicpulse.operators.facts import latest_metrics, net_metric
 from topicpulse.operators.outliers import flag_outliers, replace_outliers
@@ -121,7 +121,7 @@ def monthly_page_share(page_facts: DataFrame, links: DataFrame, scheme: DataFram
     newest pageviews among all leaf groups; no netting, weights, de-spiking or search."""
     groups = scheme_groups(scheme)
     membership = group_membership(scheme, links)
-    calendar = day_calendar(page_facts)
+    calendar = checked_calendar(page_facts)
     values = latest_metrics(page_facts, "pageviews").where(F.col("value").isNotNull())
     weights = membership.select("grp", "page_id", F.lit(1.0).alias("weight"))
     totals = group_totals(groups, calendar, weights, values, "value")
