@@ -66,3 +66,13 @@ def test_backtest_scores_a_perfect_forecast(spark):
     assert got.n_days == 14
     assert got.mae_forecast == pytest.approx(0.0, abs=1e-9)
     assert got.mae_naive > 1.0
+
+
+def test_forecast_with_slope_continues_a_linear_trend(spark):
+    series = _series(spark)
+    parts = seasonal.decompose(series.select("grp", "date", "score"))
+    start = dt.date(2021, 1, 4)
+    for r in seasonal.forecast(parts, horizon=10, slope=True).collect():
+        i = (r.date - start).days
+        phase = (r.date - dt.date(1970, 1, 1)).days % 7
+        assert r.forecast == pytest.approx(10.0 + 0.25 * i + PATTERN[phase])

@@ -51,23 +51,31 @@ def decompose(daily: DataFrame, value_col: str = "score", series_col: str = "grp
     )
 
 
-def forecast(parts: DataFrame, horizon: int = 28, series_col: str = "grp", period: int = PERIOD) -> DataFrame:
+def forecast(parts: DataFrame, horizon: int = 28, series_col: str = "grp", period: int = PERIOD,
+             slope: bool = False) -> DataFrame:
     """``(grp, date, forecast)`` for ``horizon`` days after each series' last date:
-    the last defined trend value plus the weekday's seasonal term."""
-    last = parts.where(F.col("trend").isNotNull()).groupBy(series_col).agg(
-        F.max_by("trend", "date").alias("level"), F.max("date").alias("trend_end")
+    the last defined trend value plus the weekday's seasonal term. With
+    ``slope`` the trend continues at its rate of change over the last period
+    (last trend value minus the one ``period`` days earlier, per day)."""
+    trended = parts.where(F.col("trend").isNotNull())
+    by_date = Window.partitionBy(series_col).orderBy("date")
+    rate = (F.col("trend") - F.lag("trend", period).over(by_date)) / F.lit(float(period))
+    last = trended.withColumn("rate", rate).groupBy(series_col).agg(
+        F.max_by("trend", "date").alias("level"), F.max("date").alias("trend_end"),
+        F.max_by("rate", "date").alias("rate"),
     )
     end = parts.groupBy(series_col).agg(F.max("date").alias("end"))
     season = parts.select(series_col, F.pmod(F.datediff("date", F.lit("1970-01-01")), F.lit(period)).alias("phase"),
                           "seasonal").distinct()
     steps = end.join(last, series_col).select(
-        series_col, "level",
+        series_col, "level", "rate", "trend_end",
         F.explode(F.sequence(F.date_add("end", 1), F.date_add("end", horizon))).alias("date"),
     )
+    growth = F.coalesce(F.col("rate"), F.lit(0.0)) * F.datediff("date", "trend_end") if slope else F.lit(0.0)
     return (
         steps.withColumn("phase", F.pmod(F.datediff("date", F.lit("1970-01-01")), F.lit(period)))
         .join(season, [series_col, "phase"], "left")
-        .select(series_col, "date", (F.col("level") + F.coalesce("seasonal", F.lit(0.0))).alias("forecast"))
+        .select(series_col, "date", (F.col("level") + growth + F.coalesce("seasonal", F.lit(0.0))).alias("forecast"))
     )
 
 
