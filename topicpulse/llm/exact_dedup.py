@@ -22,14 +22,15 @@ _ROW_BITS = 32768
 REPORT_COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
 
 
-def _slots(text: Column, bits: int) -> list[Column]:
-    """Two slots, from 1, that a text hits in a filter of ``bits`` bits."""
-    return [F.pmod(F.xxhash64(single_spaced(text), F.lit(salt)), F.lit(bits)) + 1 for salt in (1, 2)]
+def _slots(text_hash: Column, bits: int) -> list[Column]:
+    """Two slots, from 1, that a text of this hash hits in a filter of ``bits`` bits."""
+    return [F.pmod(F.xxhash64(text_hash, F.lit(salt)), F.lit(bits)) + 1 for salt in (1, 2)]
 
 
 def repeated_slots(docs: DataFrame, text: str, bits: int) -> DataFrame:
     """The filter: rows ``(bucket, marks)`` whose set bits are the slots hit at least twice."""
-    hit = docs.select(F.explode(F.array(*_slots(F.col(text), bits))).alias("slot"))
+    hashes = docs.select(F.xxhash64(single_spaced(F.col(text))).alias("hash"))
+    hit = hashes.select(F.explode(F.array(*_slots(F.col("hash"), bits))).alias("slot"))
     twice = hit.groupBy("slot").count().where("count > 1")
     return (twice.groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("marks")))
@@ -39,7 +40,9 @@ def _with_filter(docs: DataFrame, text: str, bits_per_row: int, max_filter_bytes
     """Add ``text_sha256`` and ``__maybe``: whether the text may occur more than once."""
     bits = min(max_filter_bytes * 8, max(_ROW_BITS, docs.count() * bits_per_row))
     marks = repeated_slots(docs, text, bits)
-    out = docs.withColumns({f"__slot{i}": slot for i, slot in enumerate(_slots(F.col(text), bits))})
+    out = docs.withColumn("__spaced", single_spaced(F.col(text)))
+    out = out.withColumns({"__hash": F.xxhash64("__spaced"), "text_sha256": F.sha2("__spaced", 256)}).drop("__spaced")
+    out = out.withColumns({f"__slot{i}": slot for i, slot in enumerate(_slots(F.col("__hash"), bits))})
     maybe = F.lit(True)
     for i in (0, 1):
         # At most ``max_filter_bytes`` of marks, whatever the number of documents.
@@ -48,8 +51,8 @@ def _with_filter(docs: DataFrame, text: str, bits_per_row: int, max_filter_bytes
         byte = f"conv(hex(substring(__marks{i}, bitmap_bit_position(__slot{i}) div 8 + 1, 1)), 16, 10)"
         bit = F.expr(f"getbit(cast({byte} as int), cast(bitmap_bit_position(__slot{i}) % 8 as int)) = 1")
         maybe = maybe & F.coalesce(bit, F.lit(False))
-    return (out.withColumns({"__maybe": maybe, "text_sha256": F.sha2(single_spaced(F.col(text)), 256)})
-            .drop(*(f"__{name}{i}" for name in ("slot", "bucket", "marks") for i in (0, 1))))
+    return (out.withColumn("__maybe", maybe)
+            .drop("__hash", *(f"__{name}{i}" for name in ("slot", "bucket", "marks") for i in (0, 1))))
 
 
 def report_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bits_per_row: int = 16,

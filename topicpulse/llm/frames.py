@@ -31,7 +31,7 @@ def word_count(text: Column) -> Column:
     """Number of words, that is, of runs free of ASCII white space; 0 for NULL."""
     words = F.btrim(single_spaced(text), F.lit(" "))
     spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" "), F.lit("")))
-    return F.when(words == "", F.lit(0)).otherwise(spaces + 1).cast("long")
+    return spaces.cast("long") + (words != "").cast("long")
 
 
 def salts_for(rows: int, share: int = 16) -> int:

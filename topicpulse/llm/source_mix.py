@@ -18,7 +18,7 @@ from topicpulse.llm.frames import bucket_starts, numbered, salts_for, saved, wor
 #: Parts of one copy. Running sums are whole numbers of parts, so they are exact.
 _PARTS = 100_000_000
 #: Random offsets of which each source takes the one that brings it nearest to its target.
-_OFFSETS = 32
+_OFFSETS = 16
 MIX_COLUMNS = ("size", "source_size", "target", "copies", "taken")
 
 
