@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicpulse.llm import exact_dedup, packing, simhash, source_mix, token_counts
+from topicpulse.llm import exact_dedup, packing, quality, simhash, source_mix, token_counts
 from topicpulse.sources.tables import table_path
 
 
@@ -20,6 +20,17 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of the documents that people marked as good and not toxic."""
+    return spark.read.parquet(table_path(tables_dir, "labels")).where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The perplexity of every document, and whether it reads like trusted text of its language."""
+    docs = read_documents(spark, tables_dir)
+    return quality.classify(docs, read_trusted(spark, tables_dir)).select("doc_id", "lang", "perplexity", "kept")
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to."""
     return exact_dedup.report_exact_copies(read_documents(spark, tables_dir)).select(

@@ -113,3 +113,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ids = saved(named.join(smallest, "component").select(F.col("fingerprint").alias("of"), "component_id"), "components")
     return rows.join(ids, rows.fingerprint == ids.of).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
+    """The rows of ``docs`` without those that link to a smaller id: one document of each group stays, unchanged."""
+    groups = near_duplicates(docs, doc_id, text, shingle)
+    others = saved(groups.where("doc_id != component_id").select(F.col("doc_id").alias("__other")), "near-duplicates")
+    return docs.join(others, F.col(doc_id) == F.col("__other"), "left_anti")
