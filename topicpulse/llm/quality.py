@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.llm.frames import saved
@@ -91,7 +91,21 @@ def _discounts(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
 
 
-def fit_model(trusted: DataFrame, text: str = "text", max_ngrams: int = 2_000_000) -> dict[str, list[np.ndarray]]:
+def _most_frequent(counted: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows with the largest counts, ``most`` at most: all above the count that would exceed it."""
+    falling = Window.orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows_with = counted.groupBy(column).agg(F.count("*").alias("rows")).withColumn("up_to", F.sum("rows").over(falling))
+    least = rows_with.where(F.col("up_to") <= most).agg(F.min(column)).first()[0]
+    return counted.where(F.lit(False) if least is None else F.col(column) >= least)
+
+
+def _arrays(rows: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded table as two arrays, sorted by key."""
+    table = rows.select(key, value).toArrow().sort_by(key)
+    return table[key].to_numpy(), table[value].to_numpy()
+
+
+def fit_model(trusted: DataFrame, text: str = "text", max_ngrams: int = 1_000_000) -> dict[str, list[np.ndarray]]:
     """The model as sorted arrays by order: ``ngrams`` with their ``logs``, ``contexts`` with what they ``leave`` to shorter ones.
 
     It is counted on all of ``trusted``. At most ``max_ngrams`` n-grams of each order
@@ -115,14 +129,12 @@ def fit_model(trusted: DataFrame, text: str = "text", max_ngrams: int = 2_000_00
             suffix = F.col("ngram").bitwiseAND((1 << 8 * (order - 1)) - 1)
             below = joined.join(lower.select(F.col("ngram").alias("suffix"), F.col("p").alias("below")), suffix == F.col("suffix"))
         lower = saved(below.select("ngram", "n", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * F.col("below")).alias("p")), "probabilities")
-        kept = lower.orderBy(F.desc("n"), "ngram").limit(max_ngrams).select("ngram", F.log("p").cast("float").alias("log")).toPandas().sort_values("ngram")
-        model["ngrams"].append(kept["ngram"].to_numpy(np.int64))
-        model["logs"].append(kept["log"].to_numpy(np.float32))
+        kept = _most_frequent(lower, "n", max_ngrams).withColumn("log", F.log("p").cast("float"))
         # Contexts are n-grams of the order below, so they are as many at most; the most frequent ones stay.
-        left = (contexts.orderBy(F.desc("total"), "context").limit(max_ngrams)
-                .select("context", F.log("left").cast("float").alias("left")).toPandas().sort_values("context"))
-        model["contexts"].append(left["context"].to_numpy(np.int64))
-        model["leave"].append(left["left"].to_numpy(np.float32))
+        left = _most_frequent(saved(contexts, "contexts"), "total", max_ngrams).withColumn("leave", F.log("left").cast("float"))
+        for names, arrays in ((("ngrams", "logs"), _arrays(kept, "ngram", "log")), (("contexts", "leave"), _arrays(left, "context", "leave"))):
+            for name, array in zip(names, arrays, strict=True):
+                model[name].append(array)
     return model
 
 
@@ -174,7 +186,7 @@ def perplexity(docs: DataFrame, models: list[dict[str, list[np.ndarray]]], text:
 
 
 def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-             quantiles: tuple[float, float] = (0.005, 0.995), max_ngrams: int = 2_000_000) -> DataFrame:
+             quantiles: tuple[float, float] = (0.005, 0.995), max_ngrams: int = 1_000_000) -> DataFrame:
     """Every row of ``docs`` with its ``perplexity`` and whether it is ``kept``.
 
     ``labels`` has a row ``doc_id`` for each trusted document. Columns of ``docs``
