@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from topicpulse.llm import exact_dedup, packing, quality, simhash, source_mix, token_counts
+from topicpulse.llm import exact_dedup, packing, quality, repeats, simhash, source_mix, token_counts
 from topicpulse.sources.tables import table_path
 
 
@@ -56,3 +57,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return simhash.near_duplicates(read_documents(spark, tables_dir))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages that occurred earlier are removed."""
+    return repeats.remove_repeats(read_documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
