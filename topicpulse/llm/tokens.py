@@ -2,14 +2,20 @@
 
 Both classes cut a text where the tokenizer is sure to cut it too, so the
 result of a chunk can be looked up. Chunks come back very often; only new ones
-reach the tokenizer, in batches. The caches live in the Python worker and are
-emptied when full, so memory is bounded.
+reach the tokenizer, in batches. A chunk of letters and a final comma or full stop
+is two chunks to the tokenizer, so its letters are looked up on their own. The
+caches belong to the Python worker and serve all its tasks. A full cache forgets
+the chunks it met last, as the frequent ones come first, so memory is bounded.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import sys
+from hashlib import sha256
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,21 +36,43 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def worker_cache(owner: str) -> dict:
+    """A dictionary that outlives the task. Code sent with a job is new in every task, so it hangs on a module."""
+    caches = sys.modules.setdefault("topicpulse_worker_caches", ModuleType("topicpulse_worker_caches"))
+    return vars(caches).setdefault(owner, {})
+
+
+def make_room(known: dict, entries: int) -> None:
+    if len(known) > entries:
+        first = dict(islice(known.items(), entries // 2))
+        known.clear()
+        known.update(first)
+
+
+def _without_stop(chunk: bytes) -> bytes | None:
+    """The letters before a final comma or full stop, if the chunk has nothing else."""
+    return chunk[:-1] if chunk[-1:] in (b",", b".") and chunk[:-1].decode().isalpha() else None
+
+
 class WordIds:
-    """Token ids of texts under a tokenizer that drops white space, as little-endian 32-bit integers."""
+    """Token ids of texts under a tokenizer that drops white space and case, as little-endian 32-bit integers."""
 
     def __init__(self, definition: str, entries: int = CACHE_ENTRIES):
         self.tokenizer, self.entries = load_tokenizer(definition), entries
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = worker_cache("ids " + sha256(definition.encode()).hexdigest())
+
+    def _learn(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found, strict=True))
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > self.entries:
-                self.known, new = {}, list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
+        words = text.lower().split()
+        if set(words).difference(self.known):
+            make_room(self.known, self.entries)
+            new = set(words).difference(self.known)
+            bodies = {w: body for w in new if (body := _without_stop(w))}
+            self._learn(list((new - bodies.keys() | set(bodies.values()) | {b",", b"."}) - self.known.keys()))
+            self.known.update((w, self.known[body] + self.known[w[-1:]]) for w, body in bodies.items())
         return b"".join(map(self.known.__getitem__, words))
 
 
@@ -58,8 +86,10 @@ class ChunkCounts:
     """
 
     def __init__(self, definition: str, frequent: dict[bytes, int], entries: int = CACHE_ENTRIES):
-        self.tokenizer, self.frequent, self.entries = load_tokenizer(definition), frequent, entries
-        self.known = dict(frequent)
+        self.tokenizer, self.entries = load_tokenizer(definition), entries + len(frequent)
+        self.known: dict[bytes, int] = worker_cache("counts " + sha256(definition.encode()).hexdigest())
+        if not self.known:
+            self.known.update(frequent)
         special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile(b"|".join(map(re.escape, special))) if special else None
 
@@ -73,10 +103,12 @@ class ChunkCounts:
         if not self.is_regular(text):
             return self.lengths([text.decode()])[0]
         first, *chunks = text.split(b" ")
-        new = list(set(chunks).difference(self.known))
-        if new:
-            if len(self.known) > self.entries + len(self.frequent):
-                self.known = dict(self.frequent)
-                new = list(set(chunks).difference(self.known))
-            self.known.update(zip(new, self.lengths([" " + c.decode() for c in new]), strict=True))
+        if set(chunks).difference(self.known):
+            make_room(self.known, self.entries)
+            new = set(chunks).difference(self.known)
+            bodies = {c: body for c in new if (body := _without_stop(c))}
+            missing = list((new - bodies.keys() | set(bodies.values())) - self.known.keys())
+            self.known.update(zip(missing, self.lengths([" " + c.decode() for c in missing]), strict=True))
+            stops = dict(zip((b",", b"."), self.lengths([",", "."]), strict=True)) if bodies else {}
+            self.known.update((c, self.known[body] + stops[c[-1:]]) for c, body in bodies.items())
         return sum(map(self.known.__getitem__, chunks)) + (self.lengths([first.decode()])[0] if first else 0)
