@@ -11,7 +11,9 @@ grams, so:
   with a bit table, before any text moves;
 * of equal runs, all but the earliest are repeats as a whole;
 * only where one gram occurs in different runs, at the ends of a shared passage,
-  are the windows of the earliest such runs compared one by one.
+  are the windows of the earliest such runs compared one by one. Their texts are
+  read in a further pass and meet by gram; the windows of a gram with very many
+  different runs are spread by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ _SPREAD = WINDOW - GRAM + 1
 _BITS = 20
 _BLOCK = (1 << _BITS) - 2 * WINDOW
 _ROW_BITS = 32768
+#: Different runs of one gram that are compared in one place.
+_TOGETHER = 20_000
+#: Spreads the places of a document over the bit table.
+_STRIDE = 1_000_003
 _RANDOM = np.random.default_rng(9)
 _BYTES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -122,8 +128,12 @@ def repeated_grams(docs: DataFrame, text: str, max_filter_bytes: int) -> np.ndar
                 yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int64)), pa.array(np.minimum(n, 2).astype(np.int32))], ["slot", "n"])
 
     counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "slot long, n int").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1")
-    # At most ``max_filter_bytes`` in all.
-    marks = (counted.withColumn("slot", F.col("slot") + 1).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
+    return _bit_table(counted, slots)
+
+
+def _bit_table(rows: DataFrame, slots: int) -> np.ndarray:
+    """The ``slot`` values of ``rows`` as set bits; ``slots / 8`` bytes, however many rows."""
+    marks = (rows.withColumn("slot", F.col("slot") + 1).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("marks")).toArrow())
     table = np.zeros((slots // _ROW_BITS + 1, _ROW_BITS // 8), np.uint8)
     for bucket, row in zip(marks["bucket"].to_pylist(), marks["marks"], strict=True):
@@ -131,60 +141,104 @@ def repeated_grams(docs: DataFrame, text: str, max_filter_bytes: int) -> np.ndar
     return table.reshape(-1)
 
 
-def _runs(docs: DataFrame, doc_id: str, text: str, max_filter_bytes: int) -> DataFrame:
-    """Runs that may be repeated, with their text: ``(gram, run, doc_id, start, windows, text)``."""
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_grams(docs, text, max_filter_bytes))
-    names = ["gram", "run", "doc_id", "start", "windows", "text"]
+def _marked(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _runs(docs: DataFrame, doc_id: str, text: str, slots: int, repeated: np.ndarray, places: np.ndarray | None = None) -> DataFrame:
+    """Runs whose gram is marked in ``repeated``: ``(gram, run, doc_id, start, windows)``.
+
+    With ``places``, only runs at marked places, and with their ``text``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((repeated, places))
+    names = ["gram", "run", "doc_id", "start", "windows"] + ["text"] * (places is not None)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = shared.value
+        repeated, places = shared.value
         for batch in batches:
-            for data, valid, rows, places in _blocks(batch.column(1)):
+            ids = batch.column(2).to_numpy()
+            for data, valid, rows, at in _blocks(batch.column(1)):
                 first, number, gram, run = find_runs(data, valid)
-                slot = gram % np.uint64(max_filter_bytes * 8)
-                kept = np.flatnonzero(marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
-                first, number = first[kept], number[kept]
-                whole = data.tobytes()
-                texts = [whole[s:e] for s, e in zip(first.tolist(), (first + number + WINDOW - 1).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(gram[kept].view(np.int64)), pa.array(run[kept].view(np.int64)), batch.column(0).take(pa.array(rows[first])),
-                    pa.array(places[first]), pa.array(number.astype(np.int32)), pa.array(texts, pa.binary())], names)
+                kept = _marked(repeated, (gram % np.uint64(slots)).astype(np.int64))
+                if places is not None:
+                    kept &= _marked(places, (ids[rows[first]] % slots + at[first] * _STRIDE) % slots)
+                first, number, gram, run = (x[kept] for x in (first, number, gram, run))
+                columns = [pa.array(gram.view(np.int64)), pa.array(run.view(np.int64)), batch.column(0).take(pa.array(rows[first])),
+                           pa.array(at[first]), pa.array(number.astype(np.int32))]
+                if places is not None:
+                    whole, end = data.tobytes(), first + number + WINDOW - 1
+                    columns.append(pa.array([whole[s:e] for s, e in zip(first.tolist(), end.tolist(), strict=True)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).mapInArrow(
-        find, f"gram long, run long, doc_id {kind}, start long, windows int, text binary")
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"), F.xxhash64(doc_id).alias("hash")).mapInArrow(
+        find, f"gram long, run long, doc_id {kind}, start long, windows int" + ", text binary" * (places is not None))
+
+
+def _window_hashes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every window of some runs: its hash, the row of its run, and its number there."""
+    number = part["windows"].to_numpy()
+    data = np.frombuffer(b"".join(part["text"].to_pylist()), np.uint8)
+    begin = np.cumsum(number + WINDOW - 1) - number - WINDOW + 1
+    nth = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+    start = np.repeat(begin, number) + nth
+    return Hashes(data).of(start, start + WINDOW), np.repeat(np.arange(len(part)), number), nth
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash and place of every window of the given runs."""
     for batch in batches:
         for at in range(0, len(batch), 4096):
             part = batch.slice(at, 4096)
-            number = part.column(2).to_numpy()
-            data = np.frombuffer(b"".join(part.column(3).to_pylist()), np.uint8)
-            begin = np.cumsum(number + WINDOW - 1) - number - WINDOW + 1
-            nth = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
-            start = np.repeat(begin, number) + nth
+            window, row, nth = _window_hashes(part)
+            yield pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), part["doc_id"].take(pa.array(row)),
+                                              pa.array(part["start"].to_numpy()[row] + nth)], ["window", "doc_id", "start"])
+
+
+def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows that came before under the same gram, from runs sorted by gram and place."""
+    gram, seen = None, np.zeros(0, np.uint64)
+    for batch in batches:
+        for at in range(0, len(batch), 4096):
+            part = batch.slice(at, 4096)
+            window, row, nth = _window_hashes(part)
+            grams = part["gram"].to_numpy()
+            # A window's gram is part of it, so windows of different grams never mix.
+            before = np.isin(window, seen) if gram == grams[0] else np.zeros(len(window), bool)
+            again = np.ones(len(window), bool)
+            again[np.unique(window, return_index=True)[1]] = False
+            last = window[grams[row] == grams[-1]]
+            seen = np.union1d(seen, last) if gram == grams[-1] else np.unique(last)
+            gram = grams[-1]
+            found = np.flatnonzero(before | again)
+            # Neighbouring windows go on as one row.
+            new = np.flatnonzero(np.concatenate([[True], (np.diff(row[found]) != 0) | (np.diff(nth[found]) != 1)])) if len(found) else found
+            first = found[new]
             yield pa.RecordBatch.from_arrays([
-                pa.array(Hashes(data).of(start, start + WINDOW).view(np.int64)), part.column(0).take(pa.array(np.repeat(np.arange(len(part)), number))),
-                pa.array(np.repeat(part.column(1).to_numpy(), number) + nth)], ["window", "doc_id", "start"])
+                part["doc_id"].take(pa.array(row[first])), pa.array(part["start"].to_numpy()[row[first]] + nth[first]),
+                pa.array(np.diff(np.append(new, len(found))).astype(np.int32))], ["doc_id", "start", "windows"])
 
 
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_filter_bytes: int = 32 << 20) -> DataFrame:
     """Places where windows start that occurred earlier: ``(doc_id, start, windows)``, in runs of neighbours."""
-    runs = saved(_runs(docs, doc_id, text, max_filter_bytes), "runs")
+    slots = max_filter_bytes * 8
+    repeated = repeated_grams(docs, text, max_filter_bytes)
+    runs = saved(_runs(docs, doc_id, text, slots, repeated), "runs")
+    kind = runs.schema["doc_id"].dataType.simpleString()
     place = F.struct("doc_id", "start")
     firsts = saved(runs.groupBy("gram", "run").agg(F.min(place).alias("first")), "first-runs")
-    same = runs.select("gram", "run", "doc_id", "start", "windows").join(firsts, ["gram", "run"])
-    copies = same.where(place != F.col("first")).select("doc_id", "start", "windows")
-    varied = firsts.groupBy("gram").count().where("count > 1").select("gram")
-    ends = firsts.join(varied, "gram", "left_semi").select("gram", "run", F.col("first.doc_id").alias("doc_id"), F.col("first.start").alias("start"))
-    kind = runs.schema["doc_id"].dataType.simpleString()
-    windows = saved(runs.join(ends, ["gram", "run", "doc_id", "start"], "left_semi").select("doc_id", "start", "windows", "text")
-                    .mapInArrow(_windows, f"window long, doc_id {kind}, start long"), "windows")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(earliest, "window").where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
-    return copies.unionByName(later)
+    copies = runs.join(firsts, ["gram", "run"]).where(place != F.col("first")).select("doc_id", "start", "windows")
+    variants = firsts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    ends = saved(firsts.join(variants, "gram").select("gram", "run", "first.*", "n"), "varied-runs")
+    slot = F.pmod(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) + F.col("start") * _STRIDE, F.lit(slots))
+    texts = _runs(docs, doc_id, text, slots, repeated, _bit_table(ends.select(slot.alias("slot")).distinct(), slots))
+    texts = saved(texts.join(ends, ["gram", "run", "doc_id", "start"]), "varied-texts")
+    together = (texts.where(f"n <= {_TOGETHER}").drop("n", "run").repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+                .mapInArrow(_later_windows, f"doc_id {kind}, start long, windows int"))
+    spread = texts.where(f"n > {_TOGETHER}").mapInArrow(_all_windows, f"window long, doc_id {kind}, start long")
+    earliest = spread.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = spread.join(earliest, "window").where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
+    return copies.unionByName(together).unionByName(later)
 
 
 @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
