@@ -117,9 +117,15 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield block()
 
 
+def _table_size(wanted: int, max_filter_bytes: int) -> int:
+    """Slots of a bit table: about as many as wanted, in whole rows, and within the bound."""
+    return min(wanted // _ROW_BITS + 1, max(1, max_filter_bytes * 8 // _ROW_BITS)) * _ROW_BITS
+
+
 def repeated_grams(docs: DataFrame, text: str, max_filter_bytes: int) -> np.ndarray:
-    """A bit table of the slots that the grams of more than one run fall into."""
-    slots = max_filter_bytes * 8
+    """A bit table of the slots that the grams of more than one run fall into: some four slots for each run."""
+    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    slots = _table_size(size // 8, max_filter_bytes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +141,7 @@ def _bit_table(rows: DataFrame, slots: int) -> np.ndarray:
     """The ``slot`` values of ``rows`` as set bits; ``slots / 8`` bytes, however many rows."""
     marks = (rows.withColumn("slot", F.col("slot") + 1).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket"))
              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("marks")).toArrow())
-    table = np.zeros((slots // _ROW_BITS + 1, _ROW_BITS // 8), np.uint8)
+    table = np.zeros((slots // _ROW_BITS, _ROW_BITS // 8), np.uint8)
     for bucket, row in zip(marks["bucket"].to_pylist(), marks["marks"], strict=True):
         table[bucket - 1] = np.frombuffer(row.as_py(), np.uint8)
     return table.reshape(-1)
@@ -145,7 +151,7 @@ def _marked(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _runs(docs: DataFrame, doc_id: str, text: str, slots: int, repeated: np.ndarray, places: np.ndarray | None = None) -> DataFrame:
+def _runs(docs: DataFrame, doc_id: str, text: str, repeated: np.ndarray, places: np.ndarray | None = None) -> DataFrame:
     """Runs whose gram is marked in ``repeated``: ``(gram, run, doc_id, start, windows)``.
 
     With ``places``, only runs at marked places, and with their ``text``.
@@ -159,8 +165,9 @@ def _runs(docs: DataFrame, doc_id: str, text: str, slots: int, repeated: np.ndar
             ids = batch.column(2).to_numpy()
             for data, valid, rows, at in _blocks(batch.column(1)):
                 first, number, gram, run = find_runs(data, valid)
-                kept = _marked(repeated, (gram % np.uint64(slots)).astype(np.int64))
+                kept = _marked(repeated, (gram % np.uint64(8 * len(repeated))).astype(np.int64))
                 if places is not None:
+                    slots = 8 * len(places)
                     kept &= _marked(places, (ids[rows[first]] % slots + at[first] * _STRIDE) % slots)
                 first, number, gram, run = (x[kept] for x in (first, number, gram, run))
                 columns = [pa.array(gram.view(np.int64)), pa.array(run.view(np.int64)), batch.column(0).take(pa.array(rows[first])),
@@ -221,17 +228,17 @@ def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_filter_bytes: int = 32 << 20) -> DataFrame:
     """Places where windows start that occurred earlier: ``(doc_id, start, windows)``, in runs of neighbours."""
-    slots = max_filter_bytes * 8
     repeated = repeated_grams(docs, text, max_filter_bytes)
-    runs = saved(_runs(docs, doc_id, text, slots, repeated), "runs")
+    runs = saved(_runs(docs, doc_id, text, repeated), "runs")
     kind = runs.schema["doc_id"].dataType.simpleString()
     place = F.struct("doc_id", "start")
     firsts = saved(runs.groupBy("gram", "run").agg(F.min(place).alias("first")), "first-runs")
     copies = runs.join(firsts, ["gram", "run"]).where(place != F.col("first")).select("doc_id", "start", "windows")
     variants = firsts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     ends = saved(firsts.join(variants, "gram").select("gram", "run", "first.*", "n"), "varied-runs")
+    slots = _table_size(16 * ends.count(), max_filter_bytes)
     slot = F.pmod(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) + F.col("start") * _STRIDE, F.lit(slots))
-    texts = _runs(docs, doc_id, text, slots, repeated, _bit_table(ends.select(slot.alias("slot")).distinct(), slots))
+    texts = _runs(docs, doc_id, text, repeated, _bit_table(ends.select(slot.alias("slot")).distinct(), slots))
     texts = saved(texts.join(ends, ["gram", "run", "doc_id", "start"]), "varied-texts")
     together = (texts.where(f"n <= {_TOGETHER}").drop("n", "run").repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
                 .mapInArrow(_later_windows, f"doc_id {kind}, start long, windows int"))
