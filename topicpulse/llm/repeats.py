@@ -235,14 +235,15 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     firsts = saved(runs.groupBy("gram", "run").agg(F.min(place).alias("first")), "first-runs")
     copies = runs.join(firsts, ["gram", "run"]).where(place != F.col("first")).select("doc_id", "start", "windows")
     variants = firsts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    ends = saved(firsts.join(variants, "gram").select("gram", "run", "first.*", "n"), "varied-runs")
+    ends = saved(firsts.join(variants, "gram", "left_semi").select("first.*"), "varied-runs")
     slots = _table_size(16 * ends.count(), max_filter_bytes)
     slot = F.pmod(F.pmod(F.xxhash64("doc_id"), F.lit(slots)) + F.col("start") * _STRIDE, F.lit(slots))
-    texts = _runs(docs, doc_id, text, repeated, _bit_table(ends.select(slot.alias("slot")).distinct(), slots))
-    texts = saved(texts.join(ends, ["gram", "run", "doc_id", "start"]), "varied-texts")
-    together = (texts.where(f"n <= {_TOGETHER}").drop("n", "run").repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
+    # A few other runs come along, as the table is not exact; they are real places too and do no harm.
+    texts = saved(_runs(docs, doc_id, text, repeated, _bit_table(ends.select(slot.alias("slot")).distinct(), slots)).drop("run"), "varied-texts")
+    crowded = saved(variants.where(f"n > {_TOGETHER}").select("gram"), "crowded-grams")
+    together = (texts.join(crowded, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram", "doc_id", "start")
                 .mapInArrow(_later_windows, f"doc_id {kind}, start long, windows int"))
-    spread = texts.where(f"n > {_TOGETHER}").mapInArrow(_all_windows, f"window long, doc_id {kind}, start long")
+    spread = texts.join(crowded, "gram", "left_semi").mapInArrow(_all_windows, f"window long, doc_id {kind}, start long")
     earliest = spread.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = spread.join(earliest, "window").where(place != F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
     return copies.unionByName(together).unionByName(later)
