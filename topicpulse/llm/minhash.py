@@ -12,10 +12,9 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from topicpulse.llm.frames import saved
+from pyspark.sql import types as T
 
 FUNCTIONS, SHINGLE = 128, 5
 #: Shingles that all hash functions take at once.
@@ -45,18 +44,18 @@ def signature(text: bytes) -> bytes:
     return (least >> np.uint32(16)).astype("<u2").tobytes()
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _signatures(texts: pd.Series) -> pd.Series:
     return texts.map(signature)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     one, other = (np.frombuffer(b"".join(side), "<u2").reshape(-1, FUNCTIONS) for side in (left, right))
     return pd.Series((one == other).mean(axis=1))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     def of(one: bytes, other: bytes) -> float:
         a, b = (np.unique(shingle_hashes(text)) for text in (one, other))

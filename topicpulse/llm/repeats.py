@@ -25,6 +25,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicpulse.llm.frames import saved
 
@@ -249,7 +250,10 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return copies.unionByName(together).unionByName(later)
 
 
-@F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+_LEFT = T.StructType([T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans")] + [T.StructField("kept", T.BinaryType())])
+
+
+@F.pandas_udf(_LEFT)
 def _cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
     rows = []
     for text, found in zip(texts, repeats, strict=True):
