@@ -81,12 +81,19 @@ def test_trailing_calendar(spark):
     assert days == [dt.date(2024, 2, 27), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
 
 
-def test_checked_calendar_equals_day_calendar(spark, sf_small):
-    from topicpulse.functions.calendar import checked_calendar, day_calendar
+def test_fact_calendar_equals_day_calendar(spark, sf_small):
+    from topicpulse.functions.calendar import fact_calendar, day_calendar
     from topicpulse.sources.tables import TableSet
     facts = TableSet(spark, sf_small).page_facts
-    assert sorted(map(tuple, checked_calendar(facts).collect())) == sorted(map(tuple, day_calendar(facts).collect()))
+    assert sorted(map(tuple, fact_calendar(facts).collect())) == sorted(map(tuple, day_calendar(facts).collect()))
     empty = facts.where("false")
-    assert checked_calendar(empty).count() == 0
-    with pytest.raises(ValueError):
-        checked_calendar(facts, max_days=10)
+    assert fact_calendar(empty).count() == 0
+
+
+def test_calendar_with_a_stray_far_date(spark):
+    import datetime as dt
+    from topicpulse.functions.calendar import fact_calendar
+    facts = spark.createDataFrame([(dt.date(1, 1, 1),), (dt.date(2023, 12, 31),)], "date date")
+    assert fact_calendar(facts).count() == 738_885
+    clipped = fact_calendar(facts, dt.date(2023, 12, 30), dt.date(2024, 5, 1)).orderBy("date").collect()
+    assert [(r.date.day, r.day_index) for r in clipped] == [(30, 0), (31, 1)]

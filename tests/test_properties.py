@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from topicpulse import jobs
 from topicpulse.plans import trend
 from topicpulse.session import scale_settings
-from topicpulse.sources.scheme import checked_scheme
+from topicpulse.sources.scheme import saved_scheme
 from topicpulse.sources.tables import TableSet
 
 
 @pytest.fixture(scope="module")
 def inputs(spark, sf_mid):
     t = TableSet(spark, sf_mid)
-    return trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, checked_scheme(t.topic_scheme))
+    return trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, saved_scheme(t.topic_scheme))
 
 
 @pytest.mark.parametrize("job", ["inverse_weights", "cosine_weights"])
@@ -48,7 +48,7 @@ def test_attribution_conserves_matched_value(spark, sf_mid, inputs):
 
 def test_result_does_not_depend_on_partitioning(spark, sf_mid):
     t = TableSet(spark, sf_mid)
-    scheme = checked_scheme(t.topic_scheme)
+    scheme = saved_scheme(t.topic_scheme)
     base = trend.trend_index(trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, scheme))
     shuffled = trend.trend_index(trend.TrendInputs(
         t.page_facts.repartition(13, "date"), t.query_facts.repartition(5), t.post_term_links.repartition(7), scheme))
@@ -61,8 +61,8 @@ def test_result_does_not_depend_on_partitioning(spark, sf_mid):
             assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9)
 
 
-def test_flagship_plan_is_jvm_only_with_pushdown(spark, sf_mid):
-    df = jobs.trend_index(spark, sf_mid)
+def test_flagship_plan_is_jvm_only_with_pushdown(inputs):
+    df = trend.trend_index(inputs)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for python_op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_op not in plan

@@ -132,3 +132,20 @@ def test_exclusion_needs_tracked_term(inputs):
     strict = taxonomy.group_membership(inputs.scheme, inputs.links, exclude_untracked=True)
     merlot = sorted(r.page_id for r in strict.where(F.col("grp") == "MERLOT").collect())
     assert merlot == [101, 102, 104]
+
+
+def test_saved_trend_table_and_date_range(spark, sf_small, tmp_path):
+    import datetime as dt
+    from topicpulse.config import TrendSettings
+    from topicpulse.sources.scheme import saved_scheme
+    from topicpulse.sources.snapshots import SnapshotStore
+    from topicpulse.sources.tables import TableSet
+    t = TableSet(spark, sf_small)
+    settings = TrendSettings(start=dt.date(2022, 1, 1), end=dt.date(2022, 3, 31))
+    inputs = trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, saved_scheme(t.topic_scheme), settings)
+    store = SnapshotStore(spark, str(tmp_path))
+    returned = trend.save_trend_index(inputs, store)
+    saved, meta = store.load("trend_monthly", returned.schema)
+    assert sorted(map(str, returned.collect())) == sorted(map(str, saved.collect()))
+    assert {r.month.month for r in returned.collect()} == {1, 2, 3} and meta["start"] == "2022-01-01"
+    assert inputs.calendar.count() == 90

@@ -277,3 +277,27 @@ def test_compacted_batches_are_no_longer_read(spark, sf_small):
     assert len(store.sources()) == 2
     got = {r.date.day: r.value for r in store.newest().where("page_id = 7 AND date >= '2022-05-01'").collect()}
     assert got == {1: 0.0, 2: 1.0, 3: 2.0}
+
+
+def test_first_load_into_empty_tables_and_pull_of_one_week(spark, sf_small, tmp_path):
+    import datetime as dt
+    t = TableSet(spark, sf_small)
+    for name in ("page_facts", "query_facts"):
+        getattr(t, name).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
+    pages = sync.page_store(spark, str(tmp_path / "store"), str(tmp_path / "page_facts.parquet"))
+    queries = sync.query_store(spark, str(tmp_path / "store"), str(tmp_path / "query_facts.parquet"))
+    end = dt.date(2023, 12, 10)
+    added = sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, end, "PULL", start=6)
+    assert added["pages_added"] > 0
+    days = pages.current().agg(F.min("date"), F.max("date")).first()
+    assert dt.date(2023, 12, 4) <= days[0] and days[1] <= end
+
+
+def test_sync_filters_days_before_removing_copies(spark, sf_small):
+    import datetime as dt
+    pairs = spark.createDataFrame([("pv", dt.date(2023, 12, 4))], "feed string, date date")
+    traffic = TableSet(spark, sf_small).traffic_reports
+    plan = sync.drop_landed_copies(sync.rows_of_days(traffic, pairs))._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(report_date,2023-12-04)" in plan
+    rows = sync.rows_of_days(traffic, pairs)
+    assert rows.count() == traffic.where("feed = 'pv' and report_date = '2023-12-04'").count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 WEIGHTINGS = ("inv", "cos", "none")
@@ -20,6 +21,8 @@ class TrendSettings:
     cutoff, sigcut, hardcut: outlier thresholds (share of the group's day,
                       deviations above the page mean, absolute floor)
     monthly:          'median', 'mean' or 'sum' of daily values per month
+    start, end:       first and last day to score (default: all days with facts);
+                      outliers are judged by the days in this range alone
     """
 
     metric: str = "pageviews"
@@ -31,6 +34,8 @@ class TrendSettings:
     sigcut: float = 10.0
     hardcut: float = 5000.0
     monthly: str = "median"
+    start: dt.date | None = None
+    end: dt.date | None = None
 
     def __post_init__(self):
         if self.weighting not in WEIGHTINGS:

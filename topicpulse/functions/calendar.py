@@ -1,11 +1,13 @@
 """Day and month calendars derived from the fact tables.
 
-A calendar has one row per day between two dates, so its size is bounded by the
-date range and not by the data volume; joins against it may broadcast it.
+A calendar has one row per day between two dates, and dates reach from year 1 to
+9999, so it never has more than 3.7 million rows; joins may always broadcast it.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,29 +19,24 @@ def day_calendar(page_facts: DataFrame) -> DataFrame:
     return calendar_between(bounds, "first", "last")
 
 
-# A calendar longer than this is rejected: calendars are broadcast into joins.
-MAX_CALENDAR_DAYS = 200_000
-
-
-def checked_calendar(page_facts: DataFrame, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
-    """``day_calendar``, built from its two bounding dates after checking its
-    length is small enough to broadcast.
+def fact_calendar(page_facts: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """``day_calendar``, built from its two bounding dates and clipped to ``start`` and ``end``.
 
     Only the first and last date come back from the cluster (one aggregate);
     the days are then generated by ``spark.range``, so later plans need no scan
     of the facts to rebuild the calendar.
     """
     first, last = page_facts.agg(F.min("date"), F.max("date")).first()
-    return bounded_calendar(page_facts.sparkSession, first, last, max_days)
+    if first is not None:
+        first, last = max(first, start or first), min(last, end or last)
+    return days_between(page_facts.sparkSession, first, last)
 
 
-def bounded_calendar(spark, first, last, max_days: int = MAX_CALENDAR_DAYS) -> DataFrame:
-    """Inclusive days from ``first`` to ``last`` (dates; none if either is None or
-    ``first`` is later), generated with ``spark.range`` after checking the length."""
+def days_between(spark, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Inclusive days from ``first`` to ``last`` (none if either is None or
+    ``first`` is later), generated with ``spark.range``."""
     n_days = 0 if first is None or last is None else max((last - first).days + 1, 0)
-    if n_days > max_days:
-        raise ValueError(f"calendar would span more than {max_days} days")
-    start = first if n_days else None
+    start = first.isoformat() if n_days else None
     return spark.range(n_days).select(
         F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("date"),
         F.col("id").cast("int").alias("day_index"),

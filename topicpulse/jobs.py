@@ -1,7 +1,8 @@
 """One function per named query: ``job(spark, tables_dir) -> DataFrame``.
 
 Each job reads the input tables of ``tables_dir`` with declared schemas and
-returns a lazy DataFrame; nothing is collected. Jobs that write (fact stores,
+returns a DataFrame. Intermediates that are used several times are computed and
+saved while the plan is built, so calling a job starts work. Jobs that write (fact stores,
 snapshots, exports, stream progress) work in a fresh folder under the
 session's ``spark.checkpoint.dir``.
 """
@@ -17,19 +18,19 @@ from topicpulse.operators import facts, ingest, outliers, panels, scoring, searc
 from topicpulse.plans import seasonal, sync, trend
 from topicpulse.session import checkpointed, new_workspace
 from topicpulse.sources import cms, export, reports, snapshots
-from topicpulse.sources.scheme import checked_scheme, load_scheme as parse_scheme
+from topicpulse.sources.scheme import saved_scheme, load_scheme as parse_scheme
 from topicpulse.sources.tables import TableSet
 from topicpulse.streaming import report_stream
 
 
 def _trend_inputs(spark: SparkSession, tables_dir: str, settings: TrendSettings = TrendSettings()) -> trend.TrendInputs:
     t = TableSet(spark, tables_dir)
-    return trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, checked_scheme(t.topic_scheme), settings)
+    return trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, saved_scheme(t.topic_scheme), settings)
 
 
 def _scheme_and_links(spark: SparkSession, tables_dir: str):
     t = TableSet(spark, tables_dir)
-    return checked_scheme(t.topic_scheme), t.post_term_links
+    return saved_scheme(t.topic_scheme), t.post_term_links
 
 
 # ---- facts and calendars -------------------------------------------------------------
@@ -79,7 +80,7 @@ def tracked_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def master_term_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per master, its groups' included terms and every group including them."""
-    return taxonomy.master_term_groups(checked_scheme(TableSet(spark, tables_dir).topic_scheme))
+    return taxonomy.master_term_groups(saved_scheme(TableSet(spark, tables_dir).topic_scheme))
 
 
 def group_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def scheme_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def self_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each group as its own only member."""
-    return taxonomy.self_membership(checked_scheme(TableSet(spark, tables_dir).topic_scheme))
+    return taxonomy.self_membership(saved_scheme(TableSet(spark, tables_dir).topic_scheme))
 
 
 def page_term_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +202,7 @@ def share_of_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_queries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search queries matched to groups by the words of the group name."""
     t = TableSet(spark, tables_dir)
-    groups = taxonomy.scheme_groups(checked_scheme(t.topic_scheme))
+    groups = taxonomy.scheme_groups(saved_scheme(t.topic_scheme))
     return search.match_queries(t.query_facts.select("query"), groups)
 
 
@@ -216,8 +217,9 @@ def blend_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly share-of-interest score and subscore per topic group."""
-    return trend.trend_index(_trend_inputs(spark, tables_dir))
+    """Monthly share-of-interest score and subscore per topic group, saved as a named table."""
+    store = snapshots.SnapshotStore(spark, new_workspace(spark, "trend_index"))
+    return trend.save_trend_index(_trend_inputs(spark, tables_dir), store)
 
 
 def trend_index_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +230,7 @@ def trend_index_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_page_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minimal trend: monthly median share of raw daily pageviews."""
     t = TableSet(spark, tables_dir)
-    return trend.monthly_page_share(t.page_facts, t.post_term_links, checked_scheme(t.topic_scheme))
+    return trend.monthly_page_share(t.page_facts, t.post_term_links, saved_scheme(t.topic_scheme))
 
 
 # ---- landed reports ---------------------------------------------------------------------
@@ -333,15 +335,15 @@ def dedup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tracked_panel(spark: SparkSession, tables_dir: str, frames=panels.DEFAULT_FRAMES) -> DataFrame:
     t = TableSet(spark, tables_dir)
-    scheme = checked_scheme(t.topic_scheme)
+    scheme = saved_scheme(t.topic_scheme)
     series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
-    return panels.densify_panel(series, cal.checked_calendar(t.page_facts), t.page_facts, frames)
+    return panels.densify_panel(series, cal.fact_calendar(t.page_facts), t.page_facts, frames)
 
 
 def _tracked_pageviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest pageviews ``(page_id, date, value)`` of pages in some group."""
     t = TableSet(spark, tables_dir)
-    scheme = checked_scheme(t.topic_scheme)
+    scheme = saved_scheme(t.topic_scheme)
     pages = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
     return facts.latest_metrics(t.page_facts, "pageviews", pages)
 
@@ -355,7 +357,7 @@ def slice_panel(spark: SparkSession, tables_dir: str, group: str = "SOURDOUGH",
                 start: str | None = "2022-01-01", end: str | None = "2022-12-31") -> DataFrame:
     """Pageviews of one group's members within an inclusive date range."""
     t = TableSet(spark, tables_dir)
-    scheme = checked_scheme(t.topic_scheme)
+    scheme = saved_scheme(t.topic_scheme)
     members = taxonomy.group_membership(scheme, t.post_term_links).where(F.col("grp") == group)
     panel = _tracked_panel(spark, tables_dir)
     return panels.slice_panel(panel, ["pageviews"], members, start, end)
@@ -399,9 +401,9 @@ def snapshot_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tracked_series(spark: SparkSession, tables_dir: str):
     t = TableSet(spark, tables_dir)
-    scheme = checked_scheme(t.topic_scheme)
+    scheme = saved_scheme(t.topic_scheme)
     series = taxonomy.tracked_pages(taxonomy.group_membership(scheme, t.post_term_links))
-    return series, cal.checked_calendar(t.page_facts), t.page_facts
+    return series, cal.fact_calendar(t.page_facts), t.page_facts
 
 
 def panel_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +440,7 @@ def monthly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sum_pages(spark: SparkSession, tables_dir: str, group: str = "BAKING") -> DataFrame:
     """Unweighted daily pageviews of one group's member pages."""
     t = TableSet(spark, tables_dir)
-    scheme = checked_scheme(t.topic_scheme)
+    scheme = saved_scheme(t.topic_scheme)
     pages = taxonomy.group_membership(scheme, t.post_term_links).where(F.col("grp") == group).select("page_id").distinct()
     values = facts.latest_metrics(t.page_facts, "pageviews", pages)
     return panels.sum_pages(values, pages, cal.day_calendar(t.page_facts))

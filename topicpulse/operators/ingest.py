@@ -48,25 +48,19 @@ def landed_page_rows(traffic: DataFrame, search: DataFrame, posts: DataFrame) ->
     """``(feed, file_id, row_no, landed_at, page_id, metric, date, value)`` of all
     landed page-level values of resolved pages: seven pageview metrics, scroll
     events and the four page-level search metrics."""
-    pv = reports.load_pageviews(traffic, keep_landing=True)
-    pv_long = pv.select(
-        F.lit("pv").alias("feed"), "file_id", "row_no", "landed_at", "date", "slug",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS["pv"]])).alias("m"),
+    def metrics_of(rows: DataFrame, feed: str, slug: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS[feed]])
+        return rows.select(F.lit(feed).alias("feed"), "file_id", "row_no", "landed_at", "date", F.col(slug).alias("slug"), values.alias("m"))
+
+    search_pages = reports.load_search_reports(search, keep_landing=True).where(F.col("feed") == "sp")
+    landed = (
+        metrics_of(reports.load_pageviews(traffic, keep_landing=True), "pv", "slug")
+        .unionByName(metrics_of(reports.load_scroll_events(traffic, keep_landing=True), "ev", "slug"))
+        .unionByName(metrics_of(search_pages, "sp", "key_slug"))
     )
-    ev = reports.load_scroll_events(traffic, keep_landing=True).select(
-        F.lit("ev").alias("feed"), "file_id", "row_no", "landed_at", "date", "slug",
-        F.struct(F.lit("scroll_events").alias("metric"), F.col("scroll_events").alias("value")).alias("m"),
-    )
-    sp = reports.load_search_reports(search, keep_landing=True).where(F.col("feed") == "sp")
-    sp_long = sp.select(
-        F.lit("sp").alias("feed"), "file_id", "row_no", "landed_at", "date", F.col("key_slug").alias("slug"),
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS["sp"]])).alias("m"),
-    )
-    long = pv_long.unionByName(ev).unionByName(sp_long).select(
-        "feed", "file_id", "row_no", "landed_at", "date", "slug", "m.metric", "m.value"
-    )
-    return resolve_page_ids(long, posts).select(
-        "feed", "file_id", "row_no", "landed_at", "page_id", "metric", "date", "value"
+    # Pages are looked up once per landed row, before it becomes a row per metric.
+    return resolve_page_ids(landed, posts).withColumn("m", F.explode("m")).select(
+        "feed", "file_id", "row_no", "landed_at", "page_id", "m.metric", "date", "m.value"
     )
 
 

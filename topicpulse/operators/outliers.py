@@ -63,7 +63,7 @@ def flag_outliers(
     flagged = (
         cand_groups.join(day_totals, ["grp", "date"])
         .where(F.col("v") > F.lit(cutoff) * F.col("day_total"))
-        .join(F.broadcast(groups.select("grp", "ordinal")), "grp")
+        .join(groups.select("grp", "ordinal"), "grp")
     )
     pick = F.max_by(F.struct((F.lit(cutoff) * F.col("day_total")).alias("substitute"), F.col("grp")), "ordinal")
     return flagged.groupBy("page_id", "date", "v").agg(pick.alias("p")).select(

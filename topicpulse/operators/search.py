@@ -29,7 +29,7 @@ def match_queries(queries: DataFrame, groups: DataFrame) -> DataFrame:
         .select("grp", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token"))
     )
     return (
-        q_tokens.join(F.broadcast(g_tokens), "token")
+        q_tokens.join(g_tokens, "token")
         .groupBy("query", "grp", "n_tokens")
         .agg(F.count("token").alias("hits"))
         .where(F.col("hits") == F.col("n_tokens"))

@@ -63,11 +63,11 @@ def pinned_groups(scheme: DataFrame) -> DataFrame:
     top-level group includes (so every top-level group with terms is pinned)."""
     inc = _includes(scheme)
     top_terms = inc.where(F.col("master") == TOP_LEVEL).select("term_id").distinct()
-    pinned = inc.join(F.broadcast(top_terms), "term_id", "left_semi").select("grp").distinct()
+    pinned = inc.join(top_terms, "term_id", "left_semi").select("grp").distinct()
     return (
         scheme.select("grp")
         .distinct()
-        .join(F.broadcast(pinned.withColumn("pinned", F.lit(True))), "grp", "left")
+        .join(pinned.withColumn("pinned", F.lit(True)), "grp", "left")
         .select("grp", F.coalesce("pinned", F.lit(False)).alias("pinned"))
     )
 
@@ -89,7 +89,7 @@ def master_term_groups(scheme: DataFrame) -> DataFrame:
 def tracked_edges(scheme: DataFrame, links: DataFrame) -> DataFrame:
     """Distinct ``(term_id, page_id)`` edges whose term some group includes."""
     edges = links.select(F.col("term_taxonomy_id").alias("term_id"), F.col("object_id").alias("page_id"))
-    return edges.join(F.broadcast(tracked_terms(scheme)), "term_id", "left_semi").distinct()
+    return edges.join(tracked_terms(scheme), "term_id", "left_semi").distinct()
 
 
 def group_membership(scheme: DataFrame, links: DataFrame, exclude_untracked: bool = False) -> DataFrame:
@@ -103,15 +103,15 @@ def group_membership(scheme: DataFrame, links: DataFrame, exclude_untracked: boo
     independent.
     """
     edges = tracked_edges(scheme, links)
-    inc_pages = edges.join(F.broadcast(_includes(scheme).select("term_id", "grp")), "term_id").select("grp", "page_id")
+    inc_pages = edges.join(_includes(scheme).select("term_id", "grp"), "term_id").select("grp", "page_id")
     if exclude_untracked:
         all_edges = links.select(F.col("term_taxonomy_id").alias("term_id"), F.col("object_id").alias("page_id"))
-        exc_pages = all_edges.join(F.broadcast(_excludes(scheme)), "term_id").select("grp", "page_id")
+        exc_pages = all_edges.join(_excludes(scheme), "term_id").select("grp", "page_id")
     else:
-        exc_pages = edges.join(F.broadcast(_excludes(scheme)), "term_id").select("grp", "page_id")
+        exc_pages = edges.join(_excludes(scheme), "term_id").select("grp", "page_id")
     members = inc_pages.distinct().join(exc_pages, ["grp", "page_id"], "left_anti")
     info = scheme_groups(scheme).join(pinned_groups(scheme), "grp").select("grp", "master", "leaf", "pinned")
-    return members.join(F.broadcast(info), "grp").select("grp", "page_id", "master", "leaf", "pinned")
+    return members.join(info, "grp").select("grp", "page_id", "master", "leaf", "pinned")
 
 
 def tracked_pages(membership: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def scheme_summary(scheme: DataFrame, membership: DataFrame, page_labels: DataFr
     siblings = groups.groupBy("master").agg(F.count("grp").alias("n_groups"))
     out = (
         groups.join(sizes, "grp", "left")
-        .join(F.broadcast(siblings), "master")
+        .join(siblings, "master")
         .select("grp", "master", "ordinal", F.coalesce("n_pages", F.lit(0)).cast("bigint").alias("n_pages"),
                 F.col("n_groups").cast("bigint"))
     )
@@ -187,7 +187,7 @@ def label_pages_terms(posts: DataFrame, links: DataFrame, term_taxonomy: DataFra
 def pages_for_terms(links: DataFrame, wanted_terms: DataFrame) -> DataFrame:
     """Distinct ``(term_id, page_id)`` for the term-taxonomy ids in ``wanted_terms.term_id``."""
     edges = links.select(F.col("term_taxonomy_id").alias("term_id"), F.col("object_id").alias("page_id"))
-    return edges.join(F.broadcast(wanted_terms.select("term_id").distinct()), "term_id", "left_semi").distinct()
+    return edges.join(wanted_terms.select("term_id").distinct(), "term_id", "left_semi").distinct()
 
 
 def terms_named(term_taxonomy: DataFrame, term_names: DataFrame, name: str, taxonomy: str | None = None) -> DataFrame:

@@ -62,7 +62,7 @@ def cosine_affinity(scheme: DataFrame, links: DataFrame, membership: DataFrame)
     page_dot = (
         membership.select("grp", "page_id")
         .join(edges, "page_id")
-        .join(F.broadcast(groups), ["grp", "term_id"])
+        .join(groups, ["grp", "term_id"])
         .groupBy("grp", "page_id")
         .agg(F.sum("c").alias("c_sum"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicpulse.functions.calendar import bounded_calendar
+from topicpulse.functions.calendar import days_between
 from topicpulse.operators.facts import FEED_METRICS, PAGE_KEY, QUERY_KEY
 from topicpulse.operators.ingest import assign_seq, drop_landed_copies, landed_page_rows, landed_query_rows
 from topicpulse.session import checkpoint_root
@@ -33,10 +33,13 @@ def feed_metrics(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "feed string, table string, metric string")
 
 
-def missing_dates(page_facts: DataFrame, query_facts: DataFrame, as_of: dt.date | str, mode: str = "SYNC") -> DataFrame:
+def missing_dates(page_facts: DataFrame, query_facts: DataFrame, as_of: dt.date | str, mode: str = "SYNC",
+                  start: dt.date | int | None = None) -> DataFrame:
     """``(feed, date)`` pairs a sync must load.
 
-    Candidate days run from the earliest page-fact date to ``as_of``. In SYNC
+    Candidate days run from ``start`` to ``as_of``. ``start`` is a date or a number
+    of days before ``as_of``; by default it is the earliest page-fact date, so a
+    first load into empty tables has to name one. In SYNC
     mode a pair is missing if some metric of the feed has no row on that day
     (one row of any page or query, NULL value included, makes it present), and
     gaps at or beyond the feed's retention age are skipped. PULL loads every day.
@@ -45,9 +48,12 @@ def missing_dates(page_facts: DataFrame, query_facts: DataFrame, as_of: dt.date
         raise ValueError(f"unknown mode {mode!r}; use one of {MODES}")
     spark = page_facts.sparkSession
     as_of_col = F.to_date(F.lit(str(as_of)))
-    first = page_facts.agg(F.min("date")).first()[0]
-    # Candidate days are generated after a length check, so broadcasting them is safe.
-    days = bounded_calendar(spark, first, dt.date.fromisoformat(str(as_of))).select("date")
+    last = dt.date.fromisoformat(str(as_of))
+    if start is None:
+        first = page_facts.agg(F.min("date")).first()[0]
+    else:
+        first = last - dt.timedelta(days=start) if isinstance(start, int) else start
+    days = days_between(spark, first, last).select("date")
     wanted = F.broadcast(feed_metrics(spark)).crossJoin(F.broadcast(days))
     if mode == "PULL":
         pairs = wanted.select("feed", "date").distinct()
@@ -85,8 +91,21 @@ def append_query_rows(store: FactStore, rows: DataFrame) -> int:
     return store.append(versioned.select("seq", "query", "metric", "date", "value"))
 
 
+def rows_of_days(landed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Landed rows of the given (feed, date) pairs.
+
+    The first and last date also go into a plain filter, which reaches the
+    Parquet scan, so a sync of a few days reads and shuffles only those.
+    """
+    first, last = pairs.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return landed.where(F.lit(False))
+    near = landed.where(F.col("report_date").between(F.lit(first.isoformat()).cast("date"), F.lit(last.isoformat()).cast("date")))
+    return near.join(F.broadcast(pairs.withColumnRenamed("date", "report_date")), ["feed", "report_date"], "left_semi")
+
+
 def sync_facts(pages: FactStore, queries: FactStore, traffic: DataFrame, search: DataFrame, posts: DataFrame,
-               as_of: dt.date | str, mode: str = "SYNC") -> dict[str, int]:
+               as_of: dt.date | str, mode: str = "SYNC", start: dt.date | int | None = None) -> dict[str, int]:
     """Fill the missing (feed, date) pairs from landed rows, append and compact both stores.
 
     Landed rows for days already present are ignored; exact copies of landed
@@ -97,12 +116,10 @@ def sync_facts(pages: FactStore, queries: FactStore, traffic: DataFrame, search:
     checkpoint_root(pages.spark)
     # The gap list is bounded by days x feeds; checkpointing it fixes the pairs
     # both appends load and cuts the lineage before the stores change.
-    missing = missing_dates(pages.current(), queries.current(), as_of, mode).checkpoint()
-    wanted = F.broadcast(missing)
-    traffic_once = drop_landed_copies(traffic)
-    search_once = drop_landed_copies(search)
-    page_rows = landed_page_rows(traffic_once, search_once, posts).join(wanted, ["feed", "date"], "left_semi")
-    query_rows = landed_query_rows(search_once).join(wanted, ["feed", "date"], "left_semi")
+    missing = missing_dates(pages.current(), queries.current(), as_of, mode, start).checkpoint()
+    traffic_once, search_once = (drop_landed_copies(rows_of_days(rows, missing)) for rows in (traffic, search))
+    page_rows = landed_page_rows(traffic_once, search_once, posts)
+    query_rows = landed_query_rows(search_once)
     added_pages = append_page_rows(pages, page_rows)
     added_queries = append_query_rows(queries, query_rows)
     pages.compact(counts=False)

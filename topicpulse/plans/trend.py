@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
-from topicpulse.functions.calendar import checked_calendar
+from topicpulse.functions.calendar import fact_calendar
 from topicpulse.functions.joins import broadcast_if_small
 from topicpulse.operators.facts import latest_metrics, net_metric
 from topicpulse.operators.outliers import flag_outliers, replace_outliers
@@ -31,7 +31,8 @@ from topicpulse.operators.scoring import blend_scores, group_totals, monthly, wi
 from topicpulse.operators.search import search_attribution
 from topicpulse.operators.taxonomy import group_membership, scheme_groups, tracked_pages
 from topicpulse.operators.weights import cosine_affinity, cosine_weights, inverse_weights
-from topicpulse.session import checkpointed
+from topicpulse.session import checkpointed, stored
+from topicpulse.sources.snapshots import SnapshotStore
 
 
 @dataclass
@@ -53,11 +54,11 @@ class TrendInputs:
 
     @cached_property
     def membership(self) -> DataFrame:
-        return checkpointed(group_membership(self.scheme, self.links))
+        return stored(group_membership(self.scheme, self.links), "membership")
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return checked_calendar(self.page_facts)
+        return fact_calendar(self.page_facts, self.settings.start, self.settings.end)
 
     @cached_property
     def member_values(self) -> DataFrame:
@@ -67,8 +68,13 @@ class TrendInputs:
         # One shuffle by page: the newest-wins grouping on (page, date) is
         # already satisfied by it, and the saved values stay page-partitioned,
         # so per-page statistics and joins on the page do not shuffle them again.
+        in_range = F.lit(True)
+        if self.settings.start:
+            in_range &= F.col("date") >= F.lit(self.settings.start)
+        if self.settings.end:
+            in_range &= F.col("date") <= F.lit(self.settings.end)
         rows = (
-            self.page_facts.where(F.col("metric").isin(metrics))
+            self.page_facts.where(F.col("metric").isin(metrics) & in_range)
             .repartition("page_id")
             .join(broadcast_if_small(tracked_pages(self.membership)), "page_id", "left_semi")
         )
@@ -116,12 +122,20 @@ def trend_index(inputs: TrendInputs) -> DataFrame:
     )
 
 
+def save_trend_index(inputs: TrendInputs, store: SnapshotStore, name: str = "trend_monthly") -> DataFrame:
+    """Save the monthly trend table under ``name`` and return the saved rows."""
+    table = trend_index(inputs)
+    settings = {k: str(v) for k, v in vars(inputs.settings).items()}
+    store.save(name, table, settings)
+    return store.load(name, table.schema)[0]
+
+
 def monthly_page_share(page_facts: DataFrame, links: DataFrame, scheme: DataFrame) -> DataFrame:
     """``(grp, month, share)``: monthly median of each group's daily share of raw
     newest pageviews among all leaf groups; no netting, weights, de-spiking or search."""
     groups = scheme_groups(scheme)
     membership = group_membership(scheme, links)
-    calendar = checked_calendar(page_facts)
+    calendar = fact_calendar(page_facts)
     values = latest_metrics(page_facts, "pageviews").where(F.col("value").isNotNull())
     weights = membership.select("grp", "page_id", F.lit(1.0).alias("weight"))
     totals = group_totals(groups, calendar, weights, values, "value")

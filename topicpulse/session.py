@@ -50,6 +50,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Like ``checkpointed`` this cuts the lineage, and the planner also learns the
+    size of the rows, so it broadcasts them into joins exactly when they are small.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh folder path for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/topicpulse/{job}-{uuid.uuid4().hex[:12]}"

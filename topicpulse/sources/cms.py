@@ -30,14 +30,19 @@ CMS_TABLES = {
 }
 
 
-def read_cms_jdbc(spark: SparkSession, url: str, properties: dict, name: str, num_partitions: int = 8) -> DataFrame:
+def read_cms_jdbc(spark: SparkSession, url: str, properties: dict, name: str, num_partitions: int = 8,
+                  table: str | None = None) -> DataFrame:
     """Read one CMS table over JDBC as parallel range scans on its numeric key,
-    cast to the declared schema."""
-    table, key, schema = CMS_TABLES[name]
-    whole = spark.read.option("pushDownAggregate", "true").jdbc(url, table, properties=properties)
+    cast to the declared schema. ``table`` replaces the usual table name, which
+    differs between sites and plugins."""
+    usual, key, schema = CMS_TABLES[name]
+    table = table or usual
+    whole = spark.read.jdbc(url, table, properties=properties)
     cols = {c.lower(): c for c in whole.columns}
-    # The key's bounds, computed by the database when it supports the pushdown.
-    lo, hi = whole.agg(F.min(cols[key]), F.max(cols[key])).first()
+    quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(cols[key])
+    # The database finds the bounds, so the key column does not pass through one connection.
+    bounds = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) key_bounds"
+    lo, hi = spark.read.jdbc(url, bounds, properties=properties).first()
     if lo is None:
         df = whole
     else:

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.text import parse_integer, strip_space
-from topicpulse.session import checkpointed
+from topicpulse.session import stored
 
 # Master value that marks a top-level group.
 TOP_LEVEL = "MASTER"
 # Master value of every group when the header names no master column.
 NO_MASTER = "NONE"
-# A topic scheme larger than this is rejected: its parsed rows are broadcast.
-MAX_SCHEME_ROWS = 1_000_000
 
 
 def load_scheme(scheme_lines: DataFrame) -> DataFrame:
@@ -62,13 +60,9 @@ def load_scheme(scheme_lines: DataFrame) -> DataFrame:
     return ordered.select("grp", "master", "ordinal", F.explode_outer("terms").alias("signed_term"))
 
 
-def checked_scheme(scheme_lines: DataFrame, max_rows: int = MAX_SCHEME_ROWS) -> DataFrame:
-    """``load_scheme``, materialised once, after checking that it is small enough
-    to broadcast; every operator then reads the saved rows."""
-    scheme = checkpointed(load_scheme(scheme_lines))
-    if scheme.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"topic scheme has more than {max_rows} group-term rows")
-    return scheme
+def saved_scheme(scheme_lines: DataFrame) -> DataFrame:
+    """``load_scheme``, materialised once; every operator then reads the saved rows."""
+    return stored(load_scheme(scheme_lines), "scheme")
 
 
 def scheme_lines_from_csv(spark: SparkSession, path: str) -> DataFrame:

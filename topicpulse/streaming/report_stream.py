@@ -46,16 +46,13 @@ def fact_store(spark: SparkSession, facts_dir: str) -> FactStore:
 def traffic_facts(rows: DataFrame, posts: DataFrame) -> DataFrame:
     """Page facts of landed traffic rows with their landing order columns:
     pageview rows give seven metrics, second-screen scroll rows ``scroll_events``."""
-    pv = reports.load_pageviews(rows, keep_landing=True)
-    pv_long = pv.select(
-        "file_id", "row_no", "landed_at", "date", "slug",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS["pv"]])).alias("m"),
-    ).select("file_id", "row_no", "landed_at", "date", "slug", "m.metric", "m.value")
-    ev = reports.load_scroll_events(rows, keep_landing=True).select(
-        "file_id", "row_no", "landed_at", "date", "slug", F.lit("scroll_events").alias("metric"),
-        F.col("scroll_events").alias("value"),
-    )
-    return resolve_page_ids(pv_long.unionByName(ev), posts).select(*STREAM_FACTS.fieldNames())
+    def metrics_of(loaded: DataFrame, feed: str) -> DataFrame:
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS[feed]])
+        return loaded.select("file_id", "row_no", "landed_at", "date", "slug", values.alias("m"))
+
+    landed = metrics_of(reports.load_pageviews(rows, keep_landing=True), "pv").unionByName(
+        metrics_of(reports.load_scroll_events(rows, keep_landing=True), "ev"))
+    return resolve_page_ids(landed, posts).withColumn("m", F.explode("m")).select("*", "m.*").select(*STREAM_FACTS.fieldNames())
 
 
 def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts_dir: str, checkpoint: str,
