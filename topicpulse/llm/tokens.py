@@ -71,7 +71,7 @@ class WordIds:
             make_room(self.known, self.entries)
             new = set(words).difference(self.known)
             bodies = {w: body for w in new if (body := _without_stop(w))}
-            self._learn(list((new - bodies.keys() | set(bodies.values()) | {b",", b"."}) - self.known.keys()))
+            self._learn(list((new - bodies.keys() | set(bodies.values()) | {b",", b"."}).difference(self.known)))
             self.known.update((w, self.known[body] + self.known[w[-1:]]) for w, body in bodies.items())
         return b"".join(map(self.known.__getitem__, words))
 
@@ -107,7 +107,7 @@ class ChunkCounts:
             make_room(self.known, self.entries)
             new = set(chunks).difference(self.known)
             bodies = {c: body for c in new if (body := _without_stop(c))}
-            missing = list((new - bodies.keys() | set(bodies.values())) - self.known.keys())
+            missing = list((new - bodies.keys() | set(bodies.values())).difference(self.known))
             self.known.update(zip(missing, self.lengths([" " + c.decode() for c in missing]), strict=True))
             stops = dict(zip((b",", b"."), self.lengths([",", "."]), strict=True)) if bodies else {}
             self.known.update((c, self.known[body] + stops[c[-1:]]) for c, body in bodies.items())
