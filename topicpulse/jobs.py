@@ -9,13 +9,15 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
 from topicpulse.functions import calendar as cal
-from topicpulse.operators import facts, ingest, outliers, panels, scoring, search, taxonomy, weights
-from topicpulse.plans import seasonal, sync, trend
+from topicpulse.operators import facts, ingest, landing, outliers, panels, review, scoring, search, taxonomy, weights
+from topicpulse.plans import history, seasonal, sync, trend
 from topicpulse.session import checkpointed, new_workspace
 from topicpulse.sources import cms, export, reports, snapshots
 from topicpulse.sources.scheme import saved_scheme, load_scheme as parse_scheme
@@ -515,3 +517,82 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, horizon: int = 28) -
     days forecast from the earlier ones, against a naive last-value forecast."""
     # The daily scores (groups x days) are read three times; they are saved once.
     return seasonal.backtest(checkpointed(_trend_inputs(spark, tables_dir).daily), horizon)
+
+
+# ---- publishing, reloading and reviewing -----------------------------------------------------
+
+def trends_from_reports(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2016, 1, 1)) -> DataFrame:
+    """First load of a new site: fill empty fact tables from the landed reports and score the landed months."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "trends_from_reports")
+    pages, queries = sync.page_store(spark, root, None), sync.query_store(spark, root, None)
+    sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "SYNC", start)
+    inputs = trend.TrendInputs(pages.current(), queries.current(), t.post_term_links, saved_scheme(t.topic_scheme))
+    return trend.save_trend_index(inputs, snapshots.SnapshotStore(spark, f"{root}/trends"))
+
+
+def publish_period_trends(
+        spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2022, 1, 1), end: dt.date = dt.date(2023, 11, 13),
+        groups: tuple[str, ...] = ("SOURDOUGH", "BANANA BREAD", "COLD BREW", "ESPRESSO"),
+        export_from: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Score one period, save its daily and monthly tables, and export ``groups`` from ``export_from`` on for charts."""
+    root = new_workspace(spark, "publish_period_trends")
+    inputs = _trend_inputs(spark, tables_dir, TrendSettings(start=start, end=end))
+    months = history.publish_trends(inputs, snapshots.SnapshotStore(spark, f"{root}/trends"))
+    chosen = F.col("grp").isin(*groups) & F.col("month").between(F.lit(export_from), F.lit(end))
+    export.write_chart_json(export.chart_rows(months.where(chosen)), f"{root}/charts")
+    return months.withColumn("exported", chosen)
+
+
+def update_trend_history(spark: SparkSession, tables_dir: str, added: str = "DRINKS") -> DataFrame:
+    """A saved trend history up to mid-2023, updated by the scores of 2023 after the topics under ``added`` came in."""
+    t = TableSet(spark, tables_dir)
+    store = snapshots.SnapshotStore(spark, new_workspace(spark, "update_trend_history"))
+    scheme = saved_scheme(t.topic_scheme)
+
+    def scores(topics: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+        return trend.trend_index(trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, topics, TrendSettings(start=start, end=end)))
+
+    before = scheme.where((F.col("grp") != added) & (F.col("master") != added))
+    store.save("trend_history", scores(before, dt.date(2021, 1, 1), dt.date(2023, 6, 30)))
+    return history.update_history(store, scores(scheme, dt.date(2023, 1, 1), dt.date(2023, 12, 31)))
+
+
+def reload_week(spark: SparkSession, tables_dir: str, end: dt.date = dt.date(2023, 12, 31), days_back: int = 7) -> DataFrame:
+    """Pull the days up to ``end`` again from the landed reports and list what changed in the facts."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "reload_week")
+    pages = sync.page_store(spark, root, t.path("page_facts"))
+    queries = sync.query_store(spark, root, t.path("query_facts"))
+    return sync.reload_days(pages, queries, t.traffic_reports, t.search_reports, t.posts, end - dt.timedelta(days=days_back), end)
+
+
+def landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed report row; rows that found no page are saved apart."""
+    t = TableSet(spark, tables_dir)
+    return landing.landing_audit(t.traffic_reports, t.search_reports, t.posts)[0]
+
+
+def page_affinity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member pages of each group ranked by how well the group's profile describes them."""
+    return review.page_affinity_report(cosine_affinity(spark, tables_dir), TableSet(spark, tables_dir).posts)
+
+
+def missed_search_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly search clicks of each page beside those usual at its positions."""
+    t = TableSet(spark, tables_dir)
+    return review.missed_search_clicks(t.page_facts, t.posts)
+
+
+def uncovered_search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the searches that no topic covers, by month."""
+    t = TableSet(spark, tables_dir)
+    return review.uncovered_search_demand(t.query_facts, taxonomy.scheme_groups(saved_scheme(t.topic_scheme)))
+
+
+def candidate_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that mark a group's pages although the group doesn't use them yet."""
+    t = TableSet(spark, tables_dir)
+    scheme = saved_scheme(t.topic_scheme)
+    members = taxonomy.group_membership(scheme, t.post_term_links)
+    return review.candidate_topic_terms(scheme, t.post_term_links, members, t.term_taxonomy, t.term_names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicpulse.functions.calendar import days_between
-from topicpulse.operators.facts import FEED_METRICS, PAGE_KEY, QUERY_KEY
+from topicpulse.operators.facts import FEED_METRICS, PAGE_KEY, QUERY_KEY, newest
 from topicpulse.operators.ingest import assign_seq, drop_landed_copies, landed_page_rows, landed_query_rows
 from topicpulse.session import checkpoint_root
 from topicpulse.sources.store import FactStore
@@ -71,11 +71,11 @@ def missing_dates(page_facts: DataFrame, query_facts: DataFrame, as_of: dt.date
     return pairs
 
 
-def page_store(spark: SparkSession, root: str, page_facts_path: str) -> FactStore:
+def page_store(spark: SparkSession, root: str, page_facts_path: str | None) -> FactStore:
     return FactStore(spark, f"{root.rstrip('/')}/page_facts", page_facts_path, PAGE_FACTS, PAGE_KEY)
 
 
-def query_store(spark: SparkSession, root: str, query_facts_path: str) -> FactStore:
+def query_store(spark: SparkSession, root: str, query_facts_path: str | None) -> FactStore:
     return FactStore(spark, f"{root.rstrip('/')}/query_facts", query_facts_path, QUERY_FACTS, QUERY_KEY)
 
 
@@ -127,6 +127,34 @@ def sync_facts(pages: FactStore, queries: FactStore, traffic: DataFrame, search:
     return {"pages_added": added_pages, "queries_added": added_queries}
 
 
+def reload_days(pages: FactStore, queries: FactStore, traffic: DataFrame, search: DataFrame, posts: DataFrame,
+                first: dt.date, last: dt.date) -> DataFrame:
+    """Load all landed rows of the days from ``first`` to ``last`` again, over whatever is stored.
+
+    Returns one row per key loaded: ``(table_name, page_id, query, metric, date, old_value, new_value, change)``,
+    where ``change`` is 'added', 'same' or 'restated'. Facts of other days stay as they are.
+    """
+    traffic, search = (drop_landed_copies(rows.where(F.col("report_date").between(F.lit(first), F.lit(last)))) for rows in (traffic, search))
+
+    def changes(name: str, store: FactStore, append, landed: DataFrame) -> DataFrame:
+        top = store.max_seq()
+        days = F.col("date").between(F.lit(first), F.lit(last))
+        before = newest(store.current().where(days), store.key).select(
+            *[F.col(k).alias(f"_{k}") for k in store.key], F.col("value").alias("old_value"), F.lit(True).alias("known"))
+        append(store, landed)
+        after = newest(store.current().where(days & (F.col("seq") > top)), store.key).withColumnRenamed("value", "new_value")
+        store.compact_days(first, last)
+        # A NULL query is a key like any other.
+        compared = after.join(before, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in store.key], "left")
+        change = F.when(F.col("known").isNull(), "added").when(F.col("old_value").eqNullSafe(F.col("new_value")), "same").otherwise("restated")
+        page_id, query = (F.col(k) if k in store.key else F.lit(None).cast(kind) for k, kind in (("page_id", "bigint"), ("query", "string")))
+        return compared.select(F.lit(name).alias("table_name"), page_id.alias("page_id"), query.alias("query"), "metric", "date",
+                               "old_value", "new_value", change.alias("change"))
+
+    return changes("page_facts", pages, append_page_rows, landed_page_rows(traffic, search, posts)).unionByName(
+        changes("query_facts", queries, append_query_rows, landed_query_rows(search)))
+
+
 def dedup_report(spark: SparkSession, stores: dict[str, FactStore]) -> DataFrame:
     """Compact each store and report ``(table_name, rows_before, rows_after, removed)``."""
     rows = []

@@ -35,7 +35,7 @@ COMMIT_LOG = T.StructType([
     T.StructField("n_rows", T.LongType()),
     T.StructField("months", T.ArrayType(T.DateType())),
 ])
-BASE, APPEND, COMPACT, COMPACT_MONTHS = "base", "append", "compact", "compact_months"
+BASE, APPEND, COMPACT, COMPACT_MONTHS, COMPACT_DAYS = "base", "append", "compact", "compact_months", "compact_days"
 
 
 @dataclass
@@ -119,7 +119,7 @@ class FactStore:
         for c in commits:
             if c.kind == COMPACT:
                 sources = [Source(c.path)]
-            elif c.kind == COMPACT_MONTHS:
+            elif c.kind in (COMPACT_MONTHS, COMPACT_DAYS):
                 months = set(c.months or [])
                 for s in sources:
                     s.superseded |= months
@@ -211,3 +211,16 @@ class FactStore:
         if not counts:
             return None
         return n_before, (n_kept if kind == COMPACT else self.current().count())
+
+    def compact_days(self, first: dt.date, last: dt.date) -> None:
+        """Keep only the newest row per key on the days from ``first`` to ``last``.
+
+        The months of these days are rewritten, their other days row by row as they were.
+        """
+        months = sorted({(first + dt.timedelta(days=i)).replace(day=1) for i in range((last - first).days + 1)})
+        rows = self.current().where(_month(F.col("date")).isin(months))
+        inside = F.col("date").between(F.lit(first), F.lit(last))
+        path = f"{self.root}/compact-{uuid.uuid4().hex}"
+        newest_rows(rows.where(inside), self.key, self.order).unionByName(rows.where(~inside)).write.mode("errorifexists").parquet(path)
+        n_kept, top, _ = self._written(path)
+        self._commit(COMPACT_DAYS, path, top, n_kept, months)
