@@ -134,9 +134,9 @@ def monthly_page_share(page_facts: DataFrame, links: DataFrame, scheme: DataFram
     """``(grp, month, share)``: monthly median of each group's daily share of raw
     newest pageviews among all leaf groups; no netting, weights, de-spiking or search."""
     groups = scheme_groups(scheme)
-    membership = group_membership(scheme, links)
+    membership = stored(group_membership(scheme, links), "membership")
     calendar = fact_calendar(page_facts)
-    values = latest_metrics(page_facts, "pageviews").where(F.col("value").isNotNull())
+    values = latest_metrics(page_facts, "pageviews", tracked_pages(membership)).where(F.col("value").isNotNull())
     weights = membership.select("grp", "page_id", F.lit(1.0).alias("weight"))
     totals = group_totals(groups, calendar, weights, values, "value")
     shares = with_shares(totals).select("grp", "date", F.col("score").alias("share"))
