@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -69,73 +71,90 @@ def _blocks(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def count_ngrams(texts: DataFrame, text: str) -> DataFrame:
-    """How often every run of ``ORDER`` bytes occurs: ``(ngram, n)``."""
+    """How often every run of ``ORDER`` bytes occurs in the texts of each ``half``: ``(half, ngram, n)``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            halves = batch.column(1).to_numpy().astype(np.int64)
             for data, rows in _blocks(v.as_py() or b"" for v in batch.column(0)):
-                codes, n = np.unique(_codes(data, ORDER)[rows >= 0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n.astype(np.int64))], ["ngram", "n"])
-
-    counted = texts.select(F.col(text).cast("binary")).mapInArrow(count, "ngram long, n long")
-    return counted.groupBy("ngram").agg(F.sum("n").alias("n"))
-
-
-def _discounts(counts: DataFrame) -> Column:
-    """What is taken off counts of 1, 2, and 3 or more, from how many n-grams occur once to four times."""
-    n = counts.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).first()
-    if not all(n):
-        return F.lit(0.75)
-    share = n.n1 / (n.n1 + 2 * n.n2)
-    taken = [min(i, max(0.01, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)]
-    return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
+                own = rows >= 0
+                codes, n = np.unique(halves[rows[own]] << 8 * ORDER | _codes(data, ORDER)[own], return_counts=True)
+                half, ngram = codes >> 8 * ORDER, codes & (1 << 8 * ORDER) - 1
+                yield pa.RecordBatch.from_arrays([pa.array(half.astype(np.int32)), pa.array(ngram), pa.array(n.astype(np.int64))], ["half", "ngram", "n"])
 
+    counted = texts.select(F.col(text).cast("binary"), "half").mapInArrow(count, "half int, ngram long, n long")
+    return counted.groupBy("half", "ngram").agg(F.sum("n").alias("n"))
 
-def _most_frequent(counted: DataFrame, column: str, most: int) -> DataFrame:
-    """The rows with the largest counts, ``most`` at most: all above the count that would exceed it."""
-    falling = Window.orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows_with = counted.groupBy(column).agg(F.count("*").alias("rows")).withColumn("up_to", F.sum("rows").over(falling))
-    least = rows_with.where(F.col("up_to") <= most).agg(F.min(column)).first()[0]
-    return counted.where(F.lit(False) if least is None else F.col(column) >= least)
 
+def count_orders(longest: DataFrame) -> DataFrame:
+    """Counts of every order, ``(half, order, ngram, n)``: shorter n-grams count the different bytes that come before them."""
+    each = longest.select("half", "ngram", F.explode(F.sequence(F.lit(1), F.lit(ORDER - 1))).alias("order")).select(
+        "half", "order", F.expr("ngram & (shiftleft(1L, 8 * order) - 1)").alias("ngram"), F.expr("shiftright(ngram, 8 * order) & 255").alias("before"))
+    # The bytes seen before an n-gram are the set bits of four numbers, so they are combined before the shuffle.
+    seen = [F.bit_or(F.expr(f"if(before div 64 = {i}, shiftleft(1L, cast(before % 64 as int)), 0L)")).alias(f"seen{i}") for i in range(4)]
+    different = sum(F.bit_count(f"seen{i}") for i in range(4)).cast("long")
+    shorter = each.groupBy("half", "order", "ngram").agg(*seen).select("half", "order", "ngram", different.alias("n"))
+    return shorter.unionByName(longest.withColumn("order", F.lit(ORDER)))
 
-def _arrays(rows: DataFrame, key: str, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded table as two arrays, sorted by key."""
-    table = rows.select(key, value).toArrow().sort_by(key)
-    return table[key].to_numpy(), table[value].to_numpy()
 
+def _discounts(counts: DataFrame) -> DataFrame:
+    """What is taken off counts of 1, 2, and 3 or more of each half and order, from how many n-grams occur once to four times."""
+    n = [F.col(f"n{i}") for i in range(1, 5)]
+    share = F.try_divide(n[0], n[0] + 2 * n[1])
+    taken = [F.greatest(F.lit(0.01), i - (i + 1) * share * F.try_divide(n[i], n[i - 1])) for i in (1, 2, 3)]
+    few = counts.groupBy("half", "order").agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)))
+    return few.select("half", "order", *(F.when(F.least(*n) > 0, t).otherwise(0.75).alias(f"taken{i}") for i, t in enumerate(taken, 1)))
 
-def fit_model(trusted: DataFrame, text: str = "text", max_ngrams: int = 1_000_000) -> dict[str, list[np.ndarray]]:
-    """The model as sorted arrays by order: ``ngrams`` with their ``logs``, ``contexts`` with what they ``leave`` to shorter ones.
 
+def _most_frequent(counted: DataFrame, column: str, most: int) -> DataFrame:
+    """The rows of each half and order with the largest counts, ``most`` at most: all above the count that would exceed it."""
+    falling = Window.partitionBy("half", "order").orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows_with = counted.groupBy("half", "order", column).agg(F.count("*").alias("rows")).withColumn("up_to", F.sum("rows").over(falling))
+    least = rows_with.where(F.col("up_to") <= most).groupBy("half", "order").agg(F.min(column).alias("least"))
+    # One row for each half and order.
+    return counted.join(F.broadcast(least), ["half", "order"]).where(F.col(column) >= F.col("least"))
+
+
+def _arrays(rows: DataFrame, key: str, value: str) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """A bounded table as two arrays for each half and order, sorted by key."""
+    table = rows.select(F.col("half").cast("byte"), F.col("order").cast("byte"), key, value).toArrow()
+    half, order, keys, values = (column.to_numpy() for column in table.columns)
+    found = {}
+    for part in product((0, 1), range(1, ORDER + 1)):
+        own = np.flatnonzero((half == part[0]) & (order == part[1]))
+        own = own[np.argsort(keys[own])]
+        found[part] = keys[own], values[own]
+    return found
+
+
+def fit_models(trusted: DataFrame, text: str = "text", max_ngrams: int = 1_000_000) -> list[dict[str, list[np.ndarray]]]:
+    """A model of the texts of each ``half`` (0 and 1) of ``trusted``.
+
+    A model is sorted arrays by order: ``ngrams`` with their ``logs``, ``contexts`` with what they ``leave`` to shorter ones.
     It is counted on all of ``trusted``. At most ``max_ngrams`` n-grams of each order
     are kept, the most frequent ones; the rest is scored by shorter contexts.
     """
-    counts = saved(count_ngrams(trusted, text), "ngrams")
-    by_order = {ORDER: counts}
-    for order in range(ORDER - 1, 0, -1):
-        # Shorter n-grams count the different bytes that come before them.
-        shorter = by_order[order + 1].groupBy(F.col("ngram").bitwiseAND((1 << 8 * order) - 1).alias("ngram")).agg(F.count("*").alias("n"))
-        by_order[order] = saved(shorter, "ngrams")
-    model: dict[str, list[np.ndarray]] = {name: [] for name in ("ngrams", "logs", "contexts", "leave")}
-    lower = None
+    counts = saved(count_orders(saved(count_ngrams(trusted, text), "ngrams")), "ngrams")
+    taken = F.when(F.col("n") == 1, F.col("taken1")).when(F.col("n") == 2, F.col("taken2")).otherwise(F.col("taken3"))
+    # One row of discounts for each half and order.
+    counted = counts.join(F.broadcast(saved(_discounts(counts), "discounts")), ["half", "order"]).select(
+        "half", "order", "ngram", "n", taken.alias("taken"), F.shiftright("ngram", 8).alias("context"))
+    contexts = saved(counted.groupBy("half", "order", "context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("left")), "contexts")
+    orders: list[DataFrame] = []
     for order in range(1, ORDER + 1):
-        counted = by_order[order].withColumn("taken", _discounts(by_order[order])).withColumn("context", F.shiftright("ngram", 8))
-        contexts = counted.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("left"))
-        joined = counted.join(contexts, "context")
-        if lower is None:
-            below = joined.withColumn("below", F.lit(1 / 256))
+        of_order = counted.where(F.col("order") == order).join(contexts.where(F.col("order") == order).drop("order"), ["half", "context"])
+        if orders:
+            shorter = orders[-1].select("half", F.col("ngram").alias("suffix"), F.col("p").alias("below"))
+            of_order = of_order.withColumn("suffix", F.col("ngram").bitwiseAND((1 << 8 * (order - 1)) - 1)).join(shorter, ["half", "suffix"])
         else:
-            suffix = F.col("ngram").bitwiseAND((1 << 8 * (order - 1)) - 1)
-            below = joined.join(lower.select(F.col("ngram").alias("suffix"), F.col("p").alias("below")), suffix == F.col("suffix"))
-        lower = saved(below.select("ngram", "n", ((F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * F.col("below")).alias("p")), "probabilities")
-        kept = _most_frequent(lower, "n", max_ngrams).withColumn("log", F.log("p").cast("float"))
-        # Contexts are n-grams of the order below, so they are as many at most; the most frequent ones stay.
-        left = _most_frequent(saved(contexts, "contexts"), "total", max_ngrams).withColumn("leave", F.log("left").cast("float"))
-        for names, arrays in ((("ngrams", "logs"), _arrays(kept, "ngram", "log")), (("contexts", "leave"), _arrays(left, "context", "leave"))):
-            for name, array in zip(names, arrays, strict=True):
-                model[name].append(array)
-    return model
+            of_order = of_order.withColumn("below", F.lit(1 / 256))
+        p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * F.col("below")
+        orders.append(saved(of_order.select("half", "order", "ngram", "n", p.alias("p")), "probabilities"))
+    logs = _arrays(_most_frequent(reduce(DataFrame.unionByName, orders), "n", max_ngrams).withColumn("log", F.log("p").cast("float")), "ngram", "log")
+    # Contexts are n-grams of the order below, so they are as many at most; the most frequent ones stay.
+    leave = _arrays(_most_frequent(contexts, "total", max_ngrams).withColumn("leave", F.log("left").cast("float")), "context", "leave")
+    return [{name: [arrays[half, order][i] for order in range(1, ORDER + 1)]
+             for name, arrays, i in (("ngrams", logs, 0), ("logs", logs, 1), ("contexts", leave, 0), ("leave", leave, 1))} for half in (0, 1)]
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -195,13 +214,14 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     are rejected. Without any trusted text nothing else is rejected.
     """
     docs = docs.drop("perplexity", "kept")
-    ids = labels.select(F.col("doc_id").alias("__trusted")).hint("shuffle_hash")
-    trusted = saved(docs.select(doc_id, text, lang).join(ids, F.col(doc_id) == F.col("__trusted"), "left_semi"), "trusted-text")
-    models = [fit_model(trusted.where(_half(text) == half), text, max_ngrams) for half in (0, 1)]
+    ids = labels.select(F.col("doc_id").alias("__trusted"))
+    trusted = saved(docs.select(doc_id, text, lang).join(ids, F.col(doc_id) == F.col("__trusted"), "left_semi").withColumn("half", _half(text)), "trusted-text")
+    models = fit_models(trusted, text, max_ngrams)
     logs = F.log(perplexity(trusted, models, text))
     scored = saved(trusted.select(F.col(lang).alias("__lang"), logs.alias("log"), F.octet_length(text).alias("size")), "trusted-scores")
-    every = scored.agg(F.median("log")).first()[0] or 0.0
-    usual = saved(scored.where("__lang is not null").groupBy("__lang").agg(F.median("log").alias("__usual")), "usual-perplexity")
+    median = F.percentile_approx("log", 0.5, 10_000)
+    every = scored.agg(median).first()[0] or 0.0
+    usual = saved(scored.where("__lang is not null").groupBy("__lang").agg(median.alias("__usual")), "usual-perplexity")
 
     def deviation(log: Column, size: Column) -> Column:
         return (log - F.coalesce("__usual", F.lit(every))) * F.sqrt(size / (size + _SHORT))
