@@ -180,6 +180,25 @@ def test_minhash_estimates_jaccard(docs):
         assert abs(value - len(one & other) / len(one | other)) < 0.2 and (one != other or value == 1)
 
 
+def test_minhash_search_equals_brute_force(docs, nothing):
+    def shingles(text):
+        words = (text or "").split()
+        return {" ".join(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+
+    def firsts(ids):
+        return {TEXTS[i] or "": i for i in reversed(ids)}.values()
+
+    want = {}
+    for a in firsts(range(0, len(TEXTS), 2)):
+        for b in firsts(range(len(TEXTS))):
+            one, other = shingles(TEXTS[a]), shingles(TEXTS[b])
+            if len(one & other) >= 0.8 * len(one | other):
+                want[a, b] = pytest.approx(len(one & other) / len(one | other))
+    got = minhash.find_similar(docs.where("doc_id % 2 = 0"), docs).collect()
+    assert {(r.query_id, r.doc_id): r.similarity for r in got} == want and len(got) == len(want)
+    assert minhash.find_similar(docs, nothing).count() == 0
+
+
 @pytest.mark.parametrize("together", [20_000, 1])
 def test_repeated_passages(spark, monkeypatch, together):
     monkeypatch.setattr(repeats, "_TOGETHER", together)

@@ -3,7 +3,8 @@
 A text's word shingles are hashed, and each of many universal hash functions
 keeps its smallest value over them. Two texts agree in a value as often as
 their sets of shingles overlap, so the share of equal values estimates their
-Jaccard similarity.
+Jaccard similarity. Texts that share all values of some band of neighbouring hash
+functions are candidates for a search, and their shingles are then compared.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topicpulse.llm.frames import saved
+
 FUNCTIONS, SHINGLE = 128, 5
+#: Hash functions in a band. Of texts with a similarity of 0.8, one in 20,000 shares no band.
+BAND = 5
 #: Shingles that all hash functions take at once.
 _BLOCK = 4096
 _RANDOM = np.random.default_rng(5)
@@ -77,3 +82,35 @@ def fingerprint(text: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """Estimated Jaccard similarity of the texts behind two fingerprints, from 0 to 1."""
     return _agreement(one, other)
+
+
+def _bands(signature: Column) -> Column:
+    """A key for each band of a signature."""
+    width = 2 * BAND
+    return F.array(*(F.xxhash64(F.lit(i), F.substring(signature, 1 + i * width, width)) for i in range(FUNCTIONS // BAND)))
+
+
+def find_similar(queries: DataFrame, docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Texts of ``docs`` whose word shingles overlap with those of a text of ``queries``: ``(query_id, doc_id, similarity)``.
+
+    ``similarity`` is the exact Jaccard similarity of the pair. Rows of equal text are
+    one text, and the smallest id stands for them. Texts without words, NULL included,
+    are all alike. Only texts that share a band with a query are read again and moved.
+    """
+
+    def content(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(F.col(doc_id).alias(f"{side}_id"), _bytes(F.col(text)).alias(f"{side}_text")).withColumn(f"{side}_sha", F.sha2(f"{side}_text", 256))
+
+    def entered(rows: DataFrame, side: str) -> DataFrame:
+        signed = content(rows, side).select(f"{side}_sha", f"{side}_id", _signatures(f"{side}_text").alias("signature"))
+        texts = signed.groupBy(f"{side}_sha").agg(F.min(f"{side}_id").alias(f"{side}_id"), F.min("signature").alias("signature"))
+        return texts.withColumn("band", F.explode(_bands(F.col("signature")))).drop("signature")
+
+    pairs = saved(entered(queries, "query").join(entered(docs, "doc"), "band").drop("band").distinct(), "candidates")
+    compared = pairs
+    for rows, side in ((queries, "query"), (docs, "doc")):
+        sha = f"{side}_sha"
+        texts = content(rows, side).drop(f"{side}_id").join(pairs.select(sha).distinct(), sha, "left_semi").dropDuplicates([sha])
+        compared = compared.join(texts, sha)
+    return (compared.select("query_id", "doc_id", _jaccard("query_text", "doc_text").alias("similarity"))
+            .where(F.col("similarity") >= similarity))
