@@ -180,6 +180,14 @@ def test_minhash_estimates_jaccard(docs):
         assert abs(value - len(one & other) / len(one | other)) < 0.2 and (one != other or value == 1)
 
 
+def test_minhash_of_long_unrelated_texts_differs(spark):
+    long = spark.createDataFrame([tuple(" ".join(f"{side}{i}" for i in range(100_000)) for side in "ab")], "a string, b string")
+    one, other = minhash.fingerprint(F.col("a")), minhash.fingerprint(F.col("b"))
+    unrelated, same, shared_bands = long.select(
+        minhash.likeness(one, other), minhash.likeness(one, one), F.arrays_overlap(minhash._bands(one), minhash._bands(other))).first()
+    assert unrelated < 0.05 and same == 1 and not shared_bands
+
+
 def test_minhash_search_equals_brute_force(docs, nothing):
     def shingles(text):
         words = (text or "").split()

@@ -41,12 +41,15 @@ def shingle_hashes(text: bytes) -> np.ndarray:
 
 
 def signature(text: bytes) -> bytes:
-    """The smallest value of every hash function over the shingles, 16 bits each."""
+    """The smallest value of every hash function over the shingles, 32 bits each.
+
+    The longer a text, the nearer its smallest values lie to zero, so their high bits alone would agree by chance.
+    """
     hashes = shingle_hashes(text)
     least = np.full(FUNCTIONS, np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(hashes), _BLOCK):
         np.minimum(least, (hashes[at:at + _BLOCK] * _FACTORS + _TERMS).min(axis=1), out=least)
-    return (least >> np.uint32(16)).astype("<u2").tobytes()
+    return least.astype("<u4").tobytes()
 
 
 @F.pandas_udf(T.BinaryType())
@@ -56,7 +59,7 @@ def _signatures(texts: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.DoubleType())
 def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
-    one, other = (np.frombuffer(b"".join(side), "<u2").reshape(-1, FUNCTIONS) for side in (left, right))
+    one, other = (np.frombuffer(b"".join(side), "<u4").reshape(-1, FUNCTIONS) for side in (left, right))
     return pd.Series((one == other).mean(axis=1))
 
 
@@ -86,7 +89,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 def _bands(signature: Column) -> Column:
     """A key for each band of a signature."""
-    width = 2 * BAND
+    width = 4 * BAND
     return F.array(*(F.xxhash64(F.lit(i), F.substring(signature, 1 + i * width, width)) for i in range(FUNCTIONS // BAND)))
 
 
