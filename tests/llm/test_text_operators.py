@@ -261,6 +261,16 @@ def test_classifier_tells_held_out_prose_from_junk(spark, sf_mid):
     assert kept[1] > 0.9 and kept[0] < 0.2
 
 
+@pytest.mark.parametrize("number", [1, 10])
+def test_classifier_keeps_clean_text_of_a_language_with_few_trusted_texts(spark, sf_mid, number):
+    docs, labels = (spark.read.parquet(os.path.join(sf_mid, f"{name}.parquet")) for name in ("documents", "labels"))
+    clean = labels.where("quality = 1 and toxic = 0").select("doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    few = clean.where("lang = 'es'").orderBy("doc_id").limit(number)
+    got = quality.classify(docs, clean.where("lang != 'es'").unionByName(few))
+    others = got.where("lang = 'es'").join(clean, "doc_id", "left_semi").join(few, "doc_id", "left_anti")
+    assert others.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.9
+
+
 def test_classifier_without_trusted_text(docs, nothing):
     got = by_id(quality.classify(docs, nothing))
     assert [i for i, r in got.items() if not r.kept] == [i for i, t in enumerate(TEXTS) if not t]

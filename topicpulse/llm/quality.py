@@ -11,7 +11,8 @@ itself and the scores of all documents compare.
 
 A document is kept if its perplexity lies as near to the usual one of its
 language as that of most trusted text, between two quantiles: gibberish and
-symbols are too surprising, endless repetition often not enough.
+symbols are too surprising, endless repetition often not enough. The fewer
+trusted texts a language has, the more the limits of all trusted text count for it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ ORDER = 5
 _BLOCK = 1 << 20
 #: Below about so many bytes, perplexity varies by chance, and a deviation counts for less.
 _SHORT = 500
+#: With fewer trusted texts than this, extreme quantiles are just the smallest and largest value.
+_ENOUGH = 200
 #: Stands before the first byte of a text.
 _START = b"\n" * (ORDER - 1)
 
@@ -212,6 +215,10 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     named like the added ones are replaced. A language without trusted text, NULL
     included, is judged by the quantiles of all trusted text. Empty and NULL texts
     are rejected. Without any trusted text nothing else is rejected.
+
+    A model that has read little of a language finds it the less surprising the more
+    of it is in the half it was counted on. So with few trusted texts, everything from
+    the usual perplexity of the language towards that of all trusted text is usual.
     """
     docs = docs.drop("perplexity", "kept")
     ids = labels.select(F.col("doc_id").alias("__trusted"))
@@ -220,17 +227,28 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     logs = F.log(perplexity(trusted, models, text))
     scored = saved(trusted.select(F.col(lang).alias("__lang"), logs.alias("log"), F.octet_length(text).alias("size")), "trusted-scores")
     median = F.percentile_approx("log", 0.5, 10_000)
-    every = scored.agg(median).first()[0] or 0.0
-    usual = saved(scored.where("__lang is not null").groupBy("__lang").agg(median.alias("__usual")), "usual-perplexity")
+    every, number = scored.agg(median, F.count("log")).first()
+    every = every or 0.0
+    own_share = F.least(F.lit(1.0), F.col("__number") / _ENOUGH)
+    towards = own_share * F.col("__usual") + (1 - own_share) * every
+    usual = saved(scored.where("__lang is not null").groupBy("__lang").agg(median.alias("__usual"), F.count("log").alias("__number"))
+                  .withColumns({"__least": F.least("__usual", towards), "__most": F.greatest("__usual", towards)}), "usual-perplexity")
 
     def deviation(log: Column, size: Column) -> Column:
-        return (log - F.coalesce("__usual", F.lit(every))) * F.sqrt(size / (size + _SHORT))
+        nearest = F.greatest(F.coalesce("__least", F.lit(every)), F.least(log, F.coalesce("__most", F.lit(every))))
+        return (log - nearest) * F.sqrt(size / (size + _SHORT))
 
     deviations = scored.join(usual, "__lang", "left").select("__lang", deviation(F.col("log"), F.col("size")).alias("deviation"))
     limits = F.percentile_approx("deviation", list(quantiles), 10_000)
-    overall = deviations.agg(limits).first()[0] or [-math.inf, math.inf]
-    by_lang = saved(usual.join(deviations.groupBy("__lang").agg(limits.alias("__limits")), "__lang"), "limits")
+    overall = [-math.inf, math.inf]
+    if number:
+        share = min(1.0, number / _ENOUGH)
+        # With little trusted text at all, half to twice the usual perplexity passes.
+        overall = [share * limit + (1 - share) * wide for limit, wide in zip(deviations.agg(limits).first()[0], (-math.log(2), math.log(2)), strict=True)]
+    own = deviations.groupBy("__lang").agg(limits.alias("__own"))
+    mixed = F.array(*(own_share * F.get("__own", F.lit(i)) + (1 - own_share) * overall[i] for i in (0, 1)))
+    by_lang = saved(usual.join(own, "__lang").select("__lang", "__least", "__most", mixed.alias("__limits")), "limits")
     low, high = (F.coalesce(F.get("__limits", F.lit(i)), F.lit(overall[i])) for i in (0, 1))
     return (docs.withColumn("perplexity", perplexity(docs, models, text)).join(by_lang, F.col(lang) == F.col("__lang"), "left")
             .withColumn("kept", F.coalesce(deviation(F.log("perplexity"), F.octet_length(text)).between(low, high), F.lit(False)))
-            .drop("__lang", "__usual", "__limits"))
+            .drop("__lang", "__least", "__most", "__limits"))
