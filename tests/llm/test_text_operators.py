@@ -271,6 +271,15 @@ def test_classifier_keeps_clean_text_of_a_language_with_few_trusted_texts(spark,
     assert others.agg(F.avg(F.col("kept").cast("int"))).first()[0] > 0.9
 
 
+def test_classifier_uses_every_ngram_however_few_fit_into_memory(spark, sf_small):
+    docs = spark.read.parquet(os.path.join(sf_small, "documents.parquet"))
+    trusted = spark.read.parquet(os.path.join(sf_small, "labels.parquet")).where("quality = 1 and toxic = 0")
+    whole, parts = (by_id(quality.classify(docs, trusted, **limit)) for limit in ({}, {"max_ngrams": 20_000}))
+    assert whole.keys() == parts.keys()
+    for i, r in whole.items():
+        assert parts[i].perplexity == pytest.approx(r.perplexity) and parts[i].kept == r.kept
+
+
 def test_classifier_without_trusted_text(docs, nothing):
     got = by_id(quality.classify(docs, nothing))
     assert [i for i, r in got.items() if not r.kept] == [i for i, t in enumerate(TEXTS) if not t]

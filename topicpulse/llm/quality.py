@@ -3,8 +3,9 @@
 An n-gram model over UTF-8 bytes with interpolated modified Kneser-Ney smoothing
 is counted on trusted text. Counts of all orders, and of how many bytes follow
 each context, are sharded tables that are joined to give every n-gram its
-probability. The finished model has a bounded number of n-grams, so it is joined
-to the documents inside the tasks, and no n-gram of a document is shuffled.
+probability. The finished model is a table too. It is joined to the documents
+inside the tasks, in parts of bounded size that each hold all n-grams of a range of
+contexts, so no n-gram is left out and none of a document is shuffled.
 There are two models, each of one half of the trusted text. A document is scored
 by the model of the half it does not belong to, so a text never vouches for
 itself and the scores of all documents compare.
@@ -19,18 +20,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.llm.frames import saved
 
 ORDER = 5
+#: N-grams and contexts of both models that are in memory at once, 12 bytes each.
+MAX_NGRAMS = 8_000_000
 #: Bytes that are looked up at once.
 _BLOCK = 1 << 20
 #: Below about so many bytes, perplexity varies by chance, and a deviation counts for less.
@@ -109,18 +113,18 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return few.select("half", "order", *(F.when(F.least(*n) > 0, t).otherwise(0.75).alias(f"taken{i}") for i, t in enumerate(taken, 1)))
 
 
-def _most_frequent(counted: DataFrame, column: str, most: int) -> DataFrame:
-    """The rows of each half and order with the largest counts, ``most`` at most: all above the count that would exceed it."""
-    falling = Window.partitionBy("half", "order").orderBy(F.desc(column)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows_with = counted.groupBy("half", "order", column).agg(F.count("*").alias("rows")).withColumn("up_to", F.sum("rows").over(falling))
-    least = rows_with.where(F.col("up_to") <= most).groupBy("half", "order").agg(F.min(column).alias("least"))
-    # One row for each half and order.
-    return counted.join(F.broadcast(least), ["half", "order"]).where(F.col(column) >= F.col("least"))
+def _of_contexts(rows: DataFrame, context: Column) -> DataFrame:
+    """Add the range of full contexts that end in ``context``: from ``low`` up to below ``high``.
+
+    Contexts are numbered by their last byte first, so those with a common end are neighbours.
+    """
+    low = sum(F.shiftleft(F.shiftright(context, 8 * i).bitwiseAND(255), 8 * (ORDER - 2 - i)) for i in range(ORDER - 1))
+    return rows.withColumn("low", low).withColumn("high", F.expr(f"low + shiftleft(1L, 8 * ({ORDER} - order))"))
 
 
-def _arrays(rows: DataFrame, key: str, value: str) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+def _arrays(rows: DataFrame, value: str) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
     """A bounded table as two arrays for each half and order, sorted by key."""
-    table = rows.select(F.col("half").cast("byte"), F.col("order").cast("byte"), key, value).toArrow()
+    table = rows.select(F.col("half").cast("byte"), F.col("order").cast("byte"), "key", value).toArrow()
     half, order, keys, values = (column.to_numpy() for column in table.columns)
     found = {}
     for part in product((0, 1), range(1, ORDER + 1)):
@@ -130,12 +134,40 @@ def _arrays(rows: DataFrame, key: str, value: str) -> dict[tuple[int, int], tupl
     return found
 
 
-def fit_models(trusted: DataFrame, text: str = "text", max_ngrams: int = 1_000_000) -> list[dict[str, list[np.ndarray]]]:
-    """A model of the texts of each ``half`` (0 and 1) of ``trusted``.
+@dataclass
+class Models:
+    """A model of each half, as tables of all n-grams and contexts, and the ranges of contexts that fit into memory."""
+
+    ngrams: DataFrame
+    contexts: DataFrame
+    ranges: list[tuple[int, int]]
+
+    def part(self, low: int, high: int) -> list[dict[str, list[np.ndarray]]]:
+        """What scores every byte whose context is in the range, for half 0 and 1.
+
+        Sorted arrays by order: ``ngrams`` with their ``logs``, ``contexts`` with what they ``leave`` to shorter ones.
+        """
+        inside = (F.col("low") < high) & (F.col("high") > low)
+        logs, leave = _arrays(self.ngrams.where(inside), "log"), _arrays(self.contexts.where(inside), "leave")
+        return [{name: [arrays[half, order][i] for order in range(1, ORDER + 1)]
+                 for name, arrays, i in (("ngrams", logs, 0), ("logs", logs, 1), ("contexts", leave, 0), ("leave", leave, 1))} for half in (0, 1)]
+
+
+def _ranges(ngrams: DataFrame, contexts: DataFrame, most: int) -> list[tuple[int, int]]:
+    """Ranges that cover all contexts, with about ``most`` rows of both tables in each."""
+    end = 1 << 8 * (ORDER - 1)
+    parts = -(-(ngrams.count() + contexts.count()) // most)
+    if parts <= 1:
+        return [(0, end)]
+    shares = [i / parts for i in range(1, parts)]
+    inner = ngrams.select("low").unionByName(contexts.select("low")).agg(F.percentile_approx("low", shares, max(10_000, 100 * parts))).first()[0]
+    return list(pairwise(sorted({0, *inner, end})))
 
-    A model is sorted arrays by order: ``ngrams`` with their ``logs``, ``contexts`` with what they ``leave`` to shorter ones.
-    It is counted on all of ``trusted``. At most ``max_ngrams`` n-grams of each order
-    are kept, the most frequent ones; the rest is scored by shorter contexts.
+
+def fit_models(trusted: DataFrame, text: str = "text", max_ngrams: int = MAX_NGRAMS) -> Models:
+    """A model of the texts of each ``half`` (0 and 1) of ``trusted``, with every n-gram in them.
+
+    About ``max_ngrams`` n-grams and contexts are in memory at once when texts are scored.
     """
     counts = saved(count_orders(saved(count_ngrams(trusted, text), "ngrams")), "ngrams")
     taken = F.when(F.col("n") == 1, F.col("taken1")).when(F.col("n") == 2, F.col("taken2")).otherwise(F.col("taken3"))
@@ -153,11 +185,11 @@ def fit_models(trusted: DataFrame, text: str = "text", max_ngrams: int = 1_000_0
             of_order = of_order.withColumn("below", F.lit(1 / 256))
         p = (F.col("n") - F.col("taken")) / F.col("total") + F.col("left") * F.col("below")
         orders.append(saved(of_order.select("half", "order", "ngram", "n", p.alias("p")), "probabilities"))
-    logs = _arrays(_most_frequent(reduce(DataFrame.unionByName, orders), "n", max_ngrams).withColumn("log", F.log("p").cast("float")), "ngram", "log")
-    # Contexts are n-grams of the order below, so they are as many at most; the most frequent ones stay.
-    leave = _arrays(_most_frequent(contexts, "total", max_ngrams).withColumn("leave", F.log("left").cast("float")), "context", "leave")
-    return [{name: [arrays[half, order][i] for order in range(1, ORDER + 1)]
-             for name, arrays, i in (("ngrams", logs, 0), ("logs", logs, 1), ("contexts", leave, 0), ("leave", leave, 1))} for half in (0, 1)]
+    ngrams = _of_contexts(reduce(DataFrame.unionByName, orders), F.shiftright("ngram", 8)).select(
+        "half", "order", F.col("ngram").alias("key"), F.log("p").cast("float").alias("log"), "low", "high")
+    left = _of_contexts(contexts, F.col("context")).select(
+        "half", "order", F.col("context").alias("key"), F.log("left").cast("float").alias("leave"), "low", "high")
+    return Models(ngrams, left, _ranges(ngrams, left, max_ngrams))
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,11 +201,15 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
     return found, np.where(found, values[at], np.float32(0))
 
 
-def log_probabilities(model: dict[str, list[np.ndarray]], data: np.ndarray) -> np.ndarray:
-    """Log probability of every byte after the first context."""
+def log_probabilities(model: dict[str, list[np.ndarray]], data: np.ndarray, low: int, high: int) -> np.ndarray:
+    """Log probability of every byte after the first context; 0 where the context is not in the range of the model."""
     result = np.zeros(len(data) - ORDER + 1, np.float64)
     open_ = np.arange(len(result))
     codes = _codes(data, ORDER)
+    if high - low < 1 << 8 * (ORDER - 1):
+        contexts = (codes >> 8).astype(np.uint32).byteswap()
+        open_ = np.flatnonzero((contexts >= low) & (contexts < high))
+        codes = codes[open_]
     for order in range(ORDER, 0, -1):
         codes &= (1 << 8 * order) - 1
         found, logs = _find(model["ngrams"][order - 1], model["logs"][order - 1], codes)
@@ -189,26 +225,43 @@ def _half(text: str) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
-def perplexity(docs: DataFrame, models: list[dict[str, list[np.ndarray]]], text: str = "text") -> Column:
-    """Perplexity per byte of a text of ``docs`` by the model of the other half; NULL for NULL and empty texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+def _log_sums(docs: DataFrame, models: Models, text: str, low: int, high: int) -> Column:
+    """Sum of the log probabilities of a text's bytes whose context is in the range, by the model of the other half."""
+    shared = docs.sparkSession.sparkContext.broadcast(models.part(low, high))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series, halves: pd.Series) -> pd.Series:
-        sums, sizes = np.zeros(len(texts)), texts.map(len).to_numpy(float)
+        sums = np.zeros(len(texts))
         for half, model in enumerate(shared.value):
             members = np.flatnonzero(halves.to_numpy() != half)
             for data, rows in _blocks(iter(texts.iloc[members])):
                 own = rows >= 0
-                sums[members] += np.bincount(rows[own], log_probabilities(model, data)[own], len(members))
-        with np.errstate(invalid="ignore", divide="ignore"):
-            return pd.Series(np.exp(-sums / sizes)).astype(object).where(sizes > 0, None)
+                sums[members] += np.bincount(rows[own], log_probabilities(model, data, low, high)[own], len(members))
+        return pd.Series(sums)
 
     return score(F.coalesce(F.col(text), F.lit("")).cast("binary"), _half(text))
 
 
+def with_perplexity(docs: DataFrame, models: Models, text: str = "text") -> DataFrame:
+    """Add the ``perplexity`` per byte of each text by the model of the other half; NULL for NULL and empty texts.
+
+    If the models don't fit into memory at once, the texts are read once for each part
+    of them, and the sums of the parts are joined to the texts.
+    """
+    size = F.nullif(F.octet_length(text), F.lit(0))
+    if len(models.ranges) == 1:
+        return docs.withColumn("perplexity", F.exp(-_log_sums(docs, models, text, *models.ranges[0]) / size))
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    parts = [saved(docs.select(digest.alias("__digest"), _log_sums(docs, models, text, *part).alias("sum")), "partial-scores").withColumn("part", F.lit(i))
+             for i, part in enumerate(models.ranges)]
+    # Equal texts have equal sums, which count once.
+    sums = reduce(DataFrame.unionByName, parts).groupBy("__digest", "part").agg(F.min("sum").alias("sum")).groupBy("__digest").agg(F.sum("sum").alias("__sum"))
+    joined = docs.withColumn("__of", digest).join(sums, F.col("__of") == F.col("__digest"))
+    return joined.withColumn("perplexity", F.exp(-F.col("__sum") / size)).drop("__of", "__digest", "__sum")
+
+
 def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-             quantiles: tuple[float, float] = (0.005, 0.995), max_ngrams: int = 1_000_000) -> DataFrame:
+             quantiles: tuple[float, float] = (0.005, 0.995), max_ngrams: int = MAX_NGRAMS) -> DataFrame:
     """Every row of ``docs`` with its ``perplexity`` and whether it is ``kept``.
 
     ``labels`` has a row ``doc_id`` for each trusted document. Columns of ``docs``
@@ -224,8 +277,7 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     ids = labels.select(F.col("doc_id").alias("__trusted"))
     trusted = saved(docs.select(doc_id, text, lang).join(ids, F.col(doc_id) == F.col("__trusted"), "left_semi").withColumn("half", _half(text)), "trusted-text")
     models = fit_models(trusted, text, max_ngrams)
-    logs = F.log(perplexity(trusted, models, text))
-    scored = saved(trusted.select(F.col(lang).alias("__lang"), logs.alias("log"), F.octet_length(text).alias("size")), "trusted-scores")
+    scored = saved(with_perplexity(trusted, models, text).select(F.col(lang).alias("__lang"), F.log("perplexity").alias("log"), F.octet_length(text).alias("size")), "trusted-scores")
     median = F.percentile_approx("log", 0.5, 10_000)
     every, number = scored.agg(median, F.count("log")).first()
     every = every or 0.0
@@ -249,6 +301,6 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     mixed = F.array(*(own_share * F.get("__own", F.lit(i)) + (1 - own_share) * overall[i] for i in (0, 1)))
     by_lang = saved(usual.join(own, "__lang").select("__lang", "__least", "__most", mixed.alias("__limits")), "limits")
     low, high = (F.coalesce(F.get("__limits", F.lit(i)), F.lit(overall[i])) for i in (0, 1))
-    return (docs.withColumn("perplexity", perplexity(docs, models, text)).join(by_lang, F.col(lang) == F.col("__lang"), "left")
+    return (with_perplexity(docs, models, text).join(by_lang, F.col(lang) == F.col("__lang"), "left")
             .withColumn("kept", F.coalesce(deviation(F.log("perplexity"), F.octet_length(text)).between(low, high), F.lit(False)))
             .drop("__lang", "__least", "__most", "__limits"))
