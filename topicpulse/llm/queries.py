@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.llm import exact_dedup, packing, quality, repeats, simhash, source_mix, token_counts
+from topicpulse.llm import divergence, exact_dedup, packing, quality, repeats, simhash, source_mix, token_counts
 from topicpulse.sources.tables import table_path
 
 
@@ -63,3 +63,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of every document once passages that occurred earlier are removed."""
     return repeats.remove_repeats(read_documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.audit_sources(read_documents(spark, tables_dir))
