@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.llm import divergence, exact_dedup, packing, quality, repeats, simhash, source_mix, token_counts
+from topicpulse.llm import bpe, divergence, exact_dedup, packing, quality, repeats, simhash, source_mix, token_counts
 from topicpulse.sources.tables import table_path
 
 
@@ -68,3 +68,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each apart."""
     return divergence.audit_sources(read_documents(spark, tables_dir))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the token ids of every document, and of the text that they decode to."""
+    definition = tokenizer_definition("byte_bpe_50k.json")
+    decoded = bpe.decode_texts(bpe.encode_texts(read_documents(spark, tables_dir), definition), definition)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
