@@ -17,7 +17,7 @@ def odd_texts():
     mixed = ["".join(rng.choices(PARTS, k=rng.randint(1, 25))) for _ in range(4000)]
     # Few letters give many ways to merge, and long runs of one letter only merges of a kind.
     dense = ["".join(rng.choices("aest", k=rng.randint(1, 60))) for _ in range(2000)]
-    return [*mixed, *dense, *("a" * n for n in range(70)), " " * 300, "-" * 3001, "word " * 30_000, "x" * 40_000, "tail ", "", None]
+    return [*mixed, *dense, *("a" * n for n in range(70)), " " * 300, *("=" * n + "-" for n in range(50, 140, 9)), "-" * 3001, "word " * 30_000, "x" * 40_000, "tail ", "", None]
 
 
 def test_ids_and_decoded_texts_equal_the_library(spark):

@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import groupby
+from struct import pack
 from unicodedata import category
 
 import numpy as np
@@ -29,6 +30,10 @@ from pyspark.sql import functions as F
 
 from topicpulse.llm.tokens import CACHE_ENTRIES, load_tokenizer, make_room, worker_cache
 
+#: Texts whose new words share a trie.
+_TOGETHER = 500
+#: The smallest code point without a meaning.
+_FIRST_UNASSIGNED = "\u0378"
 #: How byte-level vocabularies cut texts into words.
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -65,10 +70,14 @@ class Vocabulary:
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in pairs}
         sizes = defaultdict(set)
         for token in self.id_of:
-            sizes[token[-2:]].add(len(token))
-        #: Sizes of the tokens with the same last two bytes, longest first; a single byte is always one.
-        self.sizes = {end: sorted({*found, 1}, reverse=True) for end, found in sizes.items()}
+            sizes[token[-3:]].add(len(token))
+        #: Bytes of each token; -1 stands before the first one.
+        self.size_of = {-1: 0, **{i: len(token) for token, i in self.id_of.items()}}
+        self.longest = max(self.size_of.values())
+        #: Sizes of the tokens with the same last three bytes, longest first.
+        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
+        self.fitting: dict[tuple[int, int], bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that stood at one end (0: start, 1: end) of ``token`` while it grew, each with the merge that ended it."""
@@ -98,14 +107,28 @@ class Vocabulary:
         left, right = self.parts[token]
         return self.fits(left, right, self.ranks[left, right]) and self.stands_alone(left) and self.stands_alone(right)
 
-    def last_token(self, path: bytearray, last: list[int]) -> int:
-        """The last token of the encoding of ``path``, given those of all its shorter prefixes."""
-        end = len(path)
-        for size in self.sizes.get(bytes(path[-2:]), (1,)):
-            token = self.id_of.get(bytes(path[end - size:])) if size <= end else None
-            if token is not None and (self.fits(last[end - size], token) if size < end else self.stands_alone(token)):
+    def _follows(self, last: list[int], size: int, token: int) -> bool:
+        """Whether ``token`` of ``size`` bytes ends the encoding of a prefix, given the last tokens of the shorter ones."""
+        if size == len(last):
+            return self.stands_alone(token)
+        pair = last[-size], token
+        if pair not in self.fitting:
+            make_room(self.fitting, CACHE_ENTRIES)
+            self.fitting[pair] = self.fits(*pair)
+        return self.fitting[pair]
+
+    def last_token(self, end: bytes, last: list[int]) -> int:
+        """The last token of the encoding of a prefix that ends in ``end``, given the last tokens of the shorter ones."""
+        # Mostly the token of the prefix before just grows. No other token can be right then.
+        grown = self.size_of[last[-1]] + 1
+        token = self.id_of.get(end[-grown:]) if grown <= len(end) else None
+        if token is not None and self._follows(last, grown, token):
+            return token
+        for size in (*self.sizes.get(end[-3:], ()), 2, 1):
+            token = self.id_of.get(end[-size:]) if size <= len(end) else None
+            if token is not None and self._follows(last, size, token):
                 return token
-        raise ValueError(f"the vocabulary cannot encode {bytes(path)!r}")
+        raise ValueError(f"the vocabulary cannot encode {end!r}")
 
     def encode_words(self, words: set[str]) -> dict[str, bytes]:
         """Ids of each word as little-endian 32-bit numbers."""
@@ -121,7 +144,7 @@ class Vocabulary:
             depth, byte, node = open_.pop()
             del path[depth - 1:], last[depth:]
             path.append(byte)
-            last.append(self.last_token(path, last))
+            last.append(self.last_token(bytes(path[-self.longest:]), last))
             for following, child in node.items():
                 if following >= 0:
                     open_.append((depth + 1, following, child))
@@ -129,8 +152,8 @@ class Vocabulary:
                     ids, at = [], depth
                     while at:
                         ids.append(last[at])
-                        at -= len(self.bytes_of[last[at]])
-                    found[child] = np.array(ids[::-1], "<u4").tobytes()
+                        at -= self.size_of[last[at]]
+                    found[child] = pack(f"<{len(ids)}I", *reversed(ids))
         return found
 
 
@@ -147,14 +170,14 @@ class Encoder:
         self.chunks: dict[str, bytes] = {}
 
     def _cut(self, text: str) -> list[str]:
-        if self.unassigned.search(text):
+        if max(text, default="") >= _FIRST_UNASSIGNED and self.unassigned.search(text):
             return [text[a:b] for _, (a, b) in self.library.pre_tokenize_str(text)]
         return self.word.findall(text)
 
     def _ids_of_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of texts that are encoded on their own."""
         cut = [self._cut(piece) for piece in pieces]
-        make_room(self.words, self.entries)
+        make_room(self.words, self.entries // 4)
         self.words |= self.vocabulary.encode_words({word for words in cut for word in words if word not in self.words})
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
@@ -198,7 +221,8 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(shared.value, entries)
         for batch in batches:
-            found = encoder.encode(batch.column(1).to_pylist())
+            # The trie of so many texts is small, whatever the size of a batch.
+            found = [ids for at in range(0, len(batch), _TOGETHER) for ids in encoder.encode(batch.column(1).slice(at, _TOGETHER).to_pylist())]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
             ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)], ["doc_id", "ids"])

@@ -102,7 +102,7 @@ def terms_of(chunk: Column) -> Column:
 
 
 def _count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term in each source of a block, from the terms of its chunks."""
+    """Documents and occurrences of each term of a block, the latter also by source, from the terms of its chunks."""
     entries = block["entries"][0].as_py()
     doc, chunk, n = _unpacked(block["counted"][0].as_py(), 3 * entries).reshape(3, -1).astype(np.int64)
     doc, chunk = (np.cumsum(steps) & 0xFFFFFFFF for steps in (doc, chunk))
@@ -122,9 +122,15 @@ def _count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
     n_docs, n_sources = len(source_of), len(sources.dictionary)
     different = np.unique(term * n_docs + doc)
     groups, docs = np.unique(different // n_docs * n_sources + source_of[different % n_docs], return_counts=True)
-    total = np.bincount(np.searchsorted(groups, term * n_sources + source_of[doc]), n, len(groups))
-    return pa.table({"lang": pa.repeat(block["lang"][0], len(groups)), "source": sources.dictionary.take(pa.array(groups % n_sources)),
-                     "term": names.dictionary.take(pa.array(groups // n_sources)), "docs": docs.astype(np.int64), "n": total.astype(np.int64)})
+    total = np.bincount(np.searchsorted(groups, term * n_sources + source_of[doc]), n, len(groups)).astype(np.int64)
+    # The sources of a term are neighbours, and go into one row.
+    starts = np.flatnonzero(np.diff(groups // n_sources, prepend=-1))
+    offsets = pa.array(np.append(starts, len(groups)).astype(np.int32))
+    docs_of_term, n_of_term = (np.add.reduceat(values, starts) if len(starts) else values for values in (docs.astype(np.int64), total))
+    return pa.table({"lang": pa.repeat(block["lang"][0], len(starts)), "term": names.dictionary.take(pa.array(groups[starts] // n_sources)),
+                     "docs": docs_of_term, "lang_n": n_of_term,
+                     "source": pa.ListArray.from_arrays(offsets, sources.dictionary.take(pa.array(groups % n_sources))),
+                     "n": pa.ListArray.from_arrays(offsets, pa.array(total))})
 
 
 def count_terms(blocks: DataFrame, least_docs: int) -> DataFrame:
@@ -137,11 +143,11 @@ def count_terms(blocks: DataFrame, least_docs: int) -> DataFrame:
     frequent = split.withColumn("enough", enough).where("enough").select("chunk", "term")
     found = chunks.drop("n_docs").join(frequent, "chunk").select(F.col("block").alias("in_block"), "number", "term")
     counted = (blocks.select("block", "lang", "sources", "entries", "counted").groupBy("block").cogroup(found.groupBy("in_block"))
-               .applyInArrow(_count_block, "lang string, source string, term string, docs long, n long"))
+               .applyInArrow(_count_block, "lang string, term string, docs long, lang_n long, source array<string>, n array<long>"))
     of_term = Window.partitionBy("lang", "term")
-    return (counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
-            .withColumns({"lang_docs": F.sum("docs").over(of_term), "lang_n": F.sum("n").over(of_term)})
-            .where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"))
+    kept = counted.withColumns({c: F.sum(c).over(of_term) for c in ("docs", "lang_n")}).where(F.col("docs") >= least_docs)
+    return (kept.select("lang", "term", "lang_n", F.explode(F.arrays_zip("source", "n")).alias("of")).select("lang", "term", "lang_n", "of.*")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.first("lang_n").alias("lang_n")))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
