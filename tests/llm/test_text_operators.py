@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topicpulse.llm import chat, exact_dedup, fixity, minhash, packing, quality, repeats, simhash, source_mix, token_counts
+from topicpulse.llm import chat, exact_dedup, fixity, frames, minhash, packing, quality, repeats, simhash, source_mix, token_counts, tokens
 from topicpulse.llm.components import connected_components
 from topicpulse.llm.queries import tokenizer_definition
 
@@ -114,6 +115,26 @@ def test_packing_places_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing, definition).count() == 0
 
 
+def test_word_ids_equal_the_library_for_odd_texts():
+    """Special tokens in any case, letters that get a mark in lower case, and marks before a stop."""
+    definition = tokenizer_definition("word_bpe_49k.json")
+    library, words = Tokenizer.from_str(definition), tokens.WordIds(definition)
+    rng = Random(8)
+    parts = ["x", " ", " ", "<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOf", "KADİ", "İ", "i\u0307", "e\u0301", "\u0301", "ß", "ΑΣ", ".", ",", "!", "'s", "'S", "42", "\u2003", "\x85", "\n"]
+    for _ in range(8000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 8)))
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_likely_members_hold_all_members(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "key")
+    members = spark.range(0, 20_000, 40).select(F.col("id").cast("int"))
+    got = {r.key for r in frames.likely_members(rows, "key", members).collect()}
+    assert got >= set(range(0, 20_000, 40)) and len(got) < 3_000
+    assert len(frames.likely_members(rows, "key", members, max_table_bytes=1).columns) == 1
+    assert frames.likely_members(rows, "key", members.where("false")).count() == 0
+
+
 def test_layout_is_tight_and_complete():
     random = np.random.default_rng(1)
     for _ in range(30):

@@ -76,16 +76,16 @@ def test_audit_accounts_for_every_landed_row(spark, odd_dir):
 def test_reloading_twice_changes_nothing_more(spark, sf_small):
     t = TableSet(spark, sf_small)
     root = new_workspace(spark, "reload")
-    stores = [sync.page_store(spark, root, t.path("page_facts")), sync.query_store(spark, root, t.path("query_facts"))]
+    stores = [sync.page_table(spark, root, t.page_facts), sync.query_table(spark, root, t.query_facts)]
     first, last = dt.date(2023, 12, 24), dt.date(2023, 12, 31)
-    others = [rows_of(s.current().where(~F.col("date").between(F.lit(first), F.lit(last))), "seq") for s in stores]
+    others = [rows_of(s.rows().where(~F.col("date").between(F.lit(first), F.lit(last))), "seq") for s in stores]
     once, twice = (sync.reload_days(*stores, t.traffic_reports, t.search_reports, t.posts, first, last).cache() for _ in range(2))
     key = ["table_name", "page_id", "query", "metric", "date"]
     assert once.count() == once.select(key).distinct().count() > 0
     assert once.select(*key, "new_value").exceptAll(twice.select(*key, "old_value")).isEmpty()
     assert {r.change for r in twice.select("change").distinct().collect()} == {"same"} and twice.count() == once.count()
     for store, before in zip(stores, others, strict=True):
-        rows = store.current()
+        rows = store.rows()
         inside = rows.where(F.col("date").between(F.lit(first), F.lit(last)))
         assert inside.count() == inside.select(*store.key).distinct().count()
         assert rows_of(rows.where(~F.col("date").between(F.lit(first), F.lit(last))), "seq") == before
@@ -94,7 +94,7 @@ def test_reloading_twice_changes_nothing_more(spark, sf_small):
 def test_first_load_into_empty_tables_is_complete(spark, sf_small):
     t = TableSet(spark, sf_small)
     root = new_workspace(spark, "first-load")
-    stores = [sync.page_store(spark, root, None), sync.query_store(spark, root, None)]
+    stores = [sync.page_table(spark, root), sync.query_table(spark, root)]
     added = [sync.sync_facts(*stores, t.traffic_reports, t.search_reports, t.posts, "2024-01-31", start=dt.date(2016, 1, 1)) for _ in range(2)]
     assert added[0]["pages_added"] > 0 and added[0]["queries_added"] > 0
     assert added[1] == {"pages_added": 0, "queries_added": 0}

@@ -30,64 +30,76 @@ def _rows(df):
 
 def test_append_gives_landed_values_precedence(spark, sf_small):
     t = TableSet(spark, sf_small)
-    store = sync.page_store(spark, new_workspace(spark, "t-append"), t.path("page_facts"))
-    before = store.max_seq()
-    landed = ingest.landed_page_rows(t.traffic_reports, t.search_reports, t.posts)
-    n = sync.append_page_rows(store, landed)
+    table = sync.page_table(spark, new_workspace(spark, "t-append"), t.page_facts)
+    before = table.max_seq()
+    traffic = ingest.drop_landed_copies(t.traffic_reports)
+    landed = ingest.landed_page_rows(traffic, t.search_reports, t.posts)
+    n = sync.append_landed(table, None, traffic, t.search_reports, t.posts)["pages_added"]
     assert n == landed.count() > 0
-    appended = store.current().where(F.col("seq") > before)
-    assert appended.agg(F.min("seq")).first()[0] > before
-    assert appended.select("seq").distinct().count() == n
-    # Later landing order means larger seq.
-    ordered = appended.join(landed.select("page_id", "metric", "date", "landed_at", "file_id", "row_no", "value"),
-                            ["page_id", "metric", "date", "value"])
-    assert ordered.count() >= n
+    appended = table.rows().where(F.col("seq") > before)
+    assert appended.count() == appended.select("seq").distinct().count() == n
+    # Later landing order means larger seq: both orders name the same winner of every key.
+    key = ["page_id", "metric", "date"]
+    winners = ingest.winning_rows(landed.select(*key, "landed_at", "file_id", "row_no", "value"), key).select(*key, "value")
+    assert diff_rows(_rows(winners), _rows(jobs.facts.newest_rows(appended, key).select(*key, "value")), tol=0) == []
     # Empty input appends nothing.
-    assert store.append(spark.createDataFrame([], PAGE_FACTS)) == 0
+    assert table.append(spark.createDataFrame([], PAGE_FACTS)) == 0
 
 
 def test_seq_rises_with_landing_order(spark):
     rows = spark.createDataFrame(
-        [(dt.datetime(2020, 1, 2), 5, 1, "a"), (dt.datetime(2020, 1, 1), 9, 3, "a"), (dt.datetime(2020, 1, 2), 5, 0, "a"),
-         (dt.datetime(2020, 1, 2), 4, 7, "a")],
+        [(dt.datetime(2020, 1, 2), 5, 1, "ctr"), (dt.datetime(2020, 1, 1), 9, 3, "ctr"), (dt.datetime(2020, 1, 2), 5, 0, "ctr"),
+         (dt.datetime(2020, 1, 2), 4, 7, "ctr"), (dt.datetime(2020, 1, 2), 4, 7, "clicks"), (dt.datetime(2020, 1, 1, 5), 1, 0, "sessions")],
         "landed_at timestamp_ntz, file_id long, row_no int, metric string",
     ).repartition(3)
-    got = [(r.file_id, r.row_no) for r in ingest.assign_seq(rows, 100).orderBy("seq").collect()]
-    assert got == [(9, 3), (4, 7), (5, 0), (5, 1)]
-    assert ingest.assign_seq(rows, 100).agg(F.min("seq")).first()[0] > 100
+    numbered = ingest.assign_seq(rows, ingest.landing_offsets(rows), 100)
+    got = [(r.file_id, r.row_no) for r in numbered.orderBy("seq").collect()]
+    assert got == [(9, 3), (1, 0), (4, 7), (4, 7), (5, 0), (5, 1)]
+    assert numbered.agg(F.min("seq")).first()[0] > 100 and numbered.select("seq").distinct().count() == 6
+
+
+def test_numbering_needs_no_sort_of_the_rows(spark, sf_small):
+    t = TableSet(spark, sf_small)
+    landed = ingest.landed_page_rows(t.traffic_reports, t.search_reports, t.posts)
+    numbered = ingest.assign_seq(landed, ingest.landing_offsets(t.traffic_reports, t.search_reports), 0)
+    plan = numbered._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan
+    # The number parsing of a report stays out of the filter on its scan.
+    scans = [line for line in plan.splitlines() if "Filter" in line]
+    assert scans and not any("size(array" in line or "try_cast" in line for line in scans)
 
 
 def test_sync_is_idempotent(spark, sf_small):
     t = TableSet(spark, sf_small)
     root = new_workspace(spark, "t-sync")
-    pages = sync.page_store(spark, root, t.path("page_facts"))
-    queries = sync.query_store(spark, root, t.path("query_facts"))
+    pages = sync.page_table(spark, root, t.page_facts)
+    queries = sync.query_table(spark, root, t.query_facts)
     first = sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, "2024-01-31")
     assert first["pages_added"] > 0 and first["queries_added"] > 0
     after_first = _rows(pages.newest())
-    missing_after = sync.missing_dates(pages.current(), queries.current(), "2024-01-31").count()
+    missing_after = sync.missing_dates(pages.rows(), queries.rows(), "2024-01-31").count()
     second = sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, "2024-01-31")
     assert second["pages_added"] == 0 and second["queries_added"] == 0
     assert diff_rows(after_first, _rows(pages.newest())) == []
-    assert sync.missing_dates(pages.current(), queries.current(), "2024-01-31").count() == missing_after
+    assert sync.missing_dates(pages.rows(), queries.rows(), "2024-01-31").count() == missing_after
     # Compacted: one row per key.
-    assert pages.current().count() == pages.newest().count()
+    assert pages.rows().count() == pages.newest().count()
 
 
 def test_sync_restart_after_partial_run(spark, sf_small):
     t = TableSet(spark, sf_small)
     full_root = new_workspace(spark, "t-sync-full")
-    pages = sync.page_store(spark, full_root, t.path("page_facts"))
-    queries = sync.query_store(spark, full_root, t.path("query_facts"))
+    pages = sync.page_table(spark, full_root, t.page_facts)
+    queries = sync.query_table(spark, full_root, t.query_facts)
     sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, "2024-01-31")
     # A run stopped after its page append: the query append and compaction never happened.
     root = new_workspace(spark, "t-sync-stopped")
-    p2 = sync.page_store(spark, root, t.path("page_facts"))
-    q2 = sync.query_store(spark, root, t.path("query_facts"))
-    gaps = sync.missing_dates(p2.current(), q2.current(), "2024-01-31")
-    rows = ingest.landed_page_rows(ingest.drop_landed_copies(t.traffic_reports),
-                                   ingest.drop_landed_copies(t.search_reports), t.posts)
-    sync.append_page_rows(p2, rows.join(F.broadcast(gaps), ["feed", "date"], "left_semi"))
+    p2 = sync.page_table(spark, root, t.page_facts)
+    q2 = sync.query_table(spark, root, t.query_facts)
+    gaps = sync.missing_dates(p2.rows(), q2.rows(), "2024-01-31")
+    missing = gaps.withColumnRenamed("date", "report_date")
+    traffic, search = (ingest.drop_landed_copies(rows.join(missing, ["feed", "report_date"], "left_semi")) for rows in (t.traffic_reports, t.search_reports))
+    sync.append_landed(p2, None, traffic, search, t.posts)
     sync.sync_facts(p2, q2, t.traffic_reports, t.search_reports, t.posts, "2024-01-31")
     assert diff_rows(_rows(pages.newest()), _rows(p2.newest())) == []
     assert diff_rows(_rows(queries.newest()), _rows(q2.newest())) == []
@@ -113,8 +125,8 @@ def test_gap_retention_edges(spark):
 def test_dedup_is_idempotent(spark, sf_small):
     t = TableSet(spark, sf_small)
     root = new_workspace(spark, "t-dedup")
-    stores = {"page_facts": sync.page_store(spark, root, t.path("page_facts")),
-              "query_facts": sync.query_store(spark, root, t.path("query_facts"))}
+    stores = {"page_facts": sync.page_table(spark, root, t.page_facts),
+              "query_facts": sync.query_table(spark, root, t.query_facts)}
     first = {r.table_name: r for r in sync.dedup_report(spark, stores).collect()}
     assert first["page_facts"].rows_before == t.page_facts.count()
     assert first["page_facts"].rows_after == t.page_facts.select("page_id", "metric", "date").distinct().count()
@@ -201,10 +213,9 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf_small):
     report_stream.run_report_stream(spark, glob_path, t.posts, f"{root}/facts", f"{root}/ckpt", max_files_per_trigger=2,
                                     compact_every=2)
     got = report_stream.stream_facts(spark, f"{root}/facts")
-    # After the final compaction the store holds one row per key.
-    store = report_stream.fact_store(spark, f"{root}/facts")
-    assert any(c.kind.startswith("compact") for c in store.commits())
-    assert store.current().count() == got.count()
+    # After the final compaction the table holds one row per key.
+    table = report_stream.fact_table(spark, f"{root}/facts")
+    assert table.rows().count() == got.count()
     in_scope = t.traffic_reports.where(F.to_date("landed_at").isin(days[:8]))
     batch = ingest.winning_rows(report_stream.traffic_facts(in_scope, t.posts), report_stream.FACT_KEY)
     want = batch.select(*report_stream.FACT_KEY, "value")
@@ -215,8 +226,8 @@ def test_stream_restart_neither_loses_nor_doubles(spark, sf_small):
 def test_pull_sync_lets_landed_values_win(spark, sf_small):
     t = TableSet(spark, sf_small)
     root = new_workspace(spark, "t-pull")
-    pages = sync.page_store(spark, root, t.path("page_facts"))
-    queries = sync.query_store(spark, root, t.path("query_facts"))
+    pages = sync.page_table(spark, root, t.page_facts)
+    queries = sync.query_table(spark, root, t.query_facts)
     sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, "2024-01-31", "PULL")
     got = _rows(pages.newest())
     # Brute force: the winning landed row per key, else the stored newest value.
@@ -229,26 +240,36 @@ def test_pull_sync_lets_landed_values_win(spark, sf_small):
     assert diff_rows(_rows(want), got, tol=0) == []
 
 
-def test_compaction_rewrites_only_touched_months(spark, sf_small):
+def _files_of_month(table, month):
+    return sorted(glob.glob(os.path.join(table.path.replace("file:", ""), f"month={month}", "part-*")))
+
+
+def test_compaction_rewrites_only_the_given_months(spark, sf_small):
     t = TableSet(spark, sf_small)
-    store = sync.page_store(spark, new_workspace(spark, "t-compact"), t.path("page_facts"))
-    store.compact()
-    top = store.max_seq()
+    table = sync.page_table(spark, new_workspace(spark, "t-compact"), t.page_facts)
+    table.compact()
+    top = table.max_seq()
     # Made-up restatements: two existing keys of one month get new values, plus one new key.
     some = t.page_facts.where(F.col("date").between("2022-03-01", "2022-03-31")).orderBy("seq").limit(2).collect()
     restated = [(top + 1 + i, r.page_id, r.metric, r.date, -1.0 - i) for i, r in enumerate(some)]
     restated.append((top + 10, 424242, "pageviews", dt.date(2022, 3, 15), 7.0))
-    assert store.append(spark.createDataFrame(restated, PAGE_FACTS)) == 3
-    before, after = store.compact()
-    last = store.commits()[-1]
-    assert last.kind == "compact_months" and last.months == [dt.date(2022, 3, 1)]
+    others = {month: _files_of_month(table, month) for month in ("2022-02-01", "2022-04-01")}
+    march = _files_of_month(table, "2022-03-01")
+    assert table.append(spark.createDataFrame(restated, PAGE_FACTS)) == 3
+    table.compact([dt.date(2022, 3, 1)])
+    assert {month: _files_of_month(table, month) for month in others} == others and all(others.values())
+    assert not set(march) & set(_files_of_month(table, "2022-03-01"))
     everything = t.page_facts.unionByName(spark.createDataFrame(restated, PAGE_FACTS))
     want = jobs.facts.newest_rows(everything, ["page_id", "metric", "date"]).drop("seq")
-    assert diff_rows(_rows(want), _rows(store.newest()), tol=0) == []
-    assert after == store.current().count() == want.count()
-    # Nothing appended since: compaction rewrites nothing.
-    n = len(store.commits())
-    assert store.compact() == (after, after) and len(store.commits()) == n
+    assert diff_rows(_rows(want), _rows(table.rows().drop("seq")), tol=0) == []
+
+
+def test_months_prune_the_folders_that_are_read(spark, sf_small):
+    table = sync.page_table(spark, new_workspace(spark, "t-prune"), TableSet(spark, sf_small).page_facts)
+    one = table.rows([dt.date(2022, 3, 1)])
+    assert len(one.inputFiles()) >= 1 and one.select(F.trunc("date", "month")).distinct().collect() == [(dt.date(2022, 3, 1),)]
+    plan = one._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan or "PartitionFilters: [(month" in plan
 
 
 def test_taxonomy_import_replaces_current_dimensions(spark, sf_small):
@@ -264,32 +285,14 @@ def test_taxonomy_import_replaces_current_dimensions(spark, sf_small):
     assert cms.load_dimension(spark, out, "page_slugs").where(F.col("slug").isNull()).count() == 0
 
 
-def test_compacted_batches_are_no_longer_read(spark, sf_small):
-    t = TableSet(spark, sf_small)
-    store = sync.page_store(spark, new_workspace(spark, "t-sources"), t.path("page_facts"))
-    store.compact()
-    for round_no in range(3):
-        top = store.max_seq()
-        batch = [(top + 1, 7, "pageviews", dt.date(2022, 5, 1 + round_no), float(round_no))]
-        store.append(spark.createDataFrame(batch, PAGE_FACTS))
-        store.compact()
-    # The full compaction plus the latest month-wise rewrite of May 2022.
-    assert len(store.sources()) == 2
-    got = {r.date.day: r.value for r in store.newest().where("page_id = 7 AND date >= '2022-05-01'").collect()}
-    assert got == {1: 0.0, 2: 1.0, 3: 2.0}
-
-
 def test_first_load_into_empty_tables_and_pull_of_one_week(spark, sf_small, tmp_path):
     import datetime as dt
     t = TableSet(spark, sf_small)
-    for name in ("page_facts", "query_facts"):
-        getattr(t, name).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
-    pages = sync.page_store(spark, str(tmp_path / "store"), str(tmp_path / "page_facts.parquet"))
-    queries = sync.query_store(spark, str(tmp_path / "store"), str(tmp_path / "query_facts.parquet"))
+    pages, queries = sync.page_table(spark, str(tmp_path)), sync.query_table(spark, str(tmp_path))
     end = dt.date(2023, 12, 10)
     added = sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, end, "PULL", start=6)
     assert added["pages_added"] > 0
-    days = pages.current().agg(F.min("date"), F.max("date")).first()
+    days = pages.rows().agg(F.min("date"), F.max("date")).first()
     assert dt.date(2023, 12, 4) <= days[0] and days[1] <= end
 
 

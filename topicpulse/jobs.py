@@ -292,17 +292,17 @@ def load_search_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_page_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all landed page-level values as facts; return the newest facts."""
     t = TableSet(spark, tables_dir)
-    store = sync.page_store(spark, new_workspace(spark, "append_page_metrics"), t.path("page_facts"))
-    sync.append_page_rows(store, ingest.landed_page_rows(t.traffic_reports, t.search_reports, t.posts))
-    return store.newest()
+    pages = sync.page_table(spark, new_workspace(spark, "append_page_metrics"), t.page_facts)
+    sync.append_landed(pages, None, t.traffic_reports, t.search_reports, t.posts)
+    return pages.newest()
 
 
 def append_search_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append landed query-level search values as facts; return the newest query facts."""
     t = TableSet(spark, tables_dir)
-    store = sync.query_store(spark, new_workspace(spark, "append_search_metrics"), t.path("query_facts"))
-    sync.append_query_rows(store, ingest.landed_query_rows(t.search_reports))
-    return store.newest()
+    queries = sync.query_table(spark, new_workspace(spark, "append_search_metrics"), t.query_facts)
+    sync.append_landed(None, queries, None, t.search_reports, None)
+    return queries.newest()
 
 
 def missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,8 +315,8 @@ def sync_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fill missing days from landed reports, append and compact; return the page facts."""
     t = TableSet(spark, tables_dir)
     root = new_workspace(spark, "sync_facts")
-    pages = sync.page_store(spark, root, t.path("page_facts"))
-    queries = sync.query_store(spark, root, t.path("query_facts"))
+    pages = sync.page_table(spark, root, t.page_facts)
+    queries = sync.query_table(spark, root, t.query_facts)
     sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "SYNC")
     return pages.newest()
 
@@ -325,11 +325,11 @@ def dedup_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact both fact tables to the newest row per key and report the rows removed."""
     t = TableSet(spark, tables_dir)
     root = new_workspace(spark, "dedup_facts")
-    stores = {
-        "page_facts": sync.page_store(spark, root, t.path("page_facts")),
-        "query_facts": sync.query_store(spark, root, t.path("query_facts")),
+    tables = {
+        "page_facts": sync.page_table(spark, root, t.page_facts),
+        "query_facts": sync.query_table(spark, root, t.query_facts),
     }
-    return sync.dedup_report(spark, stores)
+    return sync.dedup_report(spark, tables)
 
 
 # ---- panels, reports and exports ---------------------------------------------------------
@@ -499,8 +499,8 @@ def sync_facts_pull(spark: SparkSession, tables_dir: str) -> DataFrame:
     restated reports replace stored values; return the compacted page facts."""
     t = TableSet(spark, tables_dir)
     root = new_workspace(spark, "sync_facts_pull")
-    pages = sync.page_store(spark, root, t.path("page_facts"))
-    queries = sync.query_store(spark, root, t.path("query_facts"))
+    pages = sync.page_table(spark, root, t.page_facts)
+    queries = sync.query_table(spark, root, t.query_facts)
     sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "PULL")
     return pages.newest()
 
@@ -525,9 +525,9 @@ def trends_from_reports(spark: SparkSession, tables_dir: str, start: dt.date = d
     """First load of a new site: fill empty fact tables from the landed reports and score the landed months."""
     t = TableSet(spark, tables_dir)
     root = new_workspace(spark, "trends_from_reports")
-    pages, queries = sync.page_store(spark, root, None), sync.query_store(spark, root, None)
+    pages, queries = sync.page_table(spark, root), sync.query_table(spark, root)
     sync.sync_facts(pages, queries, t.traffic_reports, t.search_reports, t.posts, SYNC_AS_OF, "SYNC", start)
-    inputs = trend.TrendInputs(pages.current(), queries.current(), t.post_term_links, saved_scheme(t.topic_scheme))
+    inputs = trend.TrendInputs(pages.rows(), queries.rows(), t.post_term_links, saved_scheme(t.topic_scheme))
     return trend.save_trend_index(inputs, snapshots.SnapshotStore(spark, f"{root}/trends"))
 
 
@@ -562,8 +562,8 @@ def reload_week(spark: SparkSession, tables_dir: str, end: dt.date = dt.date(202
     """Pull the days up to ``end`` again from the landed reports and list what changed in the facts."""
     t = TableSet(spark, tables_dir)
     root = new_workspace(spark, "reload_week")
-    pages = sync.page_store(spark, root, t.path("page_facts"))
-    queries = sync.query_store(spark, root, t.path("query_facts"))
+    pages = sync.page_table(spark, root, t.page_facts)
+    queries = sync.query_table(spark, root, t.query_facts)
     return sync.reload_days(pages, queries, t.traffic_reports, t.search_reports, t.posts, end - dt.timedelta(days=days_back), end)
 
 

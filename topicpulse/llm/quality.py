@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.llm.frames import saved
+from topicpulse.llm.frames import likely_members, saved
 
 ORDER = 5
 #: N-grams and contexts of both models that are in memory at once, 12 bytes each.
@@ -275,7 +275,9 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     """
     docs = docs.drop("perplexity", "kept")
     ids = labels.select(F.col("doc_id").alias("__trusted"))
-    trusted = saved(docs.select(doc_id, text, lang).join(ids, F.col(doc_id) == F.col("__trusted"), "left_semi").withColumn("half", _half(text)), "trusted-text")
+    # Texts that are surely not trusted are dropped where they lie, so only the trusted ones are moved.
+    likely = likely_members(docs.select(doc_id, text, lang), doc_id, ids)
+    trusted = saved(likely.join(ids.hint("shuffle_merge"), F.col(doc_id) == F.col("__trusted"), "left_semi").withColumn("half", _half(text)), "trusted-text")
     models = fit_models(trusted, text, max_ngrams)
     scored = saved(with_perplexity(trusted, models, text).select(F.col(lang).alias("__lang"), F.log("perplexity").alias("log"), F.octet_length(text).alias("size")), "trusted-scores")
     median = F.percentile_approx("log", 0.5, 10_000)

@@ -58,30 +58,28 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     any target. NULL is a source of its own. Equal rows are separate documents.
     The same rows and seed give the same mix.
     """
-    rows = docs.drop(*MIX_COLUMNS).withColumn("size", word_count(F.col(text)))
+    # NULL is a source too, and joins need a key that is never NULL.
+    key = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
+    rows = docs.drop(*MIX_COLUMNS).withColumns({"size": word_count(F.col(text)), "__key": key})
     salts = salts_for(docs.count())
     # Buckets in the order of size: a class of similar sizes, then a share of it.
     size_class = F.floor(F.log2(F.col("size") + 1) * 4)
     share = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(salts))
     rows = rows.withColumn("__bucket", size_class * salts + share)
-    counts = saved(rows.groupBy(F.col(source).alias("source"), "__bucket")
-                   .agg(F.count("*").alias("__rows"), F.sum("size").alias("__size")), "source-sizes")
-    sizes = counts.groupBy("source").agg(F.sum("__size").alias("source_size"))
-    targets = source_targets(sizes, "source", weights, max_repeats).withColumnRenamed("source", "__source")
-    starts = (bucket_starts(counts, ["source"], "__bucket", "__rows")
-              .join(targets, F.col("source").eqNullSafe(F.col("__source"))).drop("__source", "__rows", "__size")
-              .withColumnRenamed("source", source))
-    parts = F.round(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)) * _PARTS)
-    starts = starts.withColumn("__parts", F.coalesce(parts, F.lit(0)).cast("long"))
+    counts = saved(rows.groupBy("__key", "__bucket").agg(F.first(source).alias("source"), F.count("*").alias("__rows"), F.sum("size").alias("__size")), "source-sizes")
+    sizes = counts.groupBy("__key").agg(F.first("source").alias("source"), F.sum("__size").alias("source_size"))
+    targets = source_targets(sizes, "source", weights, max_repeats)
+    parts = F.coalesce(F.round(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)) * _PARTS), F.lit(0)).cast("long")
+    starts = (bucket_starts(counts, ["__key"], "__bucket", "__rows").drop("source", "__rows", "__size")
+              .join(targets.drop("source").withColumn("__parts", parts), "__key"))
     order = [F.col("size"), F.xxhash64(F.col(doc_id), F.lit(seed + 1)), F.col(doc_id)]
     # The offsets are chosen on ids and sizes alone; only the mix itself moves whole rows.
-    sizes_only = numbered(rows.select(source, doc_id, "size", "__bucket"), [source], "__bucket", order, starts, "__place")
-    offsets = saved(_nearest_offsets(sizes_only, source, seed), "mix-offsets")
-    starts = starts.join(offsets, F.col(source).eqNullSafe(F.col("__source"))).drop("__source")
-    return (numbered(rows, [source], "__bucket", order, starts, "__place")
+    sizes_only = numbered(rows.select("__key", doc_id, "size", "__bucket"), ["__key"], "__bucket", order, starts, "__place")
+    starts = starts.join(saved(_nearest_offsets(sizes_only, "__key", seed), "mix-offsets"), "__key")
+    return (numbered(rows, ["__key"], "__bucket", order, starts, "__place")
             .withColumn("copies", _crossings(F.col("__offset")))
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .drop("__bucket", "__place", "__parts", "__offset"))
+            .drop("__key", "__bucket", "__place", "__parts", "__offset"))
 
 
 def _crossings(offset: Column) -> Column:
@@ -91,12 +89,12 @@ def _crossings(offset: Column) -> Column:
 
 
 def _nearest_offsets(placed: DataFrame, source: str, seed: int) -> DataFrame:
-    """``(__source, __offset)``: of some random offsets per source, the one whose words come nearest to the target."""
+    """``(<source>, __offset)``: of some random offsets per source, the one whose words come nearest to the target."""
     offsets = [F.pmod(F.xxhash64(F.col(source), F.lit(seed + 2 + i)), F.lit(_PARTS)) for i in range(_OFFSETS)]
     taken = [F.sum(_crossings(offset) * F.col("size")).alias(f"__taken{i}") for i, offset in enumerate(offsets)]
     sums = placed.groupBy(source).agg(F.first("target").alias("target"), *taken)
     choices = [F.struct(F.abs(F.col(f"__taken{i}") - F.col("target")).alias("miss"), offset.alias("offset")) for i, offset in enumerate(offsets)]
-    return sums.select(F.col(source).alias("__source"), F.least(*choices)["offset"].alias("__offset"))
+    return sums.select(source, F.least(*choices)["offset"].alias("__offset"))
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:

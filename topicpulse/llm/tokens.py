@@ -16,6 +16,7 @@ import sys
 from hashlib import sha256
 from itertools import islice
 from types import ModuleType
+from unicodedata import normalize
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -50,8 +51,11 @@ def make_room(known: dict, entries: int) -> None:
 
 
 def _without_stop(chunk: bytes) -> bytes | None:
-    """The letters before a final comma or full stop, if the chunk has nothing else."""
-    return chunk[:-1] if chunk[-1:] in (b",", b".") and chunk[:-1].decode().isalpha() else None
+    """The letters before a final comma or full stop, if the chunk has nothing else.
+
+    Some letters get a mark of their own in lower case, which would join the stop. They don't count.
+    """
+    return chunk[:-1] if chunk[-1:] in (b",", b".") and normalize("NFC", chunk[:-1].decode()).lower().isalpha() else None
 
 
 class WordIds:
@@ -59,6 +63,7 @@ class WordIds:
 
     def __init__(self, definition: str, entries: int = CACHE_ENTRIES):
         self.tokenizer, self.entries = load_tokenizer(definition), entries
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = worker_cache("ids " + sha256(definition.encode()).hexdigest())
 
     def _learn(self, words: list[bytes]) -> None:
@@ -66,7 +71,11 @@ class WordIds:
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found, strict=True))
 
     def encode(self, text: bytes) -> bytes:
-        words = text.lower().split()
+        lower = text.lower()
+        if any(token in lower for token in self.special):
+            # Case and neighbours decide whether this is a special token.
+            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        words = lower.split()
         if set(words).difference(self.known):
             make_room(self.known, self.entries)
             new = set(words).difference(self.known)

@@ -2,25 +2,26 @@
 
 Page-level rows are keyed to pages through post slugs with an equi-join; the
 slug dimension has one row per slug. Landed rows get fact versions (``seq``)
-that rise with (landed_at, file_id, row_no) through a distributed sort, never
-a single-partition window.
+that rise with (landed_at, file_id, row_no), from the row counts of the landed files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicpulse.functions.joins import broadcast_if_small
 from topicpulse.operators.facts import FEED_METRICS
 from topicpulse.operators.taxonomy import post_slugs
-from topicpulse.session import checkpointed
+from topicpulse.session import stored
 from topicpulse.sources import reports
 
 # Longest stored query text, in characters.
 MAX_QUERY_CHARS = 250
 # Order in which landed rows receive rising versions.
 LANDING_ORDER = ("landed_at", "file_id", "row_no")
+METRICS = tuple(dict.fromkeys(m for metrics in FEED_METRICS.values() for m in metrics))
 
 
 def slug_dimension(posts: DataFrame) -> DataFrame:
@@ -37,31 +38,37 @@ def resolve_page_ids(rows: DataFrame, posts: DataFrame, slug_col: str = "slug")
     """Add ``page_id`` by exact, case-sensitive slug match; rows with a NULL slug,
     no match or a page id <= 0 are dropped.
 
-    The slug dimension is broadcast when it is small enough; otherwise the join
-    shuffles on the slug and adaptive execution splits hot slugs.
+    The slugs are saved first, so the planner knows their size: small ones are broadcast,
+    otherwise the join shuffles on the slug and adaptive execution splits hot slugs.
     """
-    dim = slug_dimension(posts).where(F.col("page_id") > 0).withColumnRenamed("slug", slug_col)
-    return rows.where(F.col(slug_col).isNotNull()).join(broadcast_if_small(dim), slug_col)
+    return _with_page_ids(rows, _page_slugs(posts), slug_col)
+
+
+def _page_slugs(posts: DataFrame) -> DataFrame:
+    return stored(slug_dimension(posts).where(F.col("page_id") > 0), "page-slugs")
+
+
+def _with_page_ids(rows: DataFrame, pages: DataFrame, slug_col: str = "slug") -> DataFrame:
+    return rows.where(F.col(slug_col).isNotNull()).join(pages.withColumnRenamed("slug", slug_col), slug_col)
 
 
-def landed_page_rows(traffic: DataFrame, search: DataFrame, posts: DataFrame) -> DataFrame:
+def landed_page_rows(traffic: DataFrame, search: DataFrame | None, posts: DataFrame) -> DataFrame:
     """``(feed, file_id, row_no, landed_at, page_id, metric, date, value)`` of all
     landed page-level values of resolved pages: seven pageview metrics, scroll
-    events and the four page-level search metrics."""
-    def metrics_of(rows: DataFrame, feed: str, slug: str) -> DataFrame:
-        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS[feed]])
-        return rows.select(F.lit(feed).alias("feed"), "file_id", "row_no", "landed_at", "date", F.col(slug).alias("slug"), values.alias("m"))
-
-    search_pages = reports.load_search_reports(search, keep_landing=True).where(F.col("feed") == "sp")
-    landed = (
-        metrics_of(reports.load_pageviews(traffic, keep_landing=True), "pv", "slug")
-        .unionByName(metrics_of(reports.load_scroll_events(traffic, keep_landing=True), "ev", "slug"))
-        .unionByName(metrics_of(search_pages, "sp", "key_slug"))
-    )
-    # Pages are looked up once per landed row, before it becomes a row per metric.
-    return resolve_page_ids(landed, posts).withColumn("m", F.explode("m")).select(
-        "feed", "file_id", "row_no", "landed_at", "page_id", "m.metric", "date", "m.value"
-    )
+    events and the four page-level search metrics (without ``search``: none of these)."""
+    pages = _page_slugs(posts)
+
+    def metrics_of(rows: DataFrame, feed: str, slug: str = "slug") -> DataFrame:
+        # Pages are looked up once per landed row, before it becomes a row per metric.
+        placed = _with_page_ids(rows, pages, slug).withColumn("feed", F.lit(feed))
+        return placed.unpivot(["feed", "file_id", "row_no", "landed_at", "page_id", "date"], list(FEED_METRICS[feed]), "metric", "value").select(
+            "feed", "file_id", "row_no", "landed_at", "page_id", "metric", "date", "value")
+
+    found = (metrics_of(reports.load_pageviews(traffic, keep_landing=True), "pv")
+             .unionByName(metrics_of(reports.load_scroll_events(traffic, keep_landing=True), "ev")))
+    if search is None:
+        return found
+    return found.unionByName(metrics_of(reports.load_search_reports(search, keep_landing=True).where(F.col("feed") == "sp"), "sp", "key_slug"))
 
 
 def landed_query_rows(search: DataFrame) -> DataFrame:
@@ -72,26 +79,33 @@ def landed_query_rows(search: DataFrame) -> DataFrame:
         (F.col("feed") == "st") & reports.volume_ok()
     )
     query = F.nullif(F.substring(F.col("key_slug"), 1, MAX_QUERY_CHARS), F.lit(""))
-    return st.select(
-        F.lit("st").alias("feed"), "file_id", "row_no", "landed_at", query.alias("query"), "date",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS["st"]])).alias("m"),
-    ).select("feed", "file_id", "row_no", "landed_at", "query", "m.metric", "date", "m.value")
-
-
-def assign_seq(rows: DataFrame, base: Column | int, order: tuple[str, ...] = LANDING_ORDER,
-               tie: tuple[str, ...] = ("metric",)) -> DataFrame:
-    """Add ``seq`` values above ``base`` that rise with ``order``.
-
-    A global sort range-partitions the rows, so partition i holds smaller keys
-    than partition i + 1; ``monotonically_increasing_id`` then rises with the
-    sort order across partitions. Values are unique and rising, not dense.
-    The input is checkpointed first: the sort samples its input to find the
-    range bounds, and that pass then reads saved rows instead of recomputing
-    the landed-row pipeline.
+    return st.withColumn("query", query).unpivot(
+        ["feed", "file_id", "row_no", "landed_at", "query", "date"], list(FEED_METRICS["st"]), "metric", "value").select(
+        "feed", "file_id", "row_no", "landed_at", "query", "metric", "date", "value")
+
+
+def landing_offsets(*landed: DataFrame) -> DataFrame:
+    """``(landed_at, file_id, offset)``: the versions taken up by all files that landed before.
+
+    Files are counted by day first, so what is summed in one task has a row per day.
+    """
+    rows = reduce(DataFrame.unionByName, [df.select("landed_at", "file_id", "row_no") for df in landed])
+    files = rows.groupBy("landed_at", "file_id").agg(((F.max("row_no") + 1) * len(METRICS)).cast("long").alias("size")).withColumn("day", F.to_date("landed_at"))
+    in_day = Window.partitionBy("day").orderBy("landed_at", "file_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = files.groupBy("day").agg(F.sum("size").alias("day_size")).withColumn("before", F.coalesce(F.sum("day_size").over(earlier), F.lit(0)))
+    placed = files.withColumn("upto", F.sum("size").over(in_day)).join(days, "day")
+    return stored(placed.select("landed_at", "file_id", (F.col("before") + F.col("upto") - F.col("size")).alias("offset")), "landing-offsets")
+
+
+def assign_seq(rows: DataFrame, offsets: DataFrame, base: int) -> DataFrame:
+    """Add ``seq`` values above ``base`` that rise with (landed_at, file_id, row_no), without sorting the rows.
+
+    ``offsets`` come from ``landing_offsets`` of all the landed reports behind ``rows``. Values are
+    unique but for copies of a landed row, and not dense.
     """
-    base_col = base if isinstance(base, Column) else F.lit(int(base))
-    ordered = checkpointed(rows).orderBy(*order, *tie)
-    return ordered.withColumn("seq", base_col + F.lit(1) + F.monotonically_increasing_id())
+    metric = F.array_position(F.array(*map(F.lit, METRICS)), F.col("metric"))
+    return rows.join(offsets, ["landed_at", "file_id"]).withColumn("seq", F.lit(base) + F.col("offset") + F.col("row_no") * len(METRICS) + metric).drop("offset")
 
 
 def winning_rows(rows: DataFrame, key: list[str], order: tuple[str, ...] = LANDING_ORDER) -> DataFrame:
@@ -106,8 +120,3 @@ def drop_landed_copies(rows: DataFrame) -> DataFrame:
     """Keep one copy of rows landed twice: rows equal in (file_id, row_no) are copies."""
     return rows.dropDuplicates(["file_id", "row_no"])
 
-
-__all__ = [
-    "slug_dimension", "resolve_page_ids", "landed_page_rows", "landed_query_rows", "assign_seq",
-    "winning_rows", "drop_landed_copies",
-]

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topicpulse.functions.calendar import days_between
-from topicpulse.operators.facts import FEED_METRICS, PAGE_KEY, QUERY_KEY, newest
-from topicpulse.operators.ingest import assign_seq, drop_landed_copies, landed_page_rows, landed_query_rows
-from topicpulse.session import checkpoint_root
-from topicpulse.sources.store import FactStore
+from topicpulse.operators.facts import FEED_METRICS, PAGE_KEY, QUERY_KEY, newest_rows
+from topicpulse.operators.ingest import assign_seq, drop_landed_copies, landed_page_rows, landed_query_rows, landing_offsets
+from topicpulse.session import checkpointed, stored
+from topicpulse.sources.fact_table import FactTable, months_of
+from topicpulse.sources.responses import land_responses
 from topicpulse.sources.tables import PAGE_FACTS, QUERY_FACTS
 
 MODES = ("SYNC", "PULL")
@@ -71,24 +72,32 @@ def missing_dates(page_facts: DataFrame, query_facts: DataFrame, as_of: dt.date
     return pairs
 
 
-def page_store(spark: SparkSession, root: str, page_facts_path: str | None) -> FactStore:
-    return FactStore(spark, f"{root.rstrip('/')}/page_facts", page_facts_path, PAGE_FACTS, PAGE_KEY)
+def _table(spark: SparkSession, path: str, schema: T.StructType, key: tuple[str, ...], first_rows: DataFrame | None) -> FactTable:
+    table = FactTable(spark, path, schema, key)
+    # Adding nothing makes a new table exist and leaves an old one as it is.
+    table.append(spark.createDataFrame([], schema) if first_rows is None else first_rows)
+    return table
 
 
-def query_store(spark: SparkSession, root: str, query_facts_path: str | None) -> FactStore:
-    return FactStore(spark, f"{root.rstrip('/')}/query_facts", query_facts_path, QUERY_FACTS, QUERY_KEY)
+def page_table(spark: SparkSession, root: str, first_rows: DataFrame | None = None) -> FactTable:
+    """The page facts under ``root``; ``first_rows`` are added to them, as when an older table moves in."""
+    return _table(spark, f"{root.rstrip('/')}/page_facts", PAGE_FACTS, PAGE_KEY, first_rows)
 
 
-def append_page_rows(store: FactStore, rows: DataFrame) -> int:
-    """Append landed page rows with versions above every stored seq."""
-    versioned = assign_seq(rows, store.max_seq())
-    return store.append(versioned.select("seq", "page_id", "metric", "date", "value"))
+def query_table(spark: SparkSession, root: str, first_rows: DataFrame | None = None) -> FactTable:
+    """The query facts under ``root``, like ``page_table``."""
+    return _table(spark, f"{root.rstrip('/')}/query_facts", QUERY_FACTS, QUERY_KEY, first_rows)
 
 
-def append_query_rows(store: FactStore, rows: DataFrame) -> int:
-    """Append landed query rows with versions above every stored seq."""
-    versioned = assign_seq(rows, store.max_seq(), tie=("query", "metric"))
-    return store.append(versioned.select("seq", "query", "metric", "date", "value"))
+def append_landed(pages: FactTable | None, queries: FactTable | None, traffic: DataFrame | None, search: DataFrame, posts: DataFrame | None) -> dict[str, int]:
+    """Append landed rows to one or both fact tables, above every stored version; returns the numbers of rows appended."""
+    offsets = landing_offsets(*(landed for landed in (traffic, search) if landed is not None))
+    added = {}
+    if pages is not None:
+        added["pages_added"] = pages.append(assign_seq(landed_page_rows(traffic, search, posts), offsets, pages.max_seq()))
+    if queries is not None:
+        added["queries_added"] = queries.append(assign_seq(landed_query_rows(search), offsets, queries.max_seq()))
+    return added
 
 
 def rows_of_days(landed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -104,65 +113,74 @@ def rows_of_days(landed: DataFrame, pairs: DataFrame) -> DataFrame:
     return near.join(F.broadcast(pairs.withColumnRenamed("date", "report_date")), ["feed", "report_date"], "left_semi")
 
 
-def sync_facts(pages: FactStore, queries: FactStore, traffic: DataFrame, search: DataFrame, posts: DataFrame,
+def sync_facts(pages: FactTable, queries: FactTable, traffic: DataFrame, search: DataFrame, posts: DataFrame,
                as_of: dt.date | str, mode: str = "SYNC", start: dt.date | int | None = None) -> dict[str, int]:
-    """Fill the missing (feed, date) pairs from landed rows, append and compact both stores.
+    """Fill the missing (feed, date) pairs from landed rows and compact the months they lie in.
 
     Landed rows for days already present are ignored; exact copies of landed
-    files count once. Reruns, and runs restarted after a stop at any point,
-    append nothing more: the gap scan reads the committed state of the stores.
+    files count once. Reruns, and runs restarted after a stop between two steps,
+    append nothing more: the gap scan reads the tables as they are.
     Returns the numbers of rows appended.
     """
-    checkpoint_root(pages.spark)
-    # The gap list is bounded by days x feeds; checkpointing it fixes the pairs
-    # both appends load and cuts the lineage before the stores change.
-    missing = missing_dates(pages.current(), queries.current(), as_of, mode, start).checkpoint()
-    traffic_once, search_once = (drop_landed_copies(rows_of_days(rows, missing)) for rows in (traffic, search))
-    page_rows = landed_page_rows(traffic_once, search_once, posts)
-    query_rows = landed_query_rows(search_once)
-    added_pages = append_page_rows(pages, page_rows)
-    added_queries = append_query_rows(queries, query_rows)
-    pages.compact(counts=False)
-    queries.compact(counts=False)
-    return {"pages_added": added_pages, "queries_added": added_queries}
-
-
-def reload_days(pages: FactStore, queries: FactStore, traffic: DataFrame, search: DataFrame, posts: DataFrame,
+    # The gap list is bounded by days x feeds; saving it fixes the pairs both appends load.
+    missing = checkpointed(missing_dates(pages.rows(), queries.rows(), as_of, mode, start))
+    traffic_once, search_once = (stored(drop_landed_copies(rows_of_days(rows, missing)), "landed-once") for rows in (traffic, search))
+    added = append_landed(pages, queries, traffic_once, search_once, posts)
+    months = months_of(missing)
+    pages.compact(months)
+    queries.compact(months)
+    return added
+
+
+def load_responses(pages: FactTable, queries: FactTable, folder: str, posts: DataFrame) -> DataFrame:
+    """Append the facts in a folder of raw responses and compact their months; returns the saved list of faulty responses."""
+    traffic, search, faulty = land_responses(pages.spark, folder)
+    append_landed(pages, queries, traffic, search, posts)
+    months = months_of(traffic.select("report_date").unionByName(search.select("report_date")), "report_date")
+    pages.compact(months)
+    queries.compact(months)
+    return faulty
+
+
+def reload_days(pages: FactTable, queries: FactTable, traffic: DataFrame, search: DataFrame, posts: DataFrame,
                 first: dt.date, last: dt.date) -> DataFrame:
     """Load all landed rows of the days from ``first`` to ``last`` again, over whatever is stored.
 
     Returns one row per key loaded: ``(table_name, page_id, query, metric, date, old_value, new_value, change)``,
     where ``change`` is 'added', 'same' or 'restated'. Facts of other days stay as they are.
     """
-    traffic, search = (drop_landed_copies(rows.where(F.col("report_date").between(F.lit(first), F.lit(last)))) for rows in (traffic, search))
-
-    def changes(name: str, store: FactStore, append, landed: DataFrame) -> DataFrame:
-        top = store.max_seq()
-        days = F.col("date").between(F.lit(first), F.lit(last))
-        before = newest(store.current().where(days), store.key).select(
-            *[F.col(k).alias(f"_{k}") for k in store.key], F.col("value").alias("old_value"), F.lit(True).alias("known"))
-        append(store, landed)
-        after = newest(store.current().where(days & (F.col("seq") > top)), store.key).withColumnRenamed("value", "new_value")
-        store.compact_days(first, last)
+    traffic, search = (stored(drop_landed_copies(rows.where(F.col("report_date").between(F.lit(first), F.lit(last)))), "landed-once") for rows in (traffic, search))
+    months = sorted({(first + dt.timedelta(days=i)).replace(day=1) for i in range((last - first).days + 1)})
+    days = F.col("date").between(F.lit(first), F.lit(last))
+
+    def of_days(table: FactTable) -> DataFrame:
+        """The newest facts of the days with their versions, saved before the table changes again."""
+        return stored(newest_rows(table.rows(months).where(days), table.key), "reloaded-days")
+
+    tables = {"page_facts": pages, "query_facts": queries}
+    before, tops = {name: of_days(table) for name, table in tables.items()}, {name: table.max_seq() for name, table in tables.items()}
+    append_landed(pages, queries, traffic, search, posts)
+
+    def changes(name: str, table: FactTable) -> DataFrame:
+        table.compact(months, (first, last))
+        after = of_days(table).where(F.col("seq") > tops[name]).withColumnRenamed("value", "new_value")
+        old = before[name].select(*[F.col(k).alias(f"_{k}") for k in table.key], F.col("value").alias("old_value"), F.lit(True).alias("known"))
         # A NULL query is a key like any other.
-        compared = after.join(before, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in store.key], "left")
+        compared = after.join(old, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in table.key], "left")
         change = F.when(F.col("known").isNull(), "added").when(F.col("old_value").eqNullSafe(F.col("new_value")), "same").otherwise("restated")
-        page_id, query = (F.col(k) if k in store.key else F.lit(None).cast(kind) for k, kind in (("page_id", "bigint"), ("query", "string")))
+        page_id, query = (F.col(k) if k in table.key else F.lit(None).cast(kind) for k, kind in (("page_id", "bigint"), ("query", "string")))
         return compared.select(F.lit(name).alias("table_name"), page_id.alias("page_id"), query.alias("query"), "metric", "date",
                                "old_value", "new_value", change.alias("change"))
 
-    return changes("page_facts", pages, append_page_rows, landed_page_rows(traffic, search, posts)).unionByName(
-        changes("query_facts", queries, append_query_rows, landed_query_rows(search)))
+    return changes("page_facts", pages).unionByName(changes("query_facts", queries))
 
 
-def dedup_report(spark: SparkSession, stores: dict[str, FactStore]) -> DataFrame:
-    """Compact each store and report ``(table_name, rows_before, rows_after, removed)``."""
+def dedup_report(spark: SparkSession, tables: dict[str, FactTable]) -> DataFrame:
+    """Compact each table and report ``(table_name, rows_before, rows_after, removed)``."""
     rows = []
-    for name, store in stores.items():
-        before, after = store.compact()
+    for name, table in tables.items():
+        before = table.rows().count()
+        table.compact()
+        after = table.rows().count()
         rows.append((name, before, after, before - after))
-    schema = T.StructType([
-        T.StructField("table_name", T.StringType()), T.StructField("rows_before", T.LongType()),
-        T.StructField("rows_after", T.LongType()), T.StructField("removed", T.LongType()),
-    ])
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, "table_name string, rows_before long, rows_after long, removed long")

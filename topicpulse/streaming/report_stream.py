@@ -3,28 +3,25 @@
 The landing folder is read as a file stream with a declared schema. Each
 micro-batch turns pageview and scroll rows into page facts, keeps the winning
 landed row per fact key within the batch (latest landed_at, then file_id, then
-row_no) and appends them to a fact store whose newest row per key is decided
+row_no) and appends them to a fact table whose newest row per key is decided
 by that same landing order. The stream's checkpoint records which files are
 done, so nothing is lost; a batch replayed after a restart appends identical
-rows again, which the newest-wins read and the next compaction absorb, so
+rows again, which newest-wins reads and the next compaction absorb, so
 nothing is doubled either.
 
-Every few batches, and when an ``availableNow`` run ends, the store is
-compacted: the first time in full, later only the months touched since, so
-the fact table holds one row per key without being rewritten each time. Late
-rows for old dates are accepted at any age.
+Every few batches, and when an ``availableNow`` run ends, the months touched since
+are compacted to one row per key. Late rows for old dates are accepted at any age.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicpulse.operators.facts import FEED_METRICS
-from topicpulse.operators.ingest import LANDING_ORDER, resolve_page_ids, winning_rows
-from topicpulse.sources import reports
-from topicpulse.sources.store import FactStore
+from topicpulse.operators.ingest import LANDING_ORDER, landed_page_rows, winning_rows
+from topicpulse.sources.fact_table import FactTable, months_of
 from topicpulse.sources.tables import TRAFFIC_REPORTS
 
 STREAM_FACTS = T.StructType([
@@ -38,21 +35,15 @@ FACT_KEY = ["page_id", "metric", "date"]
 COMPACT_EVERY = 20
 
 
-def fact_store(spark: SparkSession, facts_dir: str) -> FactStore:
-    """The streamed page facts: newest per key by landing order, no base table."""
-    return FactStore(spark, facts_dir, None, STREAM_FACTS, tuple(FACT_KEY), LANDING_ORDER)
+def fact_table(spark: SparkSession, facts_dir: str) -> FactTable:
+    """The streamed page facts: newest per key by landing order."""
+    return FactTable(spark, facts_dir, STREAM_FACTS, tuple(FACT_KEY), LANDING_ORDER)
 
 
 def traffic_facts(rows: DataFrame, posts: DataFrame) -> DataFrame:
     """Page facts of landed traffic rows with their landing order columns:
     pageview rows give seven metrics, second-screen scroll rows ``scroll_events``."""
-    def metrics_of(loaded: DataFrame, feed: str) -> DataFrame:
-        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in FEED_METRICS[feed]])
-        return loaded.select("file_id", "row_no", "landed_at", "date", "slug", values.alias("m"))
-
-    landed = metrics_of(reports.load_pageviews(rows, keep_landing=True), "pv").unionByName(
-        metrics_of(reports.load_scroll_events(rows, keep_landing=True), "ev"))
-    return resolve_page_ids(landed, posts).withColumn("m", F.explode("m")).select("*", "m.*").select(*STREAM_FACTS.fieldNames())
+    return landed_page_rows(rows, None, posts).select(*STREAM_FACTS.fieldNames())
 
 
 def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts_dir: str, checkpoint: str,
@@ -69,22 +60,28 @@ def run_report_stream(spark: SparkSession, landing: str, posts: DataFrame, facts
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     landed = reader.parquet(landing)
-    store = fact_store(spark, facts_dir)
+    table = fact_table(spark, facts_dir)
+    touched: set[dt.date] = set()
+
+    def compact() -> None:
+        table.compact(sorted(touched))
+        touched.clear()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.append(winning_rows(traffic_facts(batch, posts), FACT_KEY, LANDING_ORDER))
+        table.append(winning_rows(traffic_facts(batch, posts), FACT_KEY, LANDING_ORDER))
+        touched.update(months_of(batch, "report_date"))
         if compact_every and (batch_id + 1) % compact_every == 0:
-            store.compact(counts=False)
+            compact()
 
     writer = landed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
         query.awaitTermination()
-        store.compact(counts=False)
+        compact()
     return query
 
 
 def stream_facts(spark: SparkSession, facts_dir: str) -> DataFrame:
     """``(page_id, metric, date, value)``: the winning landed value of every key so far."""
-    return fact_store(spark, facts_dir).newest().select(*FACT_KEY, "value")
+    return fact_table(spark, facts_dir).newest().select(*FACT_KEY, "value")
