@@ -49,7 +49,8 @@ def _page_slugs(posts: DataFrame) -> DataFrame:
 
 
 def _with_page_ids(rows: DataFrame, pages: DataFrame, slug_col: str = "slug") -> DataFrame:
-    return rows.where(F.col(slug_col).isNotNull()).join(pages.withColumnRenamed("slug", slug_col), slug_col)
+    # No page has an empty slug. A key that can't be NULL keeps Spark from working out slugs a second time to filter the scan.
+    return rows.withColumn(slug_col, F.coalesce(slug_col, F.lit(""))).join(pages.withColumnRenamed("slug", slug_col), slug_col)
 
 
 def landed_page_rows(traffic: DataFrame, search: DataFrame | None, posts: DataFrame) -> DataFrame:

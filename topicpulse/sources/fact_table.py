@@ -49,7 +49,14 @@ class FactTable:
 
     def newest(self) -> DataFrame:
         """One row per key with its newest value (NULL included), without the order columns."""
-        return newest_rows(self.rows(), self.key, self.order).drop(*self.order)
+        return self._newest(self.rows()).drop(*self.order)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if len(self.order) > 1:
+            return newest_rows(rows, self.key, self.order)
+        # Plain numbers are combined in a hash table, without a sort.
+        order = self.order[0]
+        return rows.groupBy(*self.key).agg(F.max(order).alias(order), F.max_by("value", order).alias("value")).select(*self.schema.names)
 
     def max_seq(self) -> int:
         """The largest stored ``seq``, or 0; reads that column only."""
@@ -71,6 +78,6 @@ class FactTable:
         """Leave the newest row of every key in ``months`` (default: all), or there on the days from first to last only."""
         rows = self.rows(months)
         inside = F.col("date").between(*map(F.lit, days)) if days else F.lit(True)
-        kept = newest_rows(rows.where(inside), self.key, self.order).unionByName(rows.where(~inside))
+        kept = self._newest(rows.where(inside)).unionByName(rows.where(~inside))
         # A month can't be replaced while it is being read.
         self._write(stored(kept, "compacted"), "overwrite")
