@@ -12,13 +12,14 @@ cache of bounded size, so most words are looked up.
 
 from __future__ import annotations
 
+import gc
 import json
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import chain, groupby
 from struct import pack
 from unicodedata import category
 
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.llm.tokens import CACHE_ENTRIES, load_tokenizer, make_room, worker_cache
 
+_BYTES = [bytes([b]) for b in range(256)]
 #: Texts whose new words share a trie.
 _TOGETHER = 500
 #: The smallest code point without a meaning.
@@ -107,26 +109,24 @@ class Vocabulary:
         left, right = self.parts[token]
         return self.fits(left, right, self.ranks[left, right]) and self.stands_alone(left) and self.stands_alone(right)
 
-    def _follows(self, last: list[int], size: int, token: int) -> bool:
-        """Whether ``token`` of ``size`` bytes ends the encoding of a prefix, given the last tokens of the shorter ones."""
-        if size == len(last):
-            return self.stands_alone(token)
-        pair = last[-size], token
-        if pair not in self.fitting:
-            make_room(self.fitting, CACHE_ENTRIES)
-            self.fitting[pair] = self.fits(*pair)
-        return self.fitting[pair]
+    def _follows(self, left: int, token: int) -> bool:
+        """Whether ``token`` comes next in an encoding after ``left``, or first of all after -1."""
+        fits = self.fitting.get((left, token))
+        if fits is None:
+            make_room(self.fitting, CACHE_ENTRIES // 2)
+            fits = self.fitting[left, token] = self.stands_alone(token) if left < 0 else self.fits(left, token)
+        return fits
 
     def last_token(self, end: bytes, last: list[int]) -> int:
         """The last token of the encoding of a prefix that ends in ``end``, given the last tokens of the shorter ones."""
         # Mostly the token of the prefix before just grows. No other token can be right then.
         grown = self.size_of[last[-1]] + 1
         token = self.id_of.get(end[-grown:]) if grown <= len(end) else None
-        if token is not None and self._follows(last, grown, token):
+        if token is not None and self._follows(last[-grown], token):
             return token
         for size in (*self.sizes.get(end[-3:], ()), 2, 1):
             token = self.id_of.get(end[-size:]) if size <= len(end) else None
-            if token is not None and self._follows(last, size, token):
+            if token is not None and self._follows(last[-size], token):
                 return token
         raise ValueError(f"the vocabulary cannot encode {end!r}")
 
@@ -138,16 +138,16 @@ class Vocabulary:
             for byte in word.encode():
                 node = node.get(byte) or node.setdefault(byte, {})
             node[-1] = word
-        found, path, last = {}, bytearray(), [-1]
-        open_ = [(1, byte, node) for byte, node in trie.items() if byte >= 0]
+        found, last = {}, [-1]
+        # Each open node with its depth and the bytes that lead to it, as many as a token can have.
+        open_ = [(1, _BYTES[byte], node) for byte, node in trie.items() if byte >= 0]
         while open_:
-            depth, byte, node = open_.pop()
-            del path[depth - 1:], last[depth:]
-            path.append(byte)
-            last.append(self.last_token(bytes(path[-self.longest:]), last))
+            depth, end, node = open_.pop()
+            del last[depth:]
+            last.append(self.last_token(end, last))
             for following, child in node.items():
                 if following >= 0:
-                    open_.append((depth + 1, following, child))
+                    open_.append((depth + 1, (end + _BYTES[following])[-self.longest:], child))
                 else:
                     ids, at = [], depth
                     while at:
@@ -178,7 +178,7 @@ class Encoder:
         """Ids of texts that are encoded on their own."""
         cut = [self._cut(piece) for piece in pieces]
         make_room(self.words, self.entries // 4)
-        self.words |= self.vocabulary.encode_words({word for words in cut for word in words if word not in self.words})
+        self.words |= self.vocabulary.encode_words(set(chain.from_iterable(cut)).difference(self.words))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     def learn(self, texts: list[str]) -> None:
@@ -220,12 +220,15 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(shared.value, entries)
+        # A trie has no cycles, and looking for some in it again and again takes a quarter of the time.
+        gc.disable()
         for batch in batches:
             # The trie of so many texts is small, whatever the size of a batch.
             found = [ids for at in range(0, len(batch), _TOGETHER) for ids in encoder.encode(batch.column(1).slice(at, _TOGETHER).to_pylist())]
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
             ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)], ["doc_id", "ids"])
+        gc.enable()
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))

@@ -101,8 +101,8 @@ def terms_of(chunk: Column) -> Column:
     return F.regexp_extract_all(F.translate(chunk, capitals, capitals.lower()), F.lit(TERM), F.lit(0))
 
 
-def _count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term of a block, the latter also by source, from the terms of its chunks."""
+def _count_block(numbers: dict[str, dict[str, int]], block: pa.Table, terms: pa.Table) -> pa.Table:
+    """Documents and occurrences of each term of a block, the latter also by number of source, from the terms of its chunks."""
     entries = block["entries"][0].as_py()
     doc, chunk, n = _unpacked(block["counted"][0].as_py(), 3 * entries).reshape(3, -1).astype(np.int64)
     doc, chunk = (np.cumsum(steps) & 0xFFFFFFFF for steps in (doc, chunk))
@@ -119,6 +119,7 @@ def _count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
     term = term_of[np.repeat(first[chunk], repeats) + nth]
     doc, n = np.repeat(doc, repeats), np.repeat(n, repeats)
     source_of = sources.indices.to_numpy().astype(np.int64)
+    number_of = np.array([numbers[block["lang"][0].as_py()][source] for source in sources.dictionary.to_pylist()], np.int32)
     n_docs, n_sources = len(source_of), len(sources.dictionary)
     different = np.unique(term * n_docs + doc)
     groups, docs = np.unique(different // n_docs * n_sources + source_of[different % n_docs], return_counts=True)
@@ -129,12 +130,12 @@ def _count_block(block: pa.Table, terms: pa.Table) -> pa.Table:
     docs_of_term, n_of_term = (np.add.reduceat(values, starts) if len(starts) else values for values in (docs.astype(np.int64), total))
     return pa.table({"lang": pa.repeat(block["lang"][0], len(starts)), "term": names.dictionary.take(pa.array(groups[starts] // n_sources)),
                      "docs": docs_of_term, "lang_n": n_of_term,
-                     "source": pa.ListArray.from_arrays(offsets, sources.dictionary.take(pa.array(groups % n_sources))),
-                     "n": pa.ListArray.from_arrays(offsets, pa.array(total))})
+                     "number": pa.ListArray.from_arrays(offsets, pa.array(number_of[groups % n_sources])),
+                     "n": pa.ListArray.from_arrays(offsets, pa.array(total.astype(np.int32)))})
 
 
-def count_terms(blocks: DataFrame, least_docs: int) -> DataFrame:
-    """``(lang, source, term, n, lang_n)`` for the terms that at least ``least_docs`` documents of a language have."""
+def count_terms(blocks: DataFrame, sources: DataFrame, least_docs: int) -> DataFrame:
+    """``(lang, number, term, n, lang_n)``, with the number of the source in its language, for the terms that at least ``least_docs`` documents of a language have."""
     listed = blocks.select("block", F.posexplode(F.arrays_zip("chunks", "n_docs")).alias("number", "of"))
     chunks = listed.select("block", "number", "of.chunks", "of.n_docs").withColumnRenamed("chunks", "chunk")
     split = chunks.groupBy("chunk").agg(F.sum("n_docs").alias("n_docs")).select("chunk", "n_docs", F.explode(terms_of(F.col("chunk"))).alias("term"))
@@ -142,12 +143,15 @@ def count_terms(blocks: DataFrame, least_docs: int) -> DataFrame:
     enough = F.sum("n_docs").over(Window.partitionBy("term")) >= least_docs
     frequent = split.withColumn("enough", enough).where("enough").select("chunk", "term")
     found = chunks.drop("n_docs").join(frequent, "chunk").select(F.col("block").alias("in_block"), "number", "term")
+    numbers: defaultdict[str, dict[str, int]] = defaultdict(dict)
+    for row in sources.collect():
+        numbers[row.lang][row.source] = row.number
     counted = (blocks.select("block", "lang", "sources", "entries", "counted").groupBy("block").cogroup(found.groupBy("in_block"))
-               .applyInArrow(_count_block, "lang string, term string, docs long, lang_n long, source array<string>, n array<long>"))
+               .applyInArrow(lambda block, terms: _count_block(numbers, block, terms), "lang string, term string, docs long, lang_n long, number array<int>, n array<int>"))
     of_term = Window.partitionBy("lang", "term")
     kept = counted.withColumns({c: F.sum(c).over(of_term) for c in ("docs", "lang_n")}).where(F.col("docs") >= least_docs)
-    return (kept.select("lang", "term", "lang_n", F.explode(F.arrays_zip("source", "n")).alias("of")).select("lang", "term", "lang_n", "of.*")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.first("lang_n").alias("lang_n")))
+    return (kept.select("lang", "term", "lang_n", F.explode(F.arrays_zip("number", "n")).alias("of")).select("lang", "term", "lang_n", "of.*")
+            .groupBy("lang", "number", "term").agg(F.sum("n").alias("n"), F.first("lang_n").alias("lang_n")))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -202,15 +206,15 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     empty result. Other columns are ignored.
     """
     blocks = saved(count_chunks(docs, lang, source, text), "chunk-counts")
-    counts = saved(count_terms(blocks, least_docs), "term-counts")
-    names = blocks.select("lang", F.explode(F.array_distinct("sources")).alias("source")).distinct()
-    sums = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
+    # One row per language and source. The result has one for each pair of them, so they are few.
+    number = (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("number")
+    sources = saved(blocks.select("lang", F.explode(F.array_distinct("sources")).alias("source")).distinct().select("*", number), "sources")
+    counts = saved(count_terms(blocks, sources, least_docs), "term-counts")
+    sums = counts.groupBy("lang", "number").agg(F.sum("n").alias("total"))
     kept = counts.select("lang", "term", "lang_n").distinct().groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     nothing = {"total": 0, "terms": 0, "lang_total": 0}
-    number = (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("number")
-    # One row per language and source; the result has one for each pair of them.
-    groups = saved(names.join(sums, ["lang", "source"], "left").join(kept, "lang", "left").fillna(nothing).select("*", number), "sources")
-    shares = counts.join(groups, ["lang", "source"]).select(
+    groups = saved(sources.join(sums, ["lang", "number"], "left").join(kept, "lang", "left").fillna(nothing), "source-totals")
+    shares = counts.join(groups, ["lang", "number"]).select(
         "lang", "source", "number", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
         _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q"))
 
