@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.config import TrendSettings
 from topicpulse.functions import calendar as cal
-from topicpulse.operators import facts, ingest, landing, outliers, panels, review, scoring, search, taxonomy, weights
+from topicpulse.operators import facts, ingest, interest, landing, outliers, panels, review, scoring, search, taxonomy, weights
 from topicpulse.plans import history, seasonal, sync, trend
 from topicpulse.session import checkpointed, new_workspace
 from topicpulse.sources import cms, export, reports, snapshots
@@ -596,3 +596,48 @@ def candidate_topic_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     scheme = saved_scheme(t.topic_scheme)
     members = taxonomy.group_membership(scheme, t.post_term_links)
     return review.candidate_topic_terms(scheme, t.post_term_links, members, t.term_taxonomy, t.term_names)
+
+
+# ---- how interest develops -------------------------------------------------------------------
+
+def rising_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which topics gain or lose interest from year to year, with the season taken out."""
+    inputs = _trend_inputs(spark, tables_dir)
+    return interest.rising_topics(checkpointed(trend.trend_index(inputs)), inputs.groups)
+
+
+def trend_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each page adds to its topics' share of page traffic, against the month before."""
+    inputs = _trend_inputs(spark, tables_dir)
+    return interest.trend_drivers(checkpointed(inputs.totals), inputs.weights, inputs.filtered, TableSet(spark, tables_dir).posts)
+
+
+def topic_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time spent, bounces and exits per topic and month."""
+    inputs = _trend_inputs(spark, tables_dir)
+    return interest.topic_engagement(inputs.page_facts, inputs.membership, inputs.groups, inputs.calendar)
+
+
+def article_lifespan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views of each topic's articles by their age."""
+    inputs = _trend_inputs(spark, tables_dir)
+    return interest.article_lifespan(inputs.page_facts, inputs.membership, inputs.calendar)
+
+
+def topic_charts(spark: SparkSession, tables_dir: str, start: str = "2023-01-01", end: str = "2023-11-13") -> DataFrame:
+    """One chart per topic with its page traffic, search interest and score."""
+    inputs = _trend_inputs(spark, tables_dir)
+    measures = {"traffic": inputs.totals.withColumnRenamed("total", "value"), "search": inputs.search_totals.withColumnRenamed("total", "value"),
+                "score": inputs.daily.withColumnRenamed("score", "value")}
+    return interest.topic_charts(measures, inputs.groups, inputs.calendar, start, end)
+
+
+def nightly_trend_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the missing days, score all months again, replace the published scores and list how they moved."""
+    t = TableSet(spark, tables_dir)
+    root = new_workspace(spark, "nightly_trend_update")
+    published = snapshots.SnapshotStore(spark, f"{root}/trends")
+    pages, queries = sync.page_table(spark, root, t.page_facts), sync.query_table(spark, root, t.query_facts)
+    scheme = saved_scheme(t.topic_scheme)
+    trend.save_trend_index(trend.TrendInputs(t.page_facts, t.query_facts, t.post_term_links, scheme), published)
+    return history.update_trends(pages, queries, published, t.traffic_reports, t.search_reports, t.posts, t.post_term_links, scheme, SYNC_AS_OF)

@@ -12,7 +12,7 @@ from topicpulse.operators.taxonomy import page_term_edges, post_slugs, term_labe
 from topicpulse.session import stored
 
 
-def _page_labels(rows: DataFrame, posts: DataFrame, label: str) -> DataFrame:
+def page_labels(rows: DataFrame, posts: DataFrame, label: str) -> DataFrame:
     """Add each page's slug as ``label``, 'Unknown' for pages without one."""
     slugs = post_slugs(posts).withColumnsRenamed({"post_id": "page_id", "slug": "_slug"})
     return rows.join(slugs, "page_id", "left").withColumn(label, F.coalesce("_slug", F.lit("Unknown"))).drop("_slug")
@@ -28,7 +28,7 @@ def page_affinity_report(affinity: DataFrame, posts: DataFrame) -> DataFrame:
     higher = Window.partitionBy("grp").orderBy(F.desc("_step")).rowsBetween(Window.unboundedPreceding, -1)
     steps = rows.groupBy("grp", "_step").agg(F.count("*").alias("_n"))
     ranks = steps.select("grp", "_step", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("rank"))
-    return _page_labels(rows.join(ranks, ["grp", "_step"]), posts, "slug").select("grp", "page_id", "slug", "affinity", "rank")
+    return page_labels(rows.join(ranks, ["grp", "_step"]), posts, "slug").select("grp", "page_id", "slug", "affinity", "rank")
 
 
 def missed_search_clicks(page_facts: DataFrame, posts: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def missed_search_clicks(page_facts: DataFrame, posts: DataFrame) -> DataFrame:
     months = places.join(usual, "place").groupBy("page_id", "month").agg(
         F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"),
         F.sum(F.col("impressions") * F.col("rate")).alias("expected_clicks"))
-    return _page_labels(months, posts, "label").select("page_id", "month", "label", "clicks", "impressions", "expected_clicks")
+    return page_labels(months, posts, "label").select("page_id", "month", "label", "clicks", "impressions", "expected_clicks")
 
 
 def uncovered_search_demand(query_facts: DataFrame, groups: DataFrame) -> DataFrame:

@@ -65,9 +65,9 @@ class TrendInputs:
         """Non-NULL net values ``(page_id, date, net)`` of pages in some group."""
         minus = "scroll_events" if self.settings.subtract_scroll else None
         metrics = [self.settings.metric] + ([minus] if minus else [])
-        # One shuffle by page: the newest-wins grouping on (page, date) is
-        # already satisfied by it, and the saved values stay page-partitioned,
-        # so per-page statistics and joins on the page do not shuffle them again.
+        # Rows are combined by page and day before and after one shuffle, so those of a busy
+        # page don't meet in one task. Only its days do: they are placed by page for the
+        # statistics and joins that follow.
         in_range = F.lit(True)
         if self.settings.start:
             in_range &= F.col("date") >= F.lit(self.settings.start)
@@ -75,12 +75,11 @@ class TrendInputs:
             in_range &= F.col("date") <= F.lit(self.settings.end)
         rows = (
             self.page_facts.where(F.col("metric").isin(metrics) & in_range)
-            .repartition("page_id")
             .join(broadcast_if_small(tracked_pages(self.membership)), "page_id", "left_semi")
         )
         net = net_metric(rows, self.settings.metric, minus)
         # Read four times (page statistics, candidates, day totals, replacement).
-        return checkpointed(net.where(F.col("net").isNotNull()))
+        return checkpointed(net.where(F.col("net").isNotNull()).repartition("page_id"))
 
     @cached_property
     def flags(self) -> DataFrame:
