@@ -178,7 +178,10 @@ class Encoder:
         """Ids of texts that are encoded on their own."""
         cut = [self._cut(piece) for piece in pieces]
         make_room(self.words, self.entries // 4)
-        self.words |= self.vocabulary.encode_words(set(chain.from_iterable(cut)).difference(self.words))
+        new = set(chain.from_iterable(cut)).difference(self.words)
+        # A word behind a space may have been met as a whole chunk.
+        met = {word: self.chunks[word[1:]] for word in new if word[0] == " " and word[1:] in self.chunks}
+        self.words |= met | self.vocabulary.encode_words(new.difference(met))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     def learn(self, texts: list[str]) -> None:

@@ -277,7 +277,8 @@ def classify(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     ids = labels.select(F.col("doc_id").alias("__trusted"))
     # Texts that are surely not trusted are dropped where they lie, so only the trusted ones are moved.
     likely = likely_members(docs.select(doc_id, text, lang), doc_id, ids)
-    trusted = saved(likely.join(ids.hint("shuffle_merge"), F.col(doc_id) == F.col("__trusted"), "left_semi").withColumn("half", _half(text)), "trusted-text")
+    # (An inner join, as Spark would move a semi-join before that step.)
+    trusted = saved(likely.join(ids.distinct(), F.col(doc_id) == F.col("__trusted")).drop("__trusted").withColumn("half", _half(text)), "trusted-text")
     models = fit_models(trusted, text, max_ngrams)
     scored = saved(with_perplexity(trusted, models, text).select(F.col(lang).alias("__lang"), F.log("perplexity").alias("log"), F.octet_length(text).alias("size")), "trusted-scores")
     median = F.percentile_approx("log", 0.5, 10_000)

@@ -65,7 +65,8 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     # Buckets in the order of size: a class of similar sizes, then a share of it.
     size_class = F.floor(F.log2(F.col("size") + 1) * 4)
     share = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(salts))
-    rows = rows.withColumn("__bucket", size_class * salts + share)
+    # A bucket that can't be NULL needs no filter, for which the words of every text would be counted again.
+    rows = rows.withColumn("__bucket", F.coalesce(size_class * salts + share, F.lit(0).cast("long")))
     counts = saved(rows.groupBy("__key", "__bucket").agg(F.first(source).alias("source"), F.count("*").alias("__rows"), F.sum("size").alias("__size")), "source-sizes")
     sizes = counts.groupBy("__key").agg(F.first("source").alias("source"), F.sum("__size").alias("source_size"))
     targets = source_targets(sizes, "source", weights, max_repeats)
