@@ -27,6 +27,8 @@ from topicpulse.llm.frames import saved
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words of a task that are counted together.
 _BLOCK_WORDS = 8_000_000
+#: Enough for the documents of a block that have a term, and for the number of a source in its language.
+_DOC_BITS, _SOURCE_BITS = 24, 20
 #: Shares are whole billionths.
 _PARTS = 1_000_000_000
 _BLOCK = "block long, lang string, sources array<string>, chunks array<string>, n_docs array<int>, entries long, counted binary"
@@ -102,7 +104,10 @@ def terms_of(chunk: Column) -> Column:
 
 
 def _count_block(numbers: dict[str, dict[str, int]], block: pa.Table, terms: pa.Table) -> pa.Table:
-    """Documents and occurrences of each term of a block, the latter also by number of source, from the terms of its chunks."""
+    """Documents and occurrences of each term of a block, the latter also by number of source, from the terms of its chunks.
+
+    Occurrences share 64 bits with the documents or the source in front of them, since these rows are most of what is moved.
+    """
     entries = block["entries"][0].as_py()
     doc, chunk, n = _unpacked(block["counted"][0].as_py(), 3 * entries).reshape(3, -1).astype(np.int64)
     doc, chunk = (np.cumsum(steps) & 0xFFFFFFFF for steps in (doc, chunk))
@@ -119,7 +124,7 @@ def _count_block(numbers: dict[str, dict[str, int]], block: pa.Table, terms: pa.
     term = term_of[np.repeat(first[chunk], repeats) + nth]
     doc, n = np.repeat(doc, repeats), np.repeat(n, repeats)
     source_of = sources.indices.to_numpy().astype(np.int64)
-    number_of = np.array([numbers[block["lang"][0].as_py()][source] for source in sources.dictionary.to_pylist()], np.int32)
+    number_of = np.array([numbers[block["lang"][0].as_py()][source] for source in sources.dictionary.to_pylist()], np.int64)
     n_docs, n_sources = len(source_of), len(sources.dictionary)
     different = np.unique(term * n_docs + doc)
     groups, docs = np.unique(different // n_docs * n_sources + source_of[different % n_docs], return_counts=True)
@@ -127,11 +132,14 @@ def _count_block(numbers: dict[str, dict[str, int]], block: pa.Table, terms: pa.
     # The sources of a term are neighbours, and go into one row.
     starts = np.flatnonzero(np.diff(groups // n_sources, prepend=-1))
     offsets = pa.array(np.append(starts, len(groups)).astype(np.int32))
-    docs_of_term, n_of_term = (np.add.reduceat(values, starts) if len(starts) else values for values in (docs.astype(np.int64), total))
+    found = np.add.reduceat(total << _DOC_BITS | docs, starts) if len(starts) else total
     return pa.table({"lang": pa.repeat(block["lang"][0], len(starts)), "term": names.dictionary.take(pa.array(groups[starts] // n_sources)),
-                     "docs": docs_of_term, "lang_n": n_of_term,
-                     "number": pa.ListArray.from_arrays(offsets, pa.array(number_of[groups % n_sources])),
-                     "n": pa.ListArray.from_arrays(offsets, pa.array(total.astype(np.int32)))})
+                     "found": found, "of_sources": pa.ListArray.from_arrays(offsets, pa.array(total << _SOURCE_BITS | number_of[groups % n_sources]))})
+
+
+def _apart(both: Column, bits: int) -> tuple[Column, Column]:
+    """The number in the lowest bits, and the one above it."""
+    return both.bitwiseAND((1 << bits) - 1), F.shiftright(both, bits)
 
 
 def count_terms(blocks: DataFrame, sources: DataFrame, least_docs: int) -> DataFrame:
@@ -147,11 +155,14 @@ def count_terms(blocks: DataFrame, sources: DataFrame, least_docs: int) -> DataF
     for row in sources.collect():
         numbers[row.lang][row.source] = row.number
     counted = (blocks.select("block", "lang", "sources", "entries", "counted").groupBy("block").cogroup(found.groupBy("in_block"))
-               .applyInArrow(lambda block, terms: _count_block(numbers, block, terms), "lang string, term string, docs long, lang_n long, number array<int>, n array<int>"))
+               .applyInArrow(lambda block, terms: _count_block(numbers, block, terms), "lang string, term string, found long, of_sources array<long>"))
     of_term = Window.partitionBy("lang", "term")
-    kept = counted.withColumns({c: F.sum(c).over(of_term) for c in ("docs", "lang_n")}).where(F.col("docs") >= least_docs)
-    return (kept.select("lang", "term", "lang_n", F.explode(F.arrays_zip("number", "n")).alias("of")).select("lang", "term", "lang_n", "of.*")
-            .groupBy("lang", "number", "term").agg(F.sum("n").alias("n"), F.first("lang_n").alias("lang_n")))
+    docs, lang_n = (F.sum(part).over(of_term) for part in _apart(F.col("found"), _DOC_BITS))
+    # Rows are moved first, as Spark would otherwise take the numbers apart before.
+    kept = counted.repartition("lang", "term").withColumns({"docs": docs, "lang_n": lang_n}).where(F.col("docs") >= least_docs)
+    number, n = _apart(F.col("of"), _SOURCE_BITS)
+    return (kept.select("lang", "term", "lang_n", F.explode("of_sources").alias("of")).groupBy("lang", number.cast("int").alias("number"), "term")
+            .agg(F.sum(n).alias("n"), F.first("lang_n").alias("lang_n")))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -205,7 +216,7 @@ def audit_sources(docs: DataFrame, lang: str = "lang", source: str = "source", t
     Sources without any kept term still have their ``pair`` rows. An empty table gives an
     empty result. Other columns are ignored.
     """
-    blocks = saved(count_chunks(docs, lang, source, text), "chunk-counts")
+    blocks = saved(count_chunks(docs, lang, source, text), "chunk-counts", compression="zstd")
     # One row per language and source. The result has one for each pair of them, so they are few.
     number = (F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1).alias("number")
     sources = saved(blocks.select("lang", F.explode(F.array_distinct("sources")).alias("source")).distinct().select("*", number), "sources")
