@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import defaultdict
 from random import Random
+from uuid import UUID
 
 import numpy as np
 import pytest
@@ -82,6 +83,22 @@ def test_source_mix_comes_near_targets_and_agrees_with_itself(spark):
     assert source_mix.mix_sources(docs).count() == plan.agg(F.sum("copies")).first()[0]
 
 
+def test_source_mix_of_few_documents_is_as_near_as_any_offset(spark):
+    random = np.random.default_rng(8)
+    sizes = [(i, int(s), f"s{i % 7}") for i, s in enumerate(random.integers(0, 60, 90) ** 2)]
+    docs = spark.createDataFrame(sizes, "doc_id long, n int, source string").withColumn("text", F.repeat(F.lit("w "), F.col("n")))
+    found = defaultdict(list)
+    for r in source_mix.plan_mix(docs).orderBy("size").collect():
+        found[r.source].append(r)
+    for rows in found.values():
+        copies, target = rows[0].target / rows[0].source_size, rows[0].target
+        # Documents of equal size may change places, which changes no sum.
+        sums = np.cumsum([0, *(copies for _ in rows)])
+        taken = [sum(np.diff(np.floor(sums + offset)) * [r.size for r in rows]) for offset in np.linspace(0, 1, 5000, endpoint=False)]
+        nearest = min(abs(t - target) for t in taken)
+        assert abs(sum(r.taken for r in rows) - target) <= max(nearest, 0.005 * target) + 1e-6
+
+
 def test_source_mix_of_odd_rows(docs, nothing):
     got = by_id(source_mix.plan_mix(docs))
     assert [got[i]["size"] for i in range(len(TEXTS))] == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in TEXTS]
@@ -226,6 +243,12 @@ def test_minhash_search_equals_brute_force(docs, nothing):
     got = minhash.find_similar(docs.where("doc_id % 2 = 0"), docs).collect()
     assert {(r.query_id, r.doc_id): r.similarity for r in got} == want and len(got) == len(want)
     assert minhash.find_similar(docs, nothing).count() == 0
+    others = by_id(minhash.count_similar(docs, docs))
+    assert len(others) == len(TEXTS)
+    shingles = [frozenset(minhash.shingle_hashes((t or "").encode()).tolist()) for t in TEXTS]
+    different = {(t or ""): s for t, s in zip(TEXTS, shingles, strict=True)}
+    for i, own in enumerate(shingles):
+        assert others[i].similar_texts == sum(len(own & s) / len(own | s) >= 0.8 for s in different.values()) - 1
 
 
 @pytest.mark.parametrize("together", [20_000, 1])
@@ -262,6 +285,26 @@ def test_conversations_come_back_unchanged(spark):
     assert got[1].formatted.count("<|turn|>") == 3 and "</s>" not in got[1].formatted and "[INST]" not in got[1].formatted
 
 
+def test_archives_are_valid_and_odd_pages_have_records(spark):
+    pages = spark.createDataFrame([(1, "https://a.example/", "<p>é</p>", "x"), (2, None, None, "x"), (2, None, None, "x"), (None, "b", "", "x")],
+                                  "page_id long, url string, html string, record string")
+    written = sorted(fixity.write_archives(pages).collect(), key=lambda r: r.offset)
+    ids = set()
+    at = 0
+    for r in written:
+        head, _, rest = bytes(r.record).partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines)
+        assert version == "WARC/1.1" and fields["WARC-Type"] == "resource" and fields["WARC-Date"] == "1970-01-01T00:00:00Z"
+        ids.add(str(UUID(fields["WARC-Record-ID"].removeprefix("<urn:uuid:").removesuffix(">"))))
+        assert rest[int(fields["Content-Length"]):] == b"\r\n\r\n"
+        assert (r.offset, r.length) == (at, len(r.record))
+        at += r.length
+    assert len(ids) == len(written) == 4
+    nothing = fixity.write_archives(pages.where("false"))
+    assert nothing.count() == 0 and fixity.audit_replica(nothing, nothing).count() == 0
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.range(9000).select(F.col("id").alias("page_id"), F.lit("http://host.example/").alias("url"), F.repeat(F.lit("<p>"), F.col("id").cast("int") % 40).alias("html"))
     primary = fixity.write_archives(pages)

@@ -1,6 +1,6 @@
 """Fixity audit of replicated web archives with hash trees.
 
-Records are laid out in archives as WARC response records. A replica's records
+Pages are laid out in archives as WARC resource records. A replica's records
 are hashed, and their positions are cut into ranges of offsets: the hash of a
 range covers its records in order, the hash of a wider range covers the ranges
 in it, up to one root. Two replicas are compared from the root down, and only
@@ -21,7 +21,8 @@ _ARCHIVE_SPAN = 1 << 40
 _RECORDS_PER_ARCHIVE = 4096
 
 
-def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
+                   date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Lay pages out as records of archives: ``(archive, offset, length, page_id, record)``, saved.
 
     NULL addresses and contents count as empty. Repeated pages are records of
@@ -29,7 +30,11 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
     as many, whatever the ids and hosts.
     """
     content = F.coalesce(F.col(html), F.lit(""))
-    lines = ["WARC/1.1", "WARC-Type: response", F.concat(F.lit("WARC-Target-URI: "), F.coalesce(F.col(url), F.lit(""))),
+    address = F.coalesce(F.col(url), F.lit(""))
+    own_id = F.regexp_replace(F.md5(F.concat_ws("\n", F.monotonically_increasing_id().cast("string"), address, content)),
+                              "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-4$3-8$4-$5")
+    lines = ["WARC/1.1", "WARC-Type: resource", F.concat(F.lit("WARC-Record-ID: <urn:uuid:"), own_id, F.lit(">")), f"WARC-Date: {date}",
+             F.concat(F.lit("WARC-Target-URI: "), address),
              "Content-Type: text/html", F.concat(F.lit("Content-Length: "), F.octet_length(content).cast("string")), "", content, "", ""]
     record = F.concat_ws("\r\n", *(F.lit(x) if isinstance(x, str) else x for x in lines)).cast("binary")
     archives = pages.count() // _RECORDS_PER_ARCHIVE + 1

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicpulse.llm.frames import saved
+from topicpulse.llm.frames import likely_members, saved
 
 FUNCTIONS, SHINGLE = 128, 5
 #: Hash functions in a band. Of texts with a similarity of 0.8, one in 20,000 shares no band.
@@ -93,27 +93,50 @@ def _bands(signature: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(i), F.substring(signature, 1 + i * width, width)) for i in range(FUNCTIONS // BAND)))
 
 
+def _texts(rows: DataFrame, side: str, doc_id: str, text: str) -> DataFrame:
+    """``(<side>_id, <side>_text, <side>_sha)`` of every row."""
+    return (rows.select(F.col(doc_id).alias(f"{side}_id"), _bytes(F.col(text)).alias(f"{side}_text"))
+            .withColumn(f"{side}_sha", F.unhex(F.sha2(f"{side}_text", 256))))
+
+
 def find_similar(queries: DataFrame, docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts of ``docs`` whose word shingles overlap with those of a text of ``queries``: ``(query_id, doc_id, similarity)``.
 
     ``similarity`` is the exact Jaccard similarity of the pair. Rows of equal text are
     one text, and the smallest id stands for them. Texts without words, NULL included,
-    are all alike. Only texts that share a band with a query are read again and moved.
+    are all alike. Bands and texts that surely match no query are dropped where they
+    lie, so what is moved grows with the queries and their matches.
     """
 
-    def content(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(F.col(doc_id).alias(f"{side}_id"), _bytes(F.col(text)).alias(f"{side}_text")).withColumn(f"{side}_sha", F.sha2(f"{side}_text", 256))
-
     def entered(rows: DataFrame, side: str) -> DataFrame:
-        signed = content(rows, side).select(f"{side}_sha", f"{side}_id", _signatures(f"{side}_text").alias("signature"))
-        texts = signed.groupBy(f"{side}_sha").agg(F.min(f"{side}_id").alias(f"{side}_id"), F.min("signature").alias("signature"))
-        return texts.withColumn("band", F.explode(_bands(F.col("signature")))).drop("signature")
+        signed = _texts(rows, side, doc_id, text).select(f"{side}_sha", f"{side}_id", _signatures(f"{side}_text").alias("signature"))
+        return signed.select(f"{side}_sha", f"{side}_id", F.explode(_bands(F.col("signature"))).alias("band"))
+
+    def one_each(bands: DataFrame, side: str) -> DataFrame:
+        return bands.groupBy("band", f"{side}_sha").agg(F.min(f"{side}_id").alias(f"{side}_id"))
 
-    pairs = saved(entered(queries, "query").join(entered(docs, "doc"), "band").drop("band").distinct(), "candidates")
+    asked = saved(one_each(entered(queries, "query"), "query"), "query-bands")
+    met = one_each(likely_members(entered(docs, "doc"), "band", asked.select("band").distinct()), "doc")
+    pairs = saved(asked.join(met, "band").drop("band").distinct(), "candidates")
     compared = pairs
     for rows, side in ((queries, "query"), (docs, "doc")):
         sha = f"{side}_sha"
-        texts = content(rows, side).drop(f"{side}_id").join(pairs.select(sha).distinct(), sha, "left_semi").dropDuplicates([sha])
+        wanted = pairs.select(F.col(sha).alias("__wanted")).distinct()
+        # (An inner join, as Spark would move a semi-join before the step that drops most texts.)
+        texts = (likely_members(_texts(rows, side, doc_id, text).drop(f"{side}_id"), sha, wanted)
+                 .dropDuplicates([sha]).join(wanted, F.col(sha) == F.col("__wanted")).drop("__wanted"))
         compared = compared.join(texts, sha)
     return (compared.select("query_id", "doc_id", _jaccard("query_text", "doc_text").alias("similarity"))
             .where(F.col("similarity") >= similarity))
+
+
+def count_similar(queries: DataFrame, docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every row of ``queries`` with how many other texts of ``docs`` are similar: ``(doc_id, similar_texts)``.
+
+    ``docs`` must hold the queries too. Equal texts count once, and a text doesn't count for itself.
+    """
+    asked = saved(_texts(queries, "query", doc_id, text).select("query_id", "query_sha"), "queries")
+    first = asked.groupBy("query_sha").agg(F.min("query_id").alias("__first"))
+    found = find_similar(queries, docs, similarity, doc_id, text).groupBy("query_id").agg((F.count("*") - 1).alias("similar_texts"))
+    numbers = first.join(found.withColumnRenamed("query_id", "__found"), F.col("__first").eqNullSafe(F.col("__found"))).select("query_sha", "similar_texts")
+    return saved(asked.join(numbers, "query_sha").select(F.col("query_id").alias("doc_id"), "similar_texts"), "similar-texts")

@@ -5,7 +5,8 @@ Every source gets a target share of all words. A document is expected
 along each source, one random offset is added, and a document is emitted once
 for every whole number that the running sum crosses at it. Documents are ordered
 by size, so every range of sizes is sampled evenly and the words taken come
-close to the target. Everything runs as DataFrame functions.
+close to the target. In a source of few documents they could still miss it by much,
+so the offset is drawn from those that don't. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from topicpulse.llm.frames import bucket_starts, numbered, salts_for, saved, wor
 
 #: Parts of one copy. Running sums are whole numbers of parts, so they are exact.
 _PARTS = 100_000_000
-#: Random offsets of which each source takes the one that brings it nearest to its target.
-_OFFSETS = 16
+#: Offsets that bring a source this near to its target are equally good.
+_NEAR = 0.005
 MIX_COLUMNS = ("size", "source_size", "target", "copies", "taken")
 
 
@@ -67,17 +68,21 @@ def plan_mix(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", te
     share = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(salts))
     # A bucket that can't be NULL needs no filter, for which the words of every text would be counted again.
     rows = rows.withColumn("__bucket", F.coalesce(size_class * salts + share, F.lit(0).cast("long")))
-    counts = saved(rows.groupBy("__key", "__bucket").agg(F.first(source).alias("source"), F.count("*").alias("__rows"), F.sum("size").alias("__size")), "source-sizes")
+    # Everything up to the mix itself needs sizes only, so the words of the texts are counted for them once.
+    sized = saved(rows.select("__key", F.col(source).alias("source"), F.col(doc_id).alias("__id"), "size", "__bucket"), "document-sizes")
+    counts = saved(sized.groupBy("__key", "__bucket").agg(F.first("source").alias("source"), F.count("*").alias("__rows"), F.sum("size").alias("__size")), "source-sizes")
     sizes = counts.groupBy("__key").agg(F.first("source").alias("source"), F.sum("__size").alias("source_size"))
     targets = source_targets(sizes, "source", weights, max_repeats)
     parts = F.coalesce(F.round(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)) * _PARTS), F.lit(0)).cast("long")
     starts = (bucket_starts(counts, ["__key"], "__bucket", "__rows").drop("source", "__rows", "__size")
               .join(targets.drop("source").withColumn("__parts", parts), "__key"))
-    order = [F.col("size"), F.xxhash64(F.col(doc_id), F.lit(seed + 1)), F.col(doc_id)]
-    # The offsets are chosen on ids and sizes alone; only the mix itself moves whole rows.
-    sizes_only = numbered(rows.select("__key", doc_id, "size", "__bucket"), ["__key"], "__bucket", order, starts, "__place")
-    starts = starts.join(saved(_nearest_offsets(sizes_only, "__key", seed), "mix-offsets"), "__key")
-    return (numbered(rows, ["__key"], "__bucket", order, starts, "__place")
+
+    def order(own_id: str) -> list[Column]:
+        return [F.col("size"), F.xxhash64(F.col(own_id), F.lit(seed + 1)), F.col(own_id)]
+
+    placed = numbered(sized.drop("source"), ["__key"], "__bucket", order("__id"), starts, "__place")
+    starts = starts.join(saved(_near_offsets(placed, salts, seed), "mix-offsets"), "__key")
+    return (numbered(rows, ["__key"], "__bucket", order(doc_id), starts, "__place")
             .withColumn("copies", _crossings(F.col("__offset")))
             .withColumn("taken", F.col("copies") * F.col("size"))
             .drop("__key", "__bucket", "__place", "__parts", "__offset"))
@@ -89,13 +94,31 @@ def _crossings(offset: Column) -> Column:
     return F.call_function("div", before + F.col("__parts"), F.lit(_PARTS)) - F.call_function("div", before, F.lit(_PARTS))
 
 
-def _nearest_offsets(placed: DataFrame, source: str, seed: int) -> DataFrame:
-    """``(<source>, __offset)``: of some random offsets per source, the one whose words come nearest to the target."""
-    offsets = [F.pmod(F.xxhash64(F.col(source), F.lit(seed + 2 + i)), F.lit(_PARTS)) for i in range(_OFFSETS)]
-    taken = [F.sum(_crossings(offset) * F.col("size")).alias(f"__taken{i}") for i, offset in enumerate(offsets)]
-    sums = placed.groupBy(source).agg(F.first("target").alias("target"), *taken)
-    choices = [F.struct(F.abs(F.col(f"__taken{i}") - F.col("target")).alias("miss"), offset.alias("offset")) for i, offset in enumerate(offsets)]
-    return sums.select(source, F.least(*choices)["offset"].alias("__offset"))
+def _near_offsets(placed: DataFrame, stretches: int, seed: int) -> DataFrame:
+    """``(__key, __offset)``: a random offset of those that bring each source near its target, or else the nearest.
+
+    While the offset grows, the words taken change only where a copy passes from one row to
+    the one before. So a running sum of these changes tells what every possible offset takes.
+    Offsets are cut into equal stretches, as a source may hold most rows.
+    """
+
+    def change(offset: Column, words: Column) -> Column:
+        return F.struct(offset.alias("__offset"), words.alias("change"))
+
+    def passes(place: Column) -> Column:
+        return _PARTS - F.pmod(place * F.col("__parts"), F.lit(_PARTS))
+
+    none, size = F.lit(0).cast("long"), F.col("size")
+    changes = F.array(change(none, _crossings(none) * size), change(passes(F.col("__place")), -size), change(passes(F.col("__place") + 1), size))
+    moved = placed.select("__key", "target", F.inline(changes)).where(F.col("__offset") < _PARTS)
+    stretch = F.call_function("div", F.col("__offset") * stretches, F.lit(_PARTS)).alias("__stretch")
+    moved = saved(moved.groupBy("__key", stretch, "__offset").agg(F.first("target").alias("target"), F.sum("change").alias("change")), "mix-changes")
+    before = bucket_starts(moved.groupBy("__key", "__stretch").agg(F.sum("change").alias("__change")), ["__key"], "__stretch", "__change").drop("__change")
+    up_to = Window.partitionBy("__key", "__stretch").orderBy("__offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = moved.withColumn("taken", F.sum("change").over(up_to)).join(before, ["__key", "__stretch"]).withColumn("taken", F.col("taken") + F.col("__start"))
+    miss = F.greatest(F.abs(F.col("taken") - F.col("target")), F.col("target") * _NEAR)
+    best = F.min(F.struct(miss.alias("miss"), F.xxhash64("__key", "__offset", F.lit(seed + 2)).alias("draw"), "__offset"))
+    return taken.groupBy("__key").agg(best.alias("best")).select("__key", "best.__offset")
 
 
 def mix_sources(docs: DataFrame, **settings) -> DataFrame:
