@@ -210,3 +210,36 @@ def test_chart_table_is_wide_and_ordered(spark):
         "master string, month date, month_label string, label string, value double")
     got = [tuple(r) for r in export.chart_table(rows, "M").collect()]
     assert got == [("Jan-2020", 2.0, 3.0), ("Feb-2020", 1.0, None)]
+
+
+def shuffles_after_days(panel):
+    """Shuffles that a panel passes through after its series were crossed with the days."""
+    plan = panel._jdf.queryExecution().executedPlan().toString()
+    above, crossed, _ = plan.partition("BroadcastNestedLoopJoin")
+    assert crossed
+    return above.count("Exchange hashpartitioning")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are planned for tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def small_panel_inputs(spark):
+    """Series, calendar and facts, with a restated fact, one off the calendar and one of another page."""
+    facts = spark.createDataFrame(
+        [(1, 7, "pageviews", D(2020, 1, 2), 5.0), (2, 7, "pageviews", D(2020, 1, 2), 6.0), (3, 7, "scroll_events", D(2020, 1, 3), 1.0),
+         (4, 7, "pageviews", D(2020, 1, 9), 8.0), (5, 9, "pageviews", D(2020, 1, 1), 9.0)], PAGE_FACTS)
+    series = spark.createDataFrame([(7,), (8,), (7,)], "page_id long")
+    return series, spark.createDataFrame([(D(2020, 1, d),) for d in (1, 2, 3)], "date date"), facts
+
+
+def test_dense_panel_shuffles_only_known_cells(spark, no_broadcast):
+    dense = panels.densify_panel(*small_panel_inputs(spark))
+    assert shuffles_after_days(dense) == 0
+    assert sorted(((r.page_id, r.date.day), r.pageviews, r.scroll_events) for r in dense.collect()) == [
+        ((7, 1), None, None), ((7, 2), 6.0, None), ((7, 3), None, 1.0), ((8, 1), None, None), ((8, 2), None, None), ((8, 3), None, None)]

@@ -2,13 +2,15 @@
 
 A panel is a DataFrame ``(series, date, <frame columns>)``. Facts stay sparse
 until a dense grid is asked for; the grid is the series crossed with the
-broadcast calendar, which is bounded by the date range.
+broadcast calendar, which is bounded by the date range, and is filled in after
+the last shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from topicpulse.operators.ingest import LANDING_ORDER, winning_rows
 
@@ -33,9 +35,27 @@ def densify_panel(series: DataFrame, calendar: DataFrame, page_facts: DataFrame,
     """One row per series (``page_id``) and calendar day with the newest value of
     each frame's metric, NULL where there is no row or the newest value is NULL."""
     pages = series.select("page_id").distinct()
-    grid = pages.crossJoin(F.broadcast(calendar.select("date")))
-    values = newest_frames(page_facts.join(pages, "page_id", "left_semi"), frames)
-    return grid.join(values, ["page_id", "date"], "left").select("page_id", "date", *frames)
+    return on_grid(pages, calendar, newest_frames(page_facts.join(pages, "page_id", "left_semi"), frames))
+
+
+def on_grid(series: DataFrame, calendar: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every series (``page_id``) on every calendar day, with the values of ``cells
+    (page_id, date, <frames>)``, one row per page and day, and NULL where there is none.
+
+    The cells of a page are gathered first and its other days are added after the
+    join, so the shuffles carry the cells only and never the dense grid.
+    """
+    frames = [c for c in cells.columns if c not in ("page_id", "date")]
+    days = calendar.agg(F.collect_list("date").alias("days"))
+    known = (cells.join(F.broadcast(calendar.select("date")), "date", "left_semi")
+             .groupBy("page_id").agg(F.collect_list(F.struct("date", *frames)).alias("known")))
+    # Zipped with empty lists, the days without a cell get NULL in every frame.
+    none = [F.array().cast(T.ArrayType(cells.schema[f].dataType)).alias(f) for f in frames]
+    gap_days = F.array_except("days", F.coalesce(F.col("known")["date"], F.array().cast("array<date>")))
+    filled = (series.select("page_id").distinct().join(known, "page_id", "left").crossJoin(F.broadcast(days))
+              .select("page_id", "known", gap_days.alias("date"))
+              .select("page_id", F.coalesce("known", F.array()).alias("known"), F.arrays_zip("date", *none).alias("gaps")))
+    return filled.select("page_id", F.inline(F.sort_array(F.concat("known", "gaps"))))
 
 
 def slice_panel(panel: DataFrame, frames: list[str] | None = None, series: DataFrame | None = None,
