@@ -8,6 +8,7 @@ import pytest
 
 from topicpulse.operators import facts, outliers, panels, search, taxonomy
 from topicpulse.operators.scoring import monthly
+from topicpulse.plans import refresh
 from topicpulse.sources import reports
 from topicpulse.sources.scheme import load_scheme
 from topicpulse.sources.tables import PAGE_FACTS, POST_TERM_LINKS, SEARCH_REPORTS, TOPIC_SCHEME, TRAFFIC_REPORTS
@@ -243,3 +244,14 @@ def test_dense_panel_shuffles_only_known_cells(spark, no_broadcast):
     assert shuffles_after_days(dense) == 0
     assert sorted(((r.page_id, r.date.day), r.pageviews, r.scroll_events) for r in dense.collect()) == [
         ((7, 1), None, None), ((7, 2), 6.0, None), ((7, 3), None, 1.0), ((8, 1), None, None), ((8, 2), None, None), ((8, 3), None, None)]
+
+
+def test_extended_panel_shuffles_only_known_cells(spark, no_broadcast):
+    series, calendar, facts = small_panel_inputs(spark)
+    saved = spark.createDataFrame([(7, D(2020, 1, d), v) for d, v in ((1, None), (2, 4.0), (3, None))], refresh.PAGE_PANEL)
+    wider = series.unionByName(spark.createDataFrame([(9,)], "page_id long"))
+    panel = refresh.extended_panel(saved, wider, calendar, facts, "pageviews")
+    assert shuffles_after_days(panel) == 0
+    # Page 7 keeps its saved value; page 9 comes from the facts.
+    assert sorted((r.page_id, r.date.day, r.value) for r in panel.where("value is not null").collect()) == [(7, 2, 4.0), (9, 1, 9.0)]
+    assert panel.count() == 9

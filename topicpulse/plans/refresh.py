@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicpulse.operators.panels import densify_panel
+from topicpulse.operators.panels import densify_panel, newest_frames, on_grid
 from topicpulse.operators.search import search_attribution
 from topicpulse.sources.snapshots import SnapshotStore
 
@@ -45,15 +45,25 @@ def page_panel(series: DataFrame, calendar: DataFrame, page_facts: DataFrame, fr
     return densify_panel(series, calendar, page_facts, (frame,)).withColumnRenamed(frame, "value")
 
 
+def extended_panel(saved: DataFrame, series: DataFrame, calendar: DataFrame, page_facts: DataFrame, frame: str) -> DataFrame:
+    """The panel of ``series``, taken from ``saved`` for the series in it and computed for the others.
+
+    ``saved`` covers the same days, so its cells with a value say all about its series.
+    """
+    wanted = series.select("page_id").distinct()
+    kept = saved.where(F.col("value").isNotNull()).join(wanted, "page_id", "left_semi")
+    new_series = wanted.join(saved.select("page_id").distinct(), "page_id", "left_anti")
+    added = newest_frames(page_facts.join(new_series, "page_id", "left_semi"), (frame,)).withColumnRenamed(frame, "value")
+    return on_grid(wanted, calendar, kept.unionByName(added))
+
+
 def refresh_panel(snapshots: SnapshotStore, name: str, series: DataFrame, calendar: DataFrame,
                   page_facts: DataFrame, frame: str = "pageviews") -> DataFrame:
     """Refresh the saved page panel ``name`` and return it as saved."""
     meta = panel_meta(calendar, page_facts, frame)
     saved, saved_meta = snapshots.load(name, PAGE_PANEL)
     if saved_meta == meta:
-        kept = saved.join(series.select("page_id").distinct(), "page_id", "left_semi")
-        new_series = series.select("page_id").distinct().join(saved.select("page_id").distinct(), "page_id", "left_anti")
-        panel = kept.unionByName(page_panel(new_series, calendar, page_facts, frame))
+        panel = extended_panel(saved, series, calendar, page_facts, frame)
     else:
         panel = page_panel(series, calendar, page_facts, frame)
     snapshots.save(name, panel, meta)
