@@ -9,8 +9,10 @@ import pytest
 from topicpulse.operators import facts, outliers, panels, search, taxonomy
 from topicpulse.operators.scoring import monthly
 from topicpulse.plans import refresh
+from topicpulse.session import new_workspace
 from topicpulse.sources import reports
 from topicpulse.sources.scheme import load_scheme
+from topicpulse.sources.snapshots import SnapshotStore
 from topicpulse.sources.tables import PAGE_FACTS, POST_TERM_LINKS, SEARCH_REPORTS, TOPIC_SCHEME, TRAFFIC_REPORTS
 
 D = dt.date
@@ -255,3 +257,12 @@ def test_extended_panel_shuffles_only_known_cells(spark, no_broadcast):
     # Page 7 keeps its saved value; page 9 comes from the facts.
     assert sorted((r.page_id, r.date.day, r.value) for r in panel.where("value is not null").collect()) == [(7, 2, 4.0), (9, 1, 9.0)]
     assert panel.count() == 9
+
+
+def test_panel_is_saved_without_shuffling_its_grid(spark, no_broadcast):
+    panel = panels.densify_panel(*small_panel_inputs(spark), ("pageviews",))
+    assert shuffles_after_days(panel) == 0
+    store = SnapshotStore(spark, new_workspace(spark, "t-small-panel"))
+    store.save(" Small ", panel)
+    loaded = store.load("SMALL", panel.schema)[0]
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, panel.collect())) and loaded.count() == 6
