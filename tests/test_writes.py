@@ -304,3 +304,14 @@ def test_sync_filters_days_before_removing_copies(spark, sf_small):
     assert "GreaterThanOrEqual(report_date,2023-12-04)" in plan
     rows = sync.rows_of_days(traffic, pairs)
     assert rows.count() == traffic.where("feed = 'pv' and report_date = '2023-12-04'").count()
+
+
+def test_merge_shuffles_once_and_leaves_the_newest_rows(spark, tmp_path):
+    march, april = dt.date(2022, 3, 1), dt.date(2022, 4, 1)
+    stored = [(1, 7, "ctr", march, 1.0), (2, 7, "ctr", march, 2.0), (3, 8, "ctr", march, 3.0), (4, 7, "ctr", april, 4.0), (5, 7, "ctr", april, 5.0)]
+    table = sync.page_table(spark, str(tmp_path), spark.createDataFrame(stored, PAGE_FACTS))
+    # A restated fact that landed twice, and a new one.
+    landed = spark.createDataFrame([(9, 7, "ctr", march, None), (9, 7, "ctr", march, None), (10, 9, "ctr", march, 6.0)], PAGE_FACTS)
+    assert table._newest_by_month(landed)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert table.merge(landed, [march], table.max_seq()) == 2
+    assert sorted(_rows(table.rows())) == [stored[2], stored[3], stored[4], (9, 7, "ctr", march, None), (10, 9, "ctr", march, 6.0)]

@@ -53,17 +53,24 @@ def _with_page_ids(rows: DataFrame, pages: DataFrame, slug_col: str = "slug") ->
     return rows.withColumn(slug_col, F.coalesce(slug_col, F.lit(""))).join(pages.withColumnRenamed("slug", slug_col), slug_col)
 
 
-def landed_page_rows(traffic: DataFrame, search: DataFrame | None, posts: DataFrame) -> DataFrame:
+def _by_metric(rows: DataFrame, feed: str, name: str, offsets: DataFrame | None) -> DataFrame:
+    """One row per metric of ``feed``. With ``offsets``, a landed row meets them once, before it becomes several."""
+    ids = ["feed", "file_id", "row_no", "landed_at", name, "date"]
+    if offsets is not None:
+        rows, ids = rows.join(offsets, ["landed_at", "file_id"]), [*ids, "offset"]
+    return rows.unpivot(ids, list(FEED_METRICS[feed]), "metric", "value").select(*ids[:5], "metric", "date", "value", *ids[6:])
+
+
+def landed_page_rows(traffic: DataFrame, search: DataFrame | None, posts: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """``(feed, file_id, row_no, landed_at, page_id, metric, date, value)`` of all
     landed page-level values of resolved pages: seven pageview metrics, scroll
-    events and the four page-level search metrics (without ``search``: none of these)."""
+    events and the four page-level search metrics (without ``search``: none of these).
+    With ``offsets`` from ``landing_offsets`` there is an ``offset`` too, for ``assign_seq``."""
     pages = _page_slugs(posts)
 
     def metrics_of(rows: DataFrame, feed: str, slug: str = "slug") -> DataFrame:
         # Pages are looked up once per landed row, before it becomes a row per metric.
-        placed = _with_page_ids(rows, pages, slug).withColumn("feed", F.lit(feed))
-        return placed.unpivot(["feed", "file_id", "row_no", "landed_at", "page_id", "date"], list(FEED_METRICS[feed]), "metric", "value").select(
-            "feed", "file_id", "row_no", "landed_at", "page_id", "metric", "date", "value")
+        return _by_metric(_with_page_ids(rows, pages, slug).withColumn("feed", F.lit(feed)), feed, "page_id", offsets)
 
     found = (metrics_of(reports.load_pageviews(traffic, keep_landing=True), "pv")
              .unionByName(metrics_of(reports.load_scroll_events(traffic, keep_landing=True), "ev")))
@@ -72,17 +79,15 @@ def landed_page_rows(traffic: DataFrame, search: DataFrame | None, posts: DataFr
     return found.unionByName(metrics_of(reports.load_search_reports(search, keep_landing=True).where(F.col("feed") == "sp"), "sp", "key_slug"))
 
 
-def landed_query_rows(search: DataFrame) -> DataFrame:
+def landed_query_rows(search: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """``(feed, file_id, row_no, landed_at, query, metric, date, value)`` of query-level
     search rows that pass the volume rule; queries are slugged and cut to 250
-    characters (empty becomes NULL)."""
+    characters (empty becomes NULL). ``offsets`` as in ``landed_page_rows``."""
     st = reports.load_search_reports(search, keep_landing=True).where(
         (F.col("feed") == "st") & reports.volume_ok()
     )
     query = F.nullif(F.substring(F.col("key_slug"), 1, MAX_QUERY_CHARS), F.lit(""))
-    return st.withColumn("query", query).unpivot(
-        ["feed", "file_id", "row_no", "landed_at", "query", "date"], list(FEED_METRICS["st"]), "metric", "value").select(
-        "feed", "file_id", "row_no", "landed_at", "query", "metric", "date", "value")
+    return _by_metric(st.withColumn("query", query), "st", "query", offsets)
 
 
 def landing_offsets(*landed: DataFrame) -> DataFrame:
@@ -106,7 +111,8 @@ def assign_seq(rows: DataFrame, offsets: DataFrame, base: int) -> DataFrame:
     unique but for copies of a landed row, and not dense.
     """
     metric = F.array_position(F.array(*map(F.lit, METRICS)), F.col("metric"))
-    return rows.join(offsets, ["landed_at", "file_id"]).withColumn("seq", F.lit(base) + F.col("offset") + F.col("row_no") * len(METRICS) + metric).drop("offset")
+    placed = rows if "offset" in rows.columns else rows.join(offsets, ["landed_at", "file_id"])
+    return placed.withColumn("seq", F.lit(base) + F.col("offset") + F.col("row_no") * len(METRICS) + metric).drop("offset")
 
 
 def winning_rows(rows: DataFrame, key: list[str], order: tuple[str, ...] = LANDING_ORDER) -> DataFrame:

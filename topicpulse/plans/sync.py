@@ -94,12 +94,27 @@ def append_landed(pages: FactTable | None, queries: FactTable | None, traffic: D
     offsets = landing_offsets(*(landed for landed in (traffic, search) if landed is not None))
     added = {}
     if pages is not None:
-        added["pages_added"] = pages.append(assign_seq(landed_page_rows(traffic, search, posts), offsets, pages.max_seq()))
+        added["pages_added"] = pages.append(assign_seq(landed_page_rows(traffic, search, posts, offsets), offsets, pages.max_seq()))
     if queries is not None:
-        added["queries_added"] = queries.append(assign_seq(landed_query_rows(search), offsets, queries.max_seq()))
+        added["queries_added"] = queries.append(assign_seq(landed_query_rows(search, offsets), offsets, queries.max_seq()))
     return added
 
 
+def merge_landed(pages: FactTable, queries: FactTable, traffic: DataFrame, search: DataFrame, posts: DataFrame, months: list[dt.date]) -> dict[str, int]:
+    """Load landed rows of ``months`` above every stored version and leave one row per key there; returns the numbers of facts loaded.
+
+    Copies of a landed row get the same version, so they need not be removed before.
+    """
+    if not months:
+        return {"pages_added": 0, "queries_added": 0}
+    offsets = landing_offsets(traffic, search)
+    tops = pages.max_seq(), queries.max_seq()
+    return {
+        "pages_added": pages.merge(assign_seq(landed_page_rows(traffic, search, posts, offsets), offsets, tops[0]), months, tops[0]),
+        "queries_added": queries.merge(assign_seq(landed_query_rows(search, offsets), offsets, tops[1]), months, tops[1]),
+    }
+
+
 def rows_of_days(landed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Landed rows of the given (feed, date) pairs.
 
@@ -115,30 +130,24 @@ def rows_of_days(landed: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def sync_facts(pages: FactTable, queries: FactTable, traffic: DataFrame, search: DataFrame, posts: DataFrame,
                as_of: dt.date | str, mode: str = "SYNC", start: dt.date | int | None = None) -> dict[str, int]:
-    """Fill the missing (feed, date) pairs from landed rows and compact the months they lie in.
+    """Fill the missing (feed, date) pairs from landed rows, leaving one row per key in the months they lie in.
 
     Landed rows for days already present are ignored; exact copies of landed
     files count once. Reruns, and runs restarted after a stop between two steps,
-    append nothing more: the gap scan reads the tables as they are.
-    Returns the numbers of rows appended.
+    load nothing more: the gap scan reads the tables as they are.
+    Returns the numbers of facts loaded.
     """
-    # The gap list is bounded by days x feeds; saving it fixes the pairs both appends load.
+    # The gap list is bounded by days x feeds; saving it fixes the pairs that both tables load.
     missing = checkpointed(missing_dates(pages.rows(), queries.rows(), as_of, mode, start))
-    traffic_once, search_once = (stored(drop_landed_copies(rows_of_days(rows, missing)), "landed-once") for rows in (traffic, search))
-    added = append_landed(pages, queries, traffic_once, search_once, posts)
-    months = months_of(missing)
-    pages.compact(months)
-    queries.compact(months)
-    return added
+    traffic, search = (rows_of_days(rows, missing) for rows in (traffic, search))
+    return merge_landed(pages, queries, traffic, search, posts, months_of(missing))
 
 
 def load_responses(pages: FactTable, queries: FactTable, folder: str, posts: DataFrame) -> DataFrame:
-    """Append the facts in a folder of raw responses and compact their months; returns the saved list of faulty responses."""
+    """Load the facts in a folder of raw responses, leaving one row per key in their months; returns the saved list of faulty responses."""
     traffic, search, faulty = land_responses(pages.spark, folder)
-    append_landed(pages, queries, traffic, search, posts)
-    months = months_of(traffic.select("report_date").unionByName(search.select("report_date")), "report_date")
-    pages.compact(months)
-    queries.compact(months)
+    merge_landed(pages, queries, traffic, search, posts,
+                 months_of(traffic.select("report_date").unionByName(search.select("report_date")), "report_date"))
     return faulty
 
 
