@@ -20,7 +20,7 @@ from topicpulse.session import new_workspace
 from topicpulse.sources import export
 from topicpulse.sources.scheme import load_scheme
 from topicpulse.sources.snapshots import SnapshotStore
-from topicpulse.sources.tables import PAGE_FACTS, QUERY_FACTS, TableSet
+from topicpulse.sources.tables import PAGE_FACTS, QUERY_FACTS, SEARCH_REPORTS, TableSet
 from topicpulse.streaming import report_stream
 
 
@@ -315,3 +315,15 @@ def test_merge_shuffles_once_and_leaves_the_newest_rows(spark, tmp_path):
     assert table._newest_by_month(landed)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert table.merge(landed, [march], table.max_seq()) == 2
     assert sorted(_rows(table.rows())) == [stored[2], stored[3], stored[4], (9, 7, "ctr", march, None), (10, 9, "ctr", march, 6.0)]
+
+
+def test_landed_rows_meet_their_offsets_before_they_become_rows_per_metric(spark):
+    # Made-up search report rows of two files.
+    at = dt.datetime(2020, 1, 2)
+    landed = spark.createDataFrame([(f, "st", at.date(), r, [f"query {r}"], 5.0, 0.1, 60.0, 2.0, "usa", at) for f in (1, 2) for r in (0, 1)], SEARCH_REPORTS)
+    offsets = ingest.landing_offsets(landed)
+    early, late = (ingest.assign_seq(ingest.landed_query_rows(landed, *given), offsets, 100) for given in ((offsets,), ()))
+    columns = ["seq", "query", "metric", "date", "value"]
+    assert sorted(_rows(early.select(columns))) == sorted(_rows(late.select(columns))) and early.count() == 16
+    plan = early._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join")
