@@ -61,3 +61,8 @@ def test_loading_responses_twice_changes_nothing(spark, tmp_path):
                          (2, "sessions", 5.0)]
         assert rows_of(queries.rows().where("value is not null"), "query", "metric", "value") == [
             ("rye bread", "clicks", 3.0), ("rye bread", "impressions", 60.0), ("rye bread", "position", 1.5)]
+
+
+def test_texts_are_parsed_once(spark, tmp_path):
+    parts = responses.report_rows(responses.read_responses(spark, write(tmp_path, TEXTS)))
+    assert not any("from_json" in part._jdf.queryExecution().toString() for part in parts)

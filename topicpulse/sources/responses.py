@@ -55,6 +55,8 @@ def report_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     # A report without rows doesn't take away those of the others.
     analytics = _with_fault(_parsed(responses.where(~search_feed), ANALYTICS_RESPONSE), F.flatten(F.filter(per_report, lambda rows: rows.isNotNull())))
     search = _with_fault(_parsed(responses.where(search_feed), SEARCH_RESPONSE), F.col("body.rows"))
+    # Saved here, every text is read and parsed once for its rows and its fault.
+    analytics, search = stored(analytics, "analytics-responses"), stored(search, "search-responses")
 
     def landed(found: DataFrame, country: str, columns: list[str]) -> DataFrame:
         rows = found.where("fault is null").select(*_LANDING, F.posexplode("rows").alias("row_no", "row"))
@@ -65,6 +67,6 @@ def report_rows(responses: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def land_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``report_rows`` of a folder, each saved once: traffic rows, search rows and the quarantine of faulty responses."""
-    parts = report_rows(read_responses(spark, folder))
-    return tuple(stored(part, name) for part, name in zip(parts, ("traffic-rows", "search-rows", "faulty-responses"), strict=True))
+    """``report_rows`` of a folder: traffic rows, search rows and the quarantine of faulty responses, which is saved as a table of its own."""
+    traffic, search, faulty = report_rows(read_responses(spark, folder))
+    return traffic, search, stored(faulty, "faulty-responses")
