@@ -1,5 +1,6 @@
 """The encoder against the tokenizers library, on made-up and random texts."""
 
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -47,3 +48,12 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "one"), (1, "one"), (1, "one")], "doc_id long, text string")
     assert bpe.encode_texts(docs, definition).groupBy("ids").agg(F.count("*").alias("n")).first().n == 3
     assert bpe.decode_texts(bpe.encode_texts(docs.where("false"), definition), definition).count() == 0
+
+
+def test_decoding_needs_no_merges(spark):
+    # Decoders keep a table of tokens only; the merges of an encoder would take several times its memory.
+    definition = tokenizer_definition("byte_bpe_50k.json")
+    encoded = bpe.encode_texts(spark.createDataFrame([(1, "the ends of words<|endoftext|>")], "doc_id long, text string"), definition)
+    tokens = json.loads(definition)
+    del tokens["model"]["merges"]
+    assert bpe.decode_texts(encoded, json.dumps(tokens)).first().text == "the ends of words<|endoftext|>"

@@ -16,7 +16,7 @@ import gc
 import json
 import math
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain, groupby
@@ -50,23 +50,31 @@ def _bytes_by_letter() -> dict[str, int]:
 def _unassigned() -> str:
     """A character class of code points that have no meaning yet here. Another library may already know them as letters."""
     free = groupby(range(0x110000), lambda c: category(chr(c)) == "Cn")
-    spans = [(found[0], found[-1]) for is_free, run in free if is_free for found in [list(run)]]
-    return "[" + "".join(rf"\U{a:08x}-\U{b:08x}" for a, b in spans) + "]"
+    # Most code points are free, so only the ends of a run are kept.
+    spans = [(next(run), deque(run, 1)) for is_free, run in free if is_free]
+    return "[" + "".join(rf"\U{a:08x}-\U{b[0] if b else a:08x}" for a, b in spans) + "]"
+
+
+def token_bytes(parsed: dict) -> dict[int, bytes]:
+    """The bytes of every token of a parsed tokenizer file, by id. Special tokens are left out."""
+    byte_of = _bytes_by_letter()
+    return {i: bytes(map(byte_of.__getitem__, token)) for token, i in parsed["model"]["vocab"].items()}
+
+
+def special_tokens(parsed: dict) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in parsed["added_tokens"]}
 
 
 class Vocabulary:
-    """Tokens, merges and special tokens from the text of a tokenizer's JSON file.
+    """Tokens, merges and special tokens of a parsed tokenizer file.
 
     Each token must come from one merge of earlier ones, as trained vocabularies have it.
     """
 
-    def __init__(self, definition: str):
-        parsed = json.loads(definition)
-        byte_of, ids = _bytes_by_letter(), parsed["model"]["vocab"]
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.bytes_of = {i: bytes(map(byte_of.__getitem__, token)) for token, i in ids.items()}
-        self.id_of = {token: i for i, token in self.bytes_of.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
+    def __init__(self, parsed: dict):
+        ids = parsed["model"]["vocab"]
+        self.special = special_tokens(parsed)
+        self.id_of = {token: i for i, token in token_bytes(parsed).items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
         self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.parts = {ids[a + b]: (ids[a], ids[b]) for a, b in pairs}
@@ -161,8 +169,11 @@ class Encoder:
     """Ids of texts, from caches of words and of chunks between single spaces."""
 
     def __init__(self, definition: str, entries: int):
-        self.vocabulary, self.entries = Vocabulary(definition), entries
-        self.library = load_tokenizer(definition).pre_tokenizer
+        parsed = json.loads(definition)
+        self.vocabulary, self.entries = Vocabulary(parsed), entries
+        # The library only cuts texts here, so it gets no second copy of the vocabulary.
+        cutter = {"version": parsed["version"], "pre_tokenizer": parsed["pre_tokenizer"], "added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.library = load_tokenizer(json.dumps(cutter)).pre_tokenizer
         self.word, self.unassigned = regex.compile(WORD), re.compile(_unassigned())
         special = "|".join(map(re.escape, self.vocabulary.special))
         self.special = re.compile(f"({special})") if special else None
@@ -212,6 +223,20 @@ def _worker_encoder(definition: str, entries: int) -> Encoder:
     return kept.get(entries) or kept.setdefault(entries, Encoder(definition, entries))
 
 
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that their trie, ids and texts stay small whatever the size of a batch."""
+    return (batch.slice(at, _TOGETHER) for batch in batches for at in range(0, len(batch), _TOGETHER))
+
+
+def _worker_bytes(definition: str) -> dict[int, bytes]:
+    """What each id decodes to, special tokens included, kept by this Python worker between tasks."""
+    kept = worker_cache("bytes " + sha256(definition.encode()).hexdigest())
+    if not kept:
+        parsed = json.loads(definition)
+        kept.update(token_bytes(parsed) | {i: token.encode() for token, i in special_tokens(parsed).items()})
+    return kept
+
+
 def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text", entries: int = CACHE_ENTRIES) -> DataFrame:
     """Token ids of every text: ``(doc_id, ids)``, as the tokenizers library gives them without added special tokens.
 
@@ -225,9 +250,8 @@ def encode_texts(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
         encoder = _worker_encoder(shared.value, entries)
         # A trie has no cycles, and looking for some in it again and again takes a quarter of the time.
         gc.disable()
-        for batch in batches:
-            # The trie of so many texts is small, whatever the size of a batch.
-            found = [ids for at in range(0, len(batch), _TOGETHER) for ids in encoder.encode(batch.column(1).slice(at, _TOGETHER).to_pylist())]
+        for batch in _few_at_a_time(batches):
+            found = encoder.encode(batch.column(1).to_pylist())
             ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
             ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)], ["doc_id", "ids"])
@@ -247,8 +271,8 @@ def decode_texts(encoded: DataFrame, definition: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = defaultdict(bytes, _worker_encoder(shared.value, CACHE_ENTRIES).vocabulary.bytes_of)
-        for batch in batches:
+        bytes_of = defaultdict(bytes, _worker_bytes(shared.value))
+        for batch in _few_at_a_time(batches):
             texts = [b"".join(map(bytes_of.__getitem__, ids.values.to_numpy().tolist() if ids.is_valid else ())).decode(errors="replace")
                      for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
