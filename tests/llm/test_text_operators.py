@@ -251,6 +251,16 @@ def test_minhash_search_equals_brute_force(docs, nothing):
         assert others[i].similar_texts == sum(len(own & s) / len(own | s) >= 0.8 for s in different.values()) - 1
 
 
+def test_near_copies_meet_once(spark):
+    # Made-up texts that differ in their last word, so most pairs share many bands.
+    words = " ".join(f"w{i}" for i in range(200))
+    texts = spark.range(30).select("id", F.concat(F.lit(words), F.lit(" "), F.col("id").cast("string")).alias("text"))
+    asked, met = (minhash._one_each(minhash._entered(texts, side, "id", "text"), side) for side in ("query", "doc"))
+    pairs = minhash._meet(asked, met)
+    assert pairs.count() == pairs.distinct().count() == 900
+    assert {r.similar_texts for r in minhash.count_similar(texts, texts, doc_id="id").collect()} == {29}
+
+
 @pytest.mark.parametrize("together", [20_000, 1])
 def test_repeated_passages(spark, monkeypatch, together):
     monkeypatch.setattr(repeats, "_TOGETHER", together)

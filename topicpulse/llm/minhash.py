@@ -99,6 +99,24 @@ def _texts(rows: DataFrame, side: str, doc_id: str, text: str) -> DataFrame:
             .withColumn(f"{side}_sha", F.unhex(F.sha2(f"{side}_text", 256))))
 
 
+def _entered(rows: DataFrame, side: str, doc_id: str, text: str) -> DataFrame:
+    """A row for each text and band: ``(<side>_sha, <side>_id, band, <side>_earlier)``, the last being the bands before this one."""
+    signed = _texts(rows, side, doc_id, text).select(f"{side}_sha", f"{side}_id", _signatures(f"{side}_text").alias("signature"))
+    return (signed.select(f"{side}_sha", f"{side}_id", _bands(F.col("signature")).alias("bands"))
+            .select("*", F.posexplode("bands").alias("place", "band"))
+            .select(f"{side}_sha", f"{side}_id", "band", F.slice("bands", F.lit(1), F.col("place")).alias(f"{side}_earlier")))
+
+
+def _one_each(bands: DataFrame, side: str) -> DataFrame:
+    return bands.groupBy("band", f"{side}_sha").agg(F.min(f"{side}_id").alias(f"{side}_id"), F.any_value(f"{side}_earlier").alias(f"{side}_earlier"))
+
+
+def _meet(asked: DataFrame, met: DataFrame) -> DataFrame:
+    """Pairs of texts that share a band. Near copies share most bands, and meet in the first of these only."""
+    same = (asked.band == met.band) & ~F.arrays_overlap("query_earlier", "doc_earlier")
+    return asked.join(met, same).select("query_sha", "query_id", "doc_sha", "doc_id")
+
+
 def find_similar(queries: DataFrame, docs: DataFrame, similarity: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts of ``docs`` whose word shingles overlap with those of a text of ``queries``: ``(query_id, doc_id, similarity)``.
 
@@ -107,17 +125,9 @@ def find_similar(queries: DataFrame, docs: DataFrame, similarity: float = 0.8, d
     are all alike. Bands and texts that surely match no query are dropped where they
     lie, so what is moved grows with the queries and their matches.
     """
-
-    def entered(rows: DataFrame, side: str) -> DataFrame:
-        signed = _texts(rows, side, doc_id, text).select(f"{side}_sha", f"{side}_id", _signatures(f"{side}_text").alias("signature"))
-        return signed.select(f"{side}_sha", f"{side}_id", F.explode(_bands(F.col("signature"))).alias("band"))
-
-    def one_each(bands: DataFrame, side: str) -> DataFrame:
-        return bands.groupBy("band", f"{side}_sha").agg(F.min(f"{side}_id").alias(f"{side}_id"))
-
-    asked = saved(one_each(entered(queries, "query"), "query"), "query-bands")
-    met = one_each(likely_members(entered(docs, "doc"), "band", asked.select("band").distinct()), "doc")
-    pairs = saved(asked.join(met, "band").drop("band").distinct(), "candidates")
+    asked = saved(_one_each(_entered(queries, "query", doc_id, text), "query"), "query-bands")
+    met = _one_each(likely_members(_entered(docs, "doc", doc_id, text), "band", asked.select("band").distinct()), "doc")
+    pairs = saved(_meet(asked, met), "candidates")
     compared = pairs
     for rows, side in ((queries, "query"), (docs, "doc")):
         sha = f"{side}_sha"
